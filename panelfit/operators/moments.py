@@ -176,35 +176,42 @@ def column_means(df: DataFrame, exprs: Mapping[str, Column]) -> dict[str, float]
             for i, name in enumerate(exprs)}
 
 
-def _group_sums(n_keys: int, k: int, key_names: Sequence[str]):
-    """Task function: partial sum vectors per group key, flushed when many groups pile up."""
+def _group_sums(n_keys: int, k: int):
+    """Task function: partial sum vectors per group key, in long form (keys, idx, v).
+
+    Partials are flushed when many groups pile up in one task, so memory stays
+    bounded whatever the number of groups.
+    """
     K = vector_length(k)
     iu, ju = np.triu_indices(k)
+    key_types: list = []
 
     def emit(acc: dict) -> pa.RecordBatch:
         keys = list(acc)
-        cols = [pa.array([key[i] for key in keys]) for i in range(n_keys)]
-        vec = np.vstack([acc[key] for key in keys])
-        offsets = pa.array(np.arange(0, len(keys) * K + 1, K, dtype=np.int32))
-        lists = pa.ListArray.from_arrays(offsets, pa.array(vec.ravel()))
-        return pa.RecordBatch.from_arrays(cols + [lists], names=list(key_names) + ["_v"])
+        reps = np.repeat(np.arange(len(keys)), K)
+        cols = [pa.array([keys[r][i] for r in reps], type=key_types[i]) for i in range(n_keys)]
+        idx = pa.array(np.tile(np.arange(K, dtype=np.int32), len(keys)))
+        vals = pa.array(np.vstack([acc[key] for key in keys]).ravel())
+        return pa.RecordBatch.from_arrays(cols + [idx, vals],
+                                          names=[f"_k{i}" for i in range(n_keys)] + ["_idx", "_v"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         acc: dict = {}
         for b in batches:
             if b.num_rows == 0:
                 continue
+            if not key_types:
+                key_types.extend(b.schema.field(i).type for i in range(n_keys))
             w = b.column(n_keys + k).to_numpy(zero_copy_only=False) == 1
             if not w.any():
                 continue
-            keys = [b.column(i).to_pylist() for i in range(n_keys)]
-            key_tuples = list(zip(*keys))
-            X = np.column_stack([b.column(n_keys + j).to_numpy(zero_copy_only=False) for j in range(k)]).astype(float)
             sel = np.flatnonzero(w)
-            X = X[sel]
-            kt = [key_tuples[i] for i in sel]
-            uniq = {}
-            codes = np.fromiter((uniq.setdefault(t, len(uniq)) for t in kt), dtype=np.int64, count=len(kt))
+            key_tuples = list(zip(*[b.column(i).take(pa.array(sel)).to_pylist() for i in range(n_keys)]))
+            X = np.column_stack([b.column(n_keys + j).to_numpy(zero_copy_only=False)[sel]
+                                 for j in range(k)]).astype(float)
+            uniq: dict = {}
+            codes = np.fromiter((uniq.setdefault(t, len(uniq)) for t in key_tuples), dtype=np.int64,
+                                count=len(key_tuples))
             order = np.argsort(codes, kind="stable")
             codes_sorted = codes[order]
             Xs = X[order]
@@ -233,15 +240,71 @@ def grouped_moments(df: DataFrame, keys: Sequence[str], exprs: Mapping[str, Colu
     """Per-group moment sum vectors as a DataFrame: (keys..., v array<double>).
 
     Stays distributed; parse a row with :func:`from_vector` using the same
-    names and shift (``grouped_moment_names``).
+    names and shift.  Partial vectors are added element by element in a hash
+    aggregate on (group, element), which combines map-side, so a hot group
+    costs one partial per task.
     """
     names = list(exprs)
     sh = [float(shift.get(c, 0.0)) for c in names]
     k = len(names)
     proj = df.select(*[F.col(c) for c in keys], *_project(list(exprs.values()), sh, cond, "g_"))
-    key_fields = [proj.schema[c] for c in keys]
-    schema = T.StructType(key_fields + [T.StructField("_v", T.ArrayType(T.DoubleType()))])
-    partial = proj.mapInArrow(_group_sums(len(keys), k, keys), schema)
-    K = vector_length(k)
-    summed = partial.groupBy(*keys).agg(*[F.sum(F.col("_v")[i]).alias(f"_s{i}") for i in range(K)])
-    return summed.select(*keys, F.array(*[F.col(f"_s{i}") for i in range(K)]).alias("v"))
+    key_fields = [T.StructField(f"_k{i}", proj.schema[c].dataType) for i, c in enumerate(keys)]
+    schema = T.StructType(key_fields + [T.StructField("_idx", T.IntegerType()), T.StructField("_v", T.DoubleType())])
+    partial = proj.mapInArrow(_group_sums(len(keys), k), schema)
+    kcols = [f"_k{i}" for i in range(len(keys))]
+    summed = partial.groupBy(*kcols, "_idx").agg(F.sum("_v").alias("_v"))
+    packed = summed.groupBy(*kcols).agg(F.array_sort(F.collect_list(F.struct("_idx", "_v"))).alias("_p"))
+    return packed.select(*[F.col(f"_k{i}").alias(c) for i, c in enumerate(keys)],
+                         F.transform("_p", lambda x: x["_v"]).alias("v"))
+
+
+def _pairwise_sums(k: int):
+    """Task function: pairwise-complete sums over present values, as k x k matrices."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        acc = np.zeros((5, k, k))
+        for b in batches:
+            if b.num_rows == 0:
+                continue
+            X = np.column_stack([b.column(j).to_numpy(zero_copy_only=False) for j in range(k)]).astype(float)
+            M = (~np.isnan(X)).astype(float)
+            X = np.where(M > 0, X, 0.0)
+            acc[0] += M.T @ M          # n over rows where both are present
+            acc[1] += X.T @ M          # sum of a over rows where b is present too
+            acc[2] += (X * X).T @ M    # sum of a^2 over those rows
+            acc[3] += X.T @ X          # sum of a * b
+        idx = np.arange(acc.size, dtype=np.int32)
+        yield pa.RecordBatch.from_arrays([pa.array(np.zeros(acc.size, dtype=np.int32)), pa.array(idx),
+                                          pa.array(acc.ravel())], names=["_block", "_idx", "_v"])
+    return run
+
+
+def pairwise_correlations(df: DataFrame, cols: Sequence[str], shift: Mapping[str, float]) -> tuple[np.ndarray, np.ndarray]:
+    """(n, r) matrices of Pearson correlation over pairwise-complete rows, from one pass.
+
+    Null and NaN count as missing.  r is NaN where a column is constant over
+    the pair's rows or fewer than two rows have both values.
+    """
+    k = len(cols)
+    proj = df.select(*[(F.col(c).cast("double") - F.lit(float(shift.get(c, 0.0)))).alias(f"p{i}")
+                       for i, c in enumerate(cols)])
+    proj = proj.select(*[F.coalesce(F.col(f"p{i}"), F.lit(float("nan"))).alias(f"p{i}") for i in range(k)])
+    schema = T.StructType([T.StructField("_block", T.IntegerType()), T.StructField("_idx", T.IntegerType()),
+                           T.StructField("_v", T.DoubleType())])
+    sums = (proj.mapInArrow(_pairwise_sums(k), schema)
+            .groupBy("_idx").agg(F.sum("_v").alias("_v")).collect())
+    flat = np.zeros(5 * k * k)
+    for r in sums:
+        flat[r["_idx"]] = r["_v"]
+    acc = flat.reshape(5, k, k)
+    n, sa, saa, sab = acc[0], acc[1], acc[2], acc[3]
+    sb = sa.T
+    sbb = saa.T
+    with np.errstate(invalid="ignore", divide="ignore"):
+        cab = sab - sa * sb / n
+        caa = saa - sa * sa / n
+        cbb = sbb - sb * sb / n
+        r = cab / np.sqrt(caa * cbb)
+    scale = np.maximum(np.abs(saa), 1e-300)
+    bad = (n < 2) | (caa <= 1e-12 * scale) | (cbb <= 1e-12 * scale.T)
+    r = np.where(bad, np.nan, np.clip(r, -1.0, 1.0))
+    return n, r

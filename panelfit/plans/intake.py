@@ -11,7 +11,7 @@ from panelfit.operators.clean import literal_map, reference_names
 from panelfit.operators.features import guarded_log, guarded_sqrt, one_hot_levels
 from panelfit.operators.splits import is_test as split_is_test
 from panelfit.operators.splits import key_hash
-from panelfit.plans.panel import CURRENT_COLUMNS, panel
+from panelfit.plans.panel import panel
 
 
 def clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,5 +162,3 @@ def min_max_scale(spark: SparkSession, data_dir: str) -> DataFrame:
             for c in P.SCALED]
     return joined.select("area_id", "Year", *cols)
 
-
-__all__ = ["CURRENT_COLUMNS"]
