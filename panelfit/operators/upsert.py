@@ -1,59 +1,47 @@
-"""An upsert table of latest records per key, kept as committed snapshots in a shared folder.
-
-State per key is the winning raw record (largest ordering struct) and the set
-of record ids seen, so applying a batch is a merge of two commutative,
-idempotent summaries: the larger winner and the union of ids.  That makes a
-re-applied batch harmless and lets a stopped job restart from the last
-committed batch.  Each batch writes one new snapshot (read previous snapshot,
-merge, write) and Spark's job-commit marker is the commit record; readers take
-the newest committed snapshot.
-
-Limit: a snapshot is rewritten whole for each batch, so a batch costs a pass
-over the table.  Partitioning snapshots by period would bound that to the
-periods a batch touches.
+"""An upsert table of latest records per key, stored as per-batch deltas (merge on read).
+
+Applying a batch writes only that batch's summary per key: the winning raw
+record (largest ordering struct) and the set of record ids it carried.  The
+table as of batch m is the fold of the summaries of batches 1..m: the larger
+winner and the union of ids per key.  That fold is commutative and idempotent,
+so a batch applied twice changes nothing, batches may be applied in any
+grouping, and a stopped job restarts from the last committed batch.  A batch's
+cost grows with the batch, not with the table; reading folds the deltas with
+one partial aggregate per key.
+
+Each batch lives in ``<root>/delta/batch=<id>`` and counts as committed once
+its ``_SUCCESS`` marker exists.
 """
 
 from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelfit.sources.files import exists, list_names, remove_own
+from panelfit.sources.files import exists, list_names, touch
 
 SUCCESS = "_SUCCESS"
 
 
 def summarize(records: DataFrame, keys: Sequence[str], order: Sequence[str], record_id: str,
-              payload: Sequence[str]) -> DataFrame:
+              payload: Sequence[str], extra_keys: Sequence[str] = ()) -> DataFrame:
     """Per key: the winning record as a struct ``w`` and the distinct record ids ``ids``."""
     fields = [*order, *[c for c in payload if c not in order]]
-    return records.groupBy(*keys).agg(
+    return records.groupBy(*extra_keys, *keys).agg(
         F.max(F.struct(*[F.col(c) for c in fields])).alias("w"),
         F.array_sort(F.collect_set(record_id)).alias("ids"))
 
 
-def merge_summaries(old: DataFrame | None, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Old state with the new batch's summaries folded in.
-
-    Keys the batch does not touch pass through an anti join; touched keys are
-    combined through a right join.  Both joins have the batch on one side, so
-    adaptive execution broadcasts it when it is small and shuffles otherwise.
-    """
-    if old is None:
-        return new
-    untouched = old.join(new.select(*keys), list(keys), "left_anti")
-    o, n = old.alias("o"), new.alias("n")
-    joined = o.join(n, list(keys), "right")
-    w = F.when(F.col("o.w").isNull(), F.col("n.w")).otherwise(F.greatest(F.col("o.w"), F.col("n.w")))
-    ids = F.array_sort(F.array_union(F.coalesce(F.col("o.ids"), F.col("n.ids")), F.col("n.ids")))
-    touched = joined.select(*keys, w.alias("w"), ids.alias("ids"))
-    return untouched.unionByName(touched)
+def fold_summaries(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Fold per-batch summaries into one row per key (larger winner, union of ids)."""
+    return summaries.groupBy(*keys).agg(
+        F.max("w").alias("w"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("ids")))).alias("ids"))
 
 
 class UpsertTable:
-    """Committed snapshots ``<root>/v<batch:012d>`` of per-key summaries."""
+    """Per-batch deltas ``<root>/delta/batch=<id>`` of per-key summaries."""
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], order: Sequence[str],
                  record_id: str, payload: Sequence[str], period: str):
@@ -64,68 +52,79 @@ class UpsertTable:
         self.record_id = record_id
         self.payload = list(payload)
         self.period = period
-        self._written: list[str] = []
-        self._last: int | None = None
-        self._schema = None
 
-    def _snap(self, batch_id: int) -> str:
-        return f"{self.root}/v{batch_id:012d}"
+    def _delta(self, batch_id: int) -> str:
+        return f"{self.root}/delta/batch={batch_id}"
 
     def committed(self) -> list[int]:
         out = []
-        for name in list_names(self.spark, self.root):
-            if name.startswith("v") and name[1:].isdigit() and exists(self.spark, f"{self.root}/{name}/{SUCCESS}"):
-                out.append(int(name[1:]))
+        for name in list_names(self.spark, f"{self.root}/delta"):
+            if name.startswith("batch=") and exists(self.spark, f"{self.root}/delta/{name}/{SUCCESS}"):
+                out.append(int(name.split("=", 1)[1]))
         return sorted(out)
 
     def last_batch(self) -> int | None:
-        if self._last is None:
-            c = self.committed()
-            self._last = c[-1] if c else None
-        return self._last
-
-    def read_state(self) -> DataFrame | None:
-        last = self.last_batch()
-        if last is None:
-            return None
-        reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
-        df = reader.parquet(self._snap(last))
-        self._schema = df.schema
-        return df
-
-    def write_quarantine(self, batch_id: int, records: DataFrame) -> None:
-        """Distinct records whose period is missing, kept per batch (a re-run overwrites its own batch)."""
-        bad = records.where(F.col(self.period).isNull()).select(self.record_id, *[k for k in self.keys if k != self.period])
-        bad.dropDuplicates([self.record_id]).write.mode("overwrite").parquet(
-            f"{self.root}/quarantine/batch={batch_id:012d}")
-
-    def apply(self, batch_id: int, records: DataFrame, quarantine: bool = True) -> bool:
-        """Upsert one batch of raw records; returns False when the batch was already applied."""
-        last = self.last_batch()
-        if last is not None and batch_id <= last:
+        c = self.committed()
+        return c[-1] if c else None
+
+    def _quarantine_rows(self, records: DataFrame) -> DataFrame:
+        bad = records.where(F.col(self.period).isNull())
+        return bad.select(self.record_id, *[k for k in self.keys if k != self.period]).dropDuplicates([self.record_id])
+
+    def apply(self, batch_id: int, records: DataFrame) -> bool:
+        """Upsert one batch of raw records; returns False when the batch was already committed."""
+        if exists(self.spark, f"{self._delta(batch_id)}/{SUCCESS}"):
             return False
-        if quarantine:
-            self.write_quarantine(batch_id, records)
+        self._quarantine_rows(records).write.mode("overwrite").parquet(f"{self.root}/quarantine/batch={batch_id}")
         good = records.where(F.col(self.period).isNotNull())
-        new = summarize(good, self.keys, self.order, self.record_id, self.payload)
-        state = merge_summaries(self.read_state(), new, self.keys)
-        path = self._snap(batch_id)
-        state.write.mode("overwrite").parquet(path)
-        self._last = batch_id
-        self._written.append(path)
-        # Snapshots older than the previous one, written by this run, are no longer needed.
-        while len(self._written) > 2:
-            remove_own(self.spark, self._written.pop(0))
+        summarize(good, self.keys, self.order, self.record_id, self.payload).write.mode("overwrite").parquet(
+            self._delta(batch_id))
         return True
 
-    def current(self) -> DataFrame:
-        """Winner rows (raw values) with ``n_records``; empty state gives no rows."""
-        state = self.read_state()
-        if state is None:
+    def apply_batches(self, records: DataFrame, batch: Column) -> list[int]:
+        """Upsert many batches at once: each row belongs to the batch ``batch`` gives it.
+
+        Every batch's delta is computed from that batch's rows alone, exactly as
+        :meth:`apply` would, in one job; committed batches are left untouched.
+        """
+        done = set(self.committed())
+        tagged = records.withColumn("batch", batch.cast("int"))
+        if done:
+            tagged = tagged.where(~F.col("batch").isin(sorted(done)))
+        ids = sorted(r["batch"] for r in tagged.select("batch").distinct().collect() if r["batch"] is not None)
+        if not ids:
+            return []
+        writer_conf = "spark.sql.sources.partitionOverwriteMode"
+        previous = self.spark.conf.get(writer_conf)
+        self.spark.conf.set(writer_conf, "dynamic")
+        try:
+            bad = tagged.where(F.col(self.period).isNull()).select(
+                "batch", self.record_id, *[k for k in self.keys if k != self.period]).dropDuplicates(
+                ["batch", self.record_id])
+            bad.write.mode("overwrite").partitionBy("batch").parquet(f"{self.root}/quarantine")
+            good = tagged.where(F.col(self.period).isNotNull())
+            deltas = summarize(good, self.keys, self.order, self.record_id, self.payload, extra_keys=["batch"])
+            deltas.write.mode("overwrite").partitionBy("batch").parquet(f"{self.root}/delta")
+        finally:
+            self.spark.conf.set(writer_conf, previous)
+        for b in ids:
+            if exists(self.spark, self._delta(b)):
+                touch(self.spark, f"{self._delta(b)}/{SUCCESS}")
+        return ids
+
+    def state(self, as_of: int | None = None) -> DataFrame:
+        """Per-key summaries folded over committed batches up to ``as_of`` (all when None)."""
+        batches = [b for b in self.committed() if as_of is None or b <= as_of]
+        if not batches:
             raise ValueError("no batch has been applied yet")
+        deltas = self.spark.read.parquet(f"{self.root}/delta").where(F.col("batch").isin(batches)).drop("batch")
+        return fold_summaries(deltas, self.keys)
+
+    def current(self, as_of: int | None = None) -> DataFrame:
+        """Winner rows (raw values) with ``n_records``."""
         fields = [*self.order, *[c for c in self.payload if c not in self.order]]
-        return state.select(*self.keys, *[F.col(f"w.{c}").alias(c) for c in fields],
-                            F.size("ids").cast("int").alias("n_records"))
+        return self.state(as_of).select(*self.keys, *[F.col(f"w.{c}").alias(c) for c in fields],
+                                        F.size("ids").cast("int").alias("n_records"))
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/quarantine").dropDuplicates([self.record_id])
+        return self.spark.read.parquet(f"{self.root}/quarantine").drop("batch").dropDuplicates([self.record_id])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelfit import presets as P
@@ -29,30 +29,19 @@ def current_from_table(table: UpsertTable, countries: DataFrame) -> DataFrame:
     return cleaned.select(*CURRENT_COLUMNS)
 
 
-def month_batches(records: DataFrame) -> list[tuple[int, str]]:
-    """(batch id, month) for every calendar month of arrival, in order (one small row per month)."""
-    months = records.select(F.date_format("received_at", "yyyy-MM").alias("m")).distinct().collect()
-    ordered = sorted(r["m"] for r in months if r["m"] is not None)
-    return [(int(m.replace("-", "")), m) for m in ordered]
-
-
-def apply_monthly(spark: SparkSession, records: DataFrame, table: UpsertTable) -> int:
-    """Apply each month's records in month order; months already committed are skipped."""
-    month = F.date_format("received_at", "yyyy-MM")
-    # Every batch filters the same records; keep them with their month at hand.
-    records = records.withColumn("_month", month).persist()
-    month = F.col("_month")
-    batches = month_batches(records)
-    if not batches:
-        return 0
-    # Quarantine does not depend on batch order, so it is written in one job.
-    table.write_quarantine(0, records)
-    applied = 0
-    for batch_id, m in batches:
-        if table.apply(batch_id, records.where(month == m).drop("_month"), quarantine=False):
-            applied += 1
-    records.unpersist()
-    return applied
+def month_id(ts: Column) -> Column:
+    """Batch id of a record: its calendar month of arrival as yyyymm."""
+    return (F.year(ts) * 100 + F.month(ts)).cast("int")
+
+
+def apply_monthly(spark: SparkSession, records: DataFrame, table: UpsertTable) -> list[int]:
+    """Apply one batch per calendar month of arrival; months already committed are skipped.
+
+    Each month's delta depends only on that month's records, so all pending
+    months are written by one job; the table as of month m is the fold of
+    months up to m.
+    """
+    return table.apply_batches(records, month_id(F.col("received_at")))
 
 
 def merge_panel_updates(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -28,6 +28,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file."""
+    fs, p = _fs_path(spark, path)
+    fs.create(p, True).close()
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created earlier in the same run."""
     fs, p = _fs_path(spark, path)
