@@ -162,3 +162,96 @@ def min_max_scale(spark: SparkSession, data_dir: str) -> DataFrame:
             for c in P.SCALED]
     return joined.select("area_id", "Year", *cols)
 
+
+
+# ---- Reference SQL (DuckDB) for tests: the same results stated declaratively ----
+
+def _trim_sql(x: str) -> str:
+    return f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+
+
+def _clean_figure_sql(c: str) -> tuple[str, str]:
+    if c in P.INT_FIGURES:
+        return f"CASE WHEN w.{c} < 0 THEN NULL ELSE w.{c} END AS {c}", f"CASE WHEN w.{c} < 0 THEN 'bad_value:{c}' END"
+    bad = f"(w.{c} < 0 OR isinf(w.{c})" + (f" OR w.{c} = 0)" if c in P.ZERO_INVALID else ")")
+    return (f"CASE WHEN isnan(w.{c}) OR {bad} THEN NULL ELSE w.{c} END AS {c}",
+            f"CASE WHEN NOT isnan(w.{c}) AND {bad} THEN 'bad_value:{c}' END")
+
+
+_FIG_SQL = [_clean_figure_sql(c) for c in P.FIGURES]
+
+# Current panel rows: latest record per key, cleaned values, canonical names.
+CURRENT_PANEL_CTE = f"""
+canon_region AS (SELECT DISTINCT Region AS canonical FROM countries),
+canon_country AS (SELECT Country AS canonical, lower(nfc_normalize({_trim_sql('Country')})) AS ckey FROM countries),
+valid AS (SELECT * FROM area_years WHERE Year IS NOT NULL),
+nrec AS (SELECT area_id, Year, count(DISTINCT record_id) AS n_records FROM valid GROUP BY area_id, Year),
+win AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY area_id, Year
+                                                  ORDER BY received_at DESC, record_id DESC) AS rn
+                       FROM valid) WHERE rn = 1),
+cur AS (
+  SELECT w.area_id, w.Year, w.record_id, w.Area, cc.canonical AS Country, cr.canonical AS Region,
+         {', '.join(f for f, _ in _FIG_SQL)},
+         w.received_at, CAST(n.n_records AS INTEGER) AS n_records,
+         list_sort(list_distinct(list_filter([{', '.join(i for _, i in _FIG_SQL)},
+             CASE WHEN cr.canonical IS NULL THEN 'unknown_region' END,
+             CASE WHEN cc.canonical IS NULL THEN 'unknown_country' END], lambda x: x IS NOT NULL))) AS issues,
+         coalesce(cr.canonical, {_trim_sql('w.Region')}) AS Region_level,
+         CAST(('0x' || substr(md5(concat_ws('|', '42', w.area_id, w.Year)), 1, 8)) AS BIGINT) AS h
+  FROM win w JOIN nrec n USING (area_id, Year)
+  LEFT JOIN canon_region cr ON lower({_trim_sql('w.Region')}) = lower(cr.canonical)
+  LEFT JOIN canon_country cc ON lower(nfc_normalize({_trim_sql('w.Country')})) = cc.ckey
+)"""
+
+CLEAN_PANEL_SQL = f"""WITH {CURRENT_PANEL_CTE}
+SELECT area_id, Year, record_id, Area, Country, Region, {', '.join(P.FIGURES)},
+       CAST(received_at AS TIMESTAMP) AS received_at, n_records, issues
+FROM cur"""
+
+HOLDOUT_SPLIT_SQL = f"""WITH {CURRENT_PANEL_CTE}
+SELECT area_id, Year, h, (h % 5 = 0) AS is_test FROM cur"""
+
+KFOLD_ASSIGN_SQL = f"""WITH {CURRENT_PANEL_CTE}
+SELECT area_id, Year,
+       CAST(CAST(('0x' || substr(md5(concat_ws('|', '42', 'fold', area_id, Year)), 1, 8)) AS BIGINT) % 5 AS INTEGER) AS fold
+FROM cur WHERE h % 5 <> 0"""
+
+GROUP_SPLIT_SQL = f"""WITH {CURRENT_PANEL_CTE}
+SELECT area_id, Year, Country,
+       (CAST(('0x' || substr(md5(concat_ws('|', '42', Country)), 1, 8)) AS BIGINT) % 5 = 0) AS is_test
+FROM cur WHERE Country IS NOT NULL"""
+
+TABLE_OVERVIEW_SQL = f"""WITH {CURRENT_PANEL_CTE}
+SELECT count(*) AS n_rows, 26 AS n_columns, count(DISTINCT area_id) AS n_areas,
+       count(DISTINCT Country) AS n_countries, CAST(min(Year) AS INTEGER) AS year_min,
+       CAST(max(Year) AS INTEGER) AS year_max
+FROM cur"""
+
+REGION_LEVELS_SQL = f"""WITH canon AS (SELECT DISTINCT Region AS canonical FROM countries)
+SELECT a.Region AS region, c.canonical, count(*) AS n_rows
+FROM area_years a LEFT JOIN canon c ON lower({_trim_sql('a.Region')}) = lower(c.canonical)
+GROUP BY a.Region, c.canonical"""
+
+LOG_SQRT_FEATURES_SQL = """
+SELECT record_id,
+  CASE WHEN GDP_per_capita > 0 AND NOT isinf(GDP_per_capita) AND NOT isnan(GDP_per_capita) THEN ln(GDP_per_capita) END AS GDP_per_capita_log,
+  CASE WHEN Infant_deaths > 0 AND NOT isinf(Infant_deaths) AND NOT isnan(Infant_deaths) THEN ln(Infant_deaths) END AS Infant_deaths_log,
+  CASE WHEN Population_mln > 0 AND NOT isinf(Population_mln) AND NOT isnan(Population_mln) THEN ln(Population_mln) END AS Population_mln_log,
+  CASE WHEN Adult_mortality >= 0 AND NOT isinf(Adult_mortality) AND NOT isnan(Adult_mortality) THEN sqrt(Adult_mortality) END AS Adult_mortality_sqrt
+FROM area_years"""
+
+MIN_MAX_SCALE_SQL = f"""WITH {CURRENT_PANEL_CTE},
+st AS (SELECT min(Population_mln) AS p0, max(Population_mln) AS p1, min(Schooling) AS s0, max(Schooling) AS s1 FROM cur)
+SELECT area_id, Year,
+  CASE WHEN p1 <> p0 THEN (Population_mln - p0) / (p1 - p0) END AS Population_mln_scaled,
+  CASE WHEN s1 <> s0 THEN (Schooling - s0) / (s1 - s0) END AS Schooling_scaled
+FROM cur, st"""
+
+STANDARDIZE_FEATURES_SQL = f"""WITH {CURRENT_PANEL_CTE},
+sp AS (SELECT *, (h % 5 = 0) AS is_test FROM cur),
+st AS (SELECT is_test, avg(Population_mln) AS pm, stddev_pop(Population_mln) AS ps,
+              avg(Schooling) AS sm, stddev_pop(Schooling) AS ss FROM sp GROUP BY is_test)
+SELECT area_id, Year, sp.is_test,
+  CASE WHEN ps <> 0 THEN (Population_mln - pm) / ps END AS Population_mln_z,
+  CASE WHEN ss <> 0 THEN (Schooling - sm) / ss END AS Schooling_z
+FROM sp JOIN st USING (is_test)"""

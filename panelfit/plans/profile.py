@@ -11,6 +11,7 @@ from panelfit import presets as P
 from panelfit.operators.moments import pairwise_correlations
 from panelfit.operators.quantiles import approx_quantiles, exact_quantiles, to_long
 from panelfit.plans.common import frame
+from panelfit.plans.intake import CURRENT_PANEL_CTE as _CUR
 from panelfit.plans.panel import panel
 
 NUMERIC = list(P.NUMERIC_COLUMNS)
@@ -168,3 +169,47 @@ def pair_density(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFram
     return (joined.select("col_x", "col_y", bin_of("x", "x0", "x1").alias("bin_x"), bin_of("y", "y0", "y1").alias("bin_y"))
             .groupBy("col_x", "col_y", "bin_x", "bin_y").agg(F.count(F.lit(1)).alias("n")))
 
+
+
+# ---- Reference SQL (DuckDB) for tests ----
+
+
+def _per_column(template: str, cols=NUMERIC) -> str:
+    return "\nUNION ALL ".join(template.format(c=c) for c in cols)
+
+
+DESCRIBE_COLUMNS_SQL = f"""WITH {_CUR}
+""" + _per_column(
+    "SELECT '{c}' AS column_name, count({c}) AS count, avg({c}) AS mean, "
+    "CASE WHEN count({c}) >= 2 THEN stddev_samp({c}) END AS std, CAST(min({c}) AS DOUBLE) AS min, "
+    "quantile_cont({c}, 0.25) AS q25, quantile_cont({c}, 0.5) AS q50, quantile_cont({c}, 0.75) AS q75, "
+    "CAST(max({c}) AS DOUBLE) AS max FROM cur")
+
+COLUMN_RANGES_SQL = f"""WITH {_CUR}
+""" + _per_column(
+    "SELECT '{c}' AS column_name, CAST(median({c}) AS DOUBLE) AS median, CAST(min({c}) AS DOUBLE) AS min, "
+    "CAST(max({c}) AS DOUBLE) AS max FROM cur")
+
+SKEW_SCREEN_SQL = f"""WITH {_CUR}
+""" + _per_column(
+    "SELECT '{c}' AS column_name, count({c}) AS n, skewness({c}) AS skew_raw, skewness(ln({c})) AS skew_log "
+    "FROM cur WHERE {c} > 0", P.SKEW_SCREEN)
+
+MODAL_SHARE_SQL = f"""WITH {_CUR},
+long AS (""" + _per_column("SELECT '{c}' AS column_name, CAST({c} AS DOUBLE) AS v FROM cur WHERE {c} IS NOT NULL") + """),
+counts AS (SELECT column_name, v, count(*) AS c FROM long GROUP BY column_name, v),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY c DESC, v ASC) AS rn,
+                  sum(c) OVER (PARTITION BY column_name) AS total FROM counts)
+SELECT column_name, v AS mode, c AS n_mode, c / total AS share FROM ranked WHERE rn = 1"""
+
+TRANSFORMED_CORRELATION_SQL = f"""WITH {_CUR}
+""" + "\nUNION ALL ".join(
+    f"SELECT '{c}' AS column_name, '{t}' AS transform, count(*) AS n, corr({e}, Life_expectancy) AS r "
+    f"FROM cur WHERE {c} > 0 AND Life_expectancy IS NOT NULL"
+    for c in P.SKEWED for t, e in (("raw", c), ("sqrt", f"sqrt({c})"), ("cbrt", f"cbrt({c})"), ("log", f"ln({c})")))
+
+CORRELATION_MATRIX_SQL = f"""WITH {_CUR}
+""" + "\nUNION ALL ".join(
+    f"SELECT '{a}' AS col_a, '{b}' AS col_b, count(CASE WHEN {a} IS NOT NULL AND {b} IS NOT NULL THEN 1 END) AS n_pairs, "
+    f"CASE WHEN '{a}' = '{b}' AND corr({a}, {b}) IS NOT NULL THEN 1.0 ELSE corr({a}, {b}) END AS r FROM cur"
+    for a in NUMERIC for b in NUMERIC)

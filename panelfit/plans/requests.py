@@ -232,3 +232,12 @@ def write_scored_requests(spark: SparkSession, data_dir: str, path: str) -> str:
 
 
 
+
+
+# ---- Reference SQL (DuckDB) for tests ----
+ROUTE_TIER_SQL = """
+SELECT DISTINCT request_id,
+  CASE WHEN lower(regexp_replace(consent, '^\\s+|\\s+$', '', 'g')) IN ('y', 'yes') THEN 'full'
+       WHEN lower(regexp_replace(share_ranges, '^\\s+|\\s+$', '', 'g')) IN ('y', 'yes') THEN 'coarse'
+       ELSE 'minimal' END AS tier
+FROM score_requests"""

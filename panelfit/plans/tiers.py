@@ -9,6 +9,7 @@ from panelfit import presets as P
 from panelfit.operators.features import band_number, finite
 from panelfit.operators.quantiles import approx_quantiles, exact_quantiles, to_long
 from panelfit.plans.common import frame
+from panelfit.plans.intake import CURRENT_PANEL_CTE as _CUR
 from panelfit.plans.panel import DECILES, TrainedTier, panel
 from panelfit.session import new_shared_dir
 
@@ -270,3 +271,29 @@ def benchmark_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tier(spark: SparkSession, data_dir: str, name: str) -> TrainedTier:
     return panel(spark, data_dir).trained[name]
+
+
+# ---- Reference SQL (DuckDB) for tests ----
+
+_COARSE_COMPLETE = ("Life_expectancy IS NOT NULL AND Year IS NOT NULL AND Population_mln IS NOT NULL "
+                    "AND Schooling IS NOT NULL AND GDP_per_capita > 0 AND Adult_mortality IS NOT NULL "
+                    "AND Under_five_deaths IS NOT NULL AND Incidents_HIV IS NOT NULL")
+
+COUNTRY_MEAN_TARGET_SQL = f"""WITH {_CUR}
+SELECT Country, count(*) AS n_rows, avg(Life_expectancy) AS mean_target
+FROM cur WHERE h % 5 <> 0 AND Life_expectancy IS NOT NULL AND Country IS NOT NULL GROUP BY Country"""
+
+GROUP_MEAN_BASELINE_SQL = f"""WITH {_CUR},
+m AS (SELECT Country, avg(Life_expectancy) AS mt FROM cur
+      WHERE h % 5 <> 0 AND Life_expectancy IS NOT NULL AND Country IS NOT NULL GROUP BY Country),
+t AS (SELECT c.Life_expectancy AS y, m.mt FROM cur c LEFT JOIN m USING (Country)
+      WHERE c.h % 5 = 0 AND c.Life_expectancy IS NOT NULL)
+SELECT sqrt(avg(CASE WHEN mt IS NOT NULL THEN (y - mt) * (y - mt) END)) AS rmse,
+       count(mt) AS n_matched, count(*) - count(mt) AS n_unmatched FROM t"""
+
+QUANTILE_EDGES_SQL = f"""WITH {_CUR},
+tr AS (SELECT * FROM cur WHERE h % 5 <> 0 AND {_COARSE_COMPLETE}),
+q AS (SELECT 'Adult_mortality' AS column_name, quantile_cont(Adult_mortality, [0.1,0.2,0.3,0.4,0.5,0.6,0.7,0.8,0.9]) AS e FROM tr
+      UNION ALL SELECT 'Under_five_deaths', quantile_cont(Under_five_deaths, [0.1,0.2,0.3,0.4,0.5,0.6,0.7,0.8,0.9]) FROM tr
+      UNION ALL SELECT 'Incidents_HIV', quantile_cont(Incidents_HIV, [0.1,0.2,0.3,0.4,0.5,0.6,0.7,0.8,0.9]) FROM tr)
+SELECT column_name, CAST(i AS INTEGER) AS i, CAST(e[i] AS DOUBLE) AS edge FROM q, range(1, 10) r(i)"""
