@@ -5,7 +5,7 @@ key is the record with the latest ``received_at`` (ties to the larger
 ``record_id``), chosen with one partial aggregate: ``max`` of a struct that
 leads with the ordering fields, so a key with very many records still shuffles
 one row per partition.  Values are then checked row by row and names are
-matched to the reference list of countries, which is a fixed dimension table.
+matched to the canonical list of countries, which is a fixed dimension table.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ def _nfc_fold_udf(s: pd.Series) -> pd.Series:
     return s.map(nfc_fold, na_action="ignore")
 
 
-def reference_names(countries: DataFrame, country_col: str = "Country",
+def canonical_names(countries: DataFrame, country_col: str = "Country",
                     region_col: str = "Region") -> tuple[dict[str, str], dict[str, str]]:
     """Lookup maps (matching key -> canonical spelling) for regions and countries.
 
@@ -44,7 +44,7 @@ def reference_names(countries: DataFrame, country_col: str = "Country",
     """
     rows = countries.select(country_col, region_col).limit(COUNTRY_LIMIT + 1).collect()
     if len(rows) > COUNTRY_LIMIT:
-        raise ValueError("the countries table is larger than a reference list should be")
+        raise ValueError("the countries table is larger than a fixed list of countries should be")
     regions = {r[region_col].strip().lower(): r[region_col] for r in rows if r[region_col] is not None}
     names = {nfc_fold(r[country_col]): r[country_col] for r in rows if r[country_col] is not None}
     return regions, names
@@ -118,7 +118,7 @@ def finish_current(current: DataFrame, countries: DataFrame, *, figures: Sequenc
                    int_figures: Sequence[str], zero_invalid: Sequence[str],
                    issues_in: str | None = None) -> DataFrame:
     """Value checks and name matching on winner rows (one row per key)."""
-    regions, names = reference_names(countries)
+    regions, names = canonical_names(countries)
     cleaned, issue_exprs = value_checks(figures, int_figures, zero_invalid)
     region_key = F.lower(trim_space(F.col("Region")))
     region_canon = literal_map(regions)[region_key]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelfit import presets as P
 from panelfit.functions.text import trim_space
-from panelfit.operators.clean import literal_map, reference_names
+from panelfit.operators.clean import literal_map, canonical_names
 from panelfit.operators.features import guarded_log, guarded_sqrt, one_hot_levels
 from panelfit.operators.splits import is_test as split_is_test
 from panelfit.operators.splits import key_hash
@@ -19,7 +19,7 @@ def clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Exact repeats count once, the latest revision wins (ties to the larger
     record id), null-Year records go to quarantine, out-of-domain figures become
-    null with an issue, and names are matched to the reference list.
+    null with an issue, and names are matched to the canonical list.
     """
     return panel(spark, data_dir).clean_table()
 
@@ -77,7 +77,7 @@ def group_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def region_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored region spellings, their row counts and the canonical region each matches."""
     p = panel(spark, data_dir)
-    regions, _ = reference_names(p.countries)
+    regions, _ = canonical_names(p.countries)
     counts = p.records.groupBy("Region").agg(F.count(F.lit(1)).alias("n_rows"))
     canon = literal_map(regions)[F.lower(trim_space(F.col("Region")))]
     return counts.select(F.col("Region").alias("region"), canon.alias("canonical"), "n_rows")
@@ -164,7 +164,7 @@ def min_max_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# ---- Reference SQL (DuckDB) for tests: the same results stated declaratively ----
+# ---- Expected results as DuckDB SQL, used by the tests ----
 
 def _trim_sql(x: str) -> str:
     return f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"

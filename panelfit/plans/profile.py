@@ -171,7 +171,7 @@ def pair_density(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFram
 
 
 
-# ---- Reference SQL (DuckDB) for tests ----
+# ---- Expected results as DuckDB SQL, used by the tests ----
 
 
 def _per_column(template: str, cols=NUMERIC) -> str:

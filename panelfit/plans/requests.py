@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from panelfit import presets as P
 from panelfit.functions import distributions as dist
 from panelfit.functions.text import answer_valid, means_yes, strict_number, trim_space
-from panelfit.operators.clean import literal_map, reference_names
+from panelfit.operators.clean import literal_map, canonical_names
 from panelfit.plans.panel import TrainedTier, panel
 from panelfit.plans.profile import column_ranges
 from panelfit.plans.tiers import band_medians
@@ -99,7 +99,7 @@ def validated(requests: DataFrame, regions: Mapping[str, str]) -> DataFrame:
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse and check raw scoring requests; invalid ones carry every reason."""
     p = panel(spark, data_dir)
-    regions, _ = reference_names(p.countries)
+    regions, _ = canonical_names(p.countries)
     v = validated(read_table(spark, data_dir, "score_requests"), regions)
     return v.select(*VALID_COLUMNS)
 
@@ -122,7 +122,7 @@ def _median_lookup(meds: Mapping[int, float], band: Column) -> Column:
 def decode_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training median of the chosen band for each valid band choice of each coarse request."""
     p = panel(spark, data_dir)
-    regions, _ = reference_names(p.countries)
+    regions, _ = canonical_names(p.countries)
     v = validated(read_table(spark, data_dir, "score_requests"), regions).where(F.col("tier") == "coarse")
     meds = band_median_map(spark, data_dir)
     items = []
@@ -206,7 +206,7 @@ def score_frame(trained: Mapping[str, TrainedTier], valid_rows: DataFrame,
 
 def score_request_tables(spark: SparkSession, data_dir: str, requests: DataFrame | None = None):
     p = panel(spark, data_dir)
-    regions, _ = reference_names(p.countries)
+    regions, _ = canonical_names(p.countries)
     req = requests if requests is not None else read_table(spark, data_dir, "score_requests")
     return score_frame(p.trained, validated(req, regions), band_median_map(spark, data_dir))
 
@@ -234,7 +234,7 @@ def write_scored_requests(spark: SparkSession, data_dir: str, path: str) -> str:
 
 
 
-# ---- Reference SQL (DuckDB) for tests ----
+# ---- Expected results as DuckDB SQL, used by the tests ----
 ROUTE_TIER_SQL = """
 SELECT DISTINCT request_id,
   CASE WHEN lower(regexp_replace(consent, '^\\s+|\\s+$', '', 'g')) IN ('y', 'yes') THEN 'full'

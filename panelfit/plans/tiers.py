@@ -273,7 +273,7 @@ def tier(spark: SparkSession, data_dir: str, name: str) -> TrainedTier:
     return panel(spark, data_dir).trained[name]
 
 
-# ---- Reference SQL (DuckDB) for tests ----
+# ---- Expected results as DuckDB SQL, used by the tests ----
 
 _COARSE_COMPLETE = ("Life_expectancy IS NOT NULL AND Year IS NOT NULL AND Population_mln IS NOT NULL "
                     "AND Schooling IS NOT NULL AND GDP_per_capita > 0 AND Adult_mortality IS NOT NULL "

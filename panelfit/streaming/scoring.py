@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelfit.operators.clean import reference_names
+from panelfit.operators.clean import canonical_names
 from panelfit.plans.panel import panel
 from panelfit.plans.requests import band_median_map, score_frame, validated
 from panelfit.session import new_shared_dir
@@ -22,7 +22,7 @@ def start_scoring(spark: SparkSession, data_dir: str, requests_stream: DataFrame
                   available_now: bool = True):
     p = panel(spark, data_dir)
     models = p.trained  # trained once, before the stream starts; batches reuse them
-    regions, _ = reference_names(p.countries)
+    regions, _ = canonical_names(p.countries)
     medians = band_median_map(spark, data_dir)
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:

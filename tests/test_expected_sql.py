@@ -1,4 +1,4 @@
-"""Queries compared with reference SQL run by DuckDB over the same tables."""
+"""Queries compared with expected-result SQL run by DuckDB over the same tables."""
 
 import pytest
 
@@ -29,7 +29,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,fn,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, fn, sql):
+def test_matches_expected_sql(spark, sf001, name, fn, sql):
     got = fn(spark, sf001)
     con = duck(sf001)
     want = con.execute(sql).fetchall()
