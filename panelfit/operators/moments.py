@@ -131,12 +131,18 @@ def _project(exprs: Sequence[Column], shift: Sequence[float], cond: Column | Non
     for i, (e, s) in enumerate(zip(exprs, shift)):
         out.append((e.cast("double") - F.lit(float(s))).alias(f"{prefix}d{i}"))
     ok = F.lit(True) if cond is None else cond
-    for e in exprs:
-        ok = ok & e.isNotNull()
-    out.append(F.when(ok, F.lit(1)).otherwise(F.lit(0)).cast("int").alias(f"{prefix}w"))
+    out.append(F.when(ok, F.lit(1)).otherwise(F.lit(0)).cast("int").alias(f"{prefix}c"))
     return out
 
 
+def _weights(names: Sequence[str], k: int, prefix: str) -> list[Column]:
+    """Staged after :func:`_project`: weight 1 when the condition holds and every column is present."""
+    ok = F.col(f"{prefix}c") == 1
+    for i in range(k):
+        ok = ok & F.col(f"{prefix}d{i}").isNotNull()
+    return [F.col(f"{prefix}d{i}") for i in range(k)] + [F.when(ok, F.lit(1)).otherwise(F.lit(0)).alias(f"{prefix}w")]
+
+
 def block_moments(df: DataFrame, blocks: Mapping[str, tuple[Mapping[str, Column], Column | None]],
                   shift: Mapping[str, Mapping[str, float]]) -> dict[str, Moments]:
     """Moments of several designs, each over the rows where its condition holds, in one job.
@@ -153,7 +159,11 @@ def block_moments(df: DataFrame, blocks: Mapping[str, tuple[Mapping[str, Column]
     spec = [(bi, len(names)) for bi, (_, names, _) in enumerate(meta)]
     schema = T.StructType([T.StructField("_block", T.IntegerType()), T.StructField("_idx", T.IntegerType()),
                            T.StructField("_v", T.DoubleType())])
-    sums = (df.select(*proj).mapInArrow(_block_sums(spec), schema)
+    staged = df.select(*proj)
+    weights = []
+    for bi, (_, names, _) in enumerate(meta):
+        weights += _weights(names, len(names), f"b{bi}_")
+    sums = (staged.select(*weights).mapInArrow(_block_sums(spec), schema)
             .groupBy("_block", "_idx").agg(F.sum("_v").alias("_v")).collect())
     vecs = {bi: np.zeros(vector_length(k)) for bi, k in spec}
     for r in sums:
@@ -248,6 +258,7 @@ def grouped_moments(df: DataFrame, keys: Sequence[str], exprs: Mapping[str, Colu
     sh = [float(shift.get(c, 0.0)) for c in names]
     k = len(names)
     proj = df.select(*[F.col(c) for c in keys], *_project(list(exprs.values()), sh, cond, "g_"))
+    proj = proj.select(*[F.col(c) for c in keys], *_weights(names, k, "g_"))
     key_fields = [T.StructField(f"_k{i}", proj.schema[c].dataType) for i, c in enumerate(keys)]
     schema = T.StructType(key_fields + [T.StructField("_idx", T.IntegerType()), T.StructField("_v", T.DoubleType())])
     partial = proj.mapInArrow(_group_sums(len(keys), k), schema)
@@ -308,3 +319,84 @@ def pairwise_correlations(df: DataFrame, cols: Sequence[str], shift: Mapping[str
     bad = (n < 2) | (caa <= 1e-12 * scale) | (cbb <= 1e-12 * scale.T)
     r = np.where(bad, np.nan, np.clip(r, -1.0, 1.0))
     return n, r
+
+
+def _pair_ranges(k: int):
+    """Task function: per column pair, min and max of each column over rows where both are present."""
+    iu, ju = np.triu_indices(k, 1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lo = np.full((len(iu), 2), np.inf)
+        hi = np.full((len(iu), 2), -np.inf)
+        for b in batches:
+            if b.num_rows == 0:
+                continue
+            X = np.column_stack([b.column(j).to_numpy(zero_copy_only=False) for j in range(k)]).astype(float)
+            present = ~np.isnan(X)
+            for p, (a, c) in enumerate(zip(iu, ju)):
+                m = present[:, a] & present[:, c]
+                if m.any():
+                    xa, xc = X[m, a], X[m, c]
+                    lo[p] = np.minimum(lo[p], [xa.min(), xc.min()])
+                    hi[p] = np.maximum(hi[p], [xa.max(), xc.max()])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.arange(len(iu), dtype=np.int32)), pa.array(lo[:, 0]), pa.array(hi[:, 0]),
+             pa.array(lo[:, 1]), pa.array(hi[:, 1])], names=["_pair", "x0", "x1", "y0", "y1"])
+    return run
+
+
+def _pair_counts(k: int, ranges: np.ndarray, bins: int):
+    iu, ju = np.triu_indices(k, 1)
+
+    def bin_of(v: np.ndarray, lo: float, hi: float) -> np.ndarray:
+        if hi == lo:
+            return np.zeros(len(v), dtype=np.int64)
+        return np.minimum(np.floor((v - lo) / ((hi - lo) / bins)).astype(np.int64), bins - 1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        acc = np.zeros((len(iu), bins * bins), dtype=np.int64)
+        for b in batches:
+            if b.num_rows == 0:
+                continue
+            X = np.column_stack([b.column(j).to_numpy(zero_copy_only=False) for j in range(k)]).astype(float)
+            present = ~np.isnan(X)
+            for p, (a, c) in enumerate(zip(iu, ju)):
+                m = present[:, a] & present[:, c]
+                if m.any():
+                    x0, x1, y0, y1 = ranges[p]
+                    idx = bin_of(X[m, a], x0, x1) * bins + bin_of(X[m, c], y0, y1)
+                    acc[p] += np.bincount(idx, minlength=bins * bins)
+        pair, cell = np.nonzero(acc)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(pair.astype(np.int32)), pa.array((cell // bins).astype(np.int32)),
+             pa.array((cell % bins).astype(np.int32)), pa.array(acc[pair, cell])],
+            names=["_pair", "bin_x", "bin_y", "n"])
+    return run
+
+
+def pair_histograms(df: DataFrame, cols: Sequence[str], bins: int = 20) -> DataFrame:
+    """Two-dimensional equal-width bin counts for every pair of columns, over pairwise-complete rows.
+
+    Two passes: per-task minimum and maximum of every pair (combined into one
+    small row per pair), then per-task bin counts with one ``bincount`` per pair
+    and batch, added by (pair, bin) in a hash aggregate.  Each column's range is
+    taken over the rows where both columns of the pair are present; the last bin
+    holds the maximum and a constant column puts everything in bin 0.
+    """
+    k = len(cols)
+    proj = df.select(*[F.coalesce(F.col(c).cast("double"), F.lit(float("nan"))).alias(f"p{i}")
+                       for i, c in enumerate(cols)])
+    rschema = "_pair int, x0 double, x1 double, y0 double, y1 double"
+    rng = (proj.mapInArrow(_pair_ranges(k), rschema).groupBy("_pair")
+           .agg(F.min("x0").alias("x0"), F.max("x1").alias("x1"), F.min("y0").alias("y0"), F.max("y1").alias("y1"))
+           .collect())
+    iu, ju = np.triu_indices(k, 1)
+    ranges = np.zeros((len(iu), 4))
+    for r in rng:
+        ranges[r["_pair"]] = [r["x0"], r["x1"], r["y0"], r["y1"]]
+    counts = (proj.mapInArrow(_pair_counts(k, ranges, bins), "_pair int, bin_x int, bin_y int, n long")
+              .groupBy("_pair", "bin_x", "bin_y").agg(F.sum("n").alias("n")))
+    spark = df.sparkSession
+    names = spark.createDataFrame([(p, cols[a], cols[c]) for p, (a, c) in enumerate(zip(iu, ju))],
+                                  "_pair int, col_x string, col_y string")
+    return counts.join(F.broadcast(names), "_pair").select("col_x", "col_y", "bin_x", "bin_y", "n")

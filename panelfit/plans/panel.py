@@ -30,6 +30,7 @@ from panelfit.operators.ols import OLSFit, fit_ols
 from panelfit.operators.quantiles import exact_quantiles, to_long
 from panelfit.operators.splits import fold_of, is_test, key_hash
 from panelfit.sources.tables import read_table
+from panelfit.sources.uploads import spread
 
 DECILES = [i / P.N_BANDS for i in range(1, P.N_BANDS)]
 CURRENT_COLUMNS = [
@@ -102,7 +103,9 @@ def fit_specs(rows: DataFrame, specs: Mapping[str, tuple[TierSpec, object]],
     for name, (spec, edges) in specs.items():
         exprs = dict(spec.design(edges))
         exprs[spec.target] = finite(F.col(spec.target))
-        blocks[name] = (exprs, spec.complete())
+        # The guarded transforms are null exactly when an input is missing or
+        # out of domain, so "every column present" is the completeness rule.
+        blocks[name] = (exprs, None)
         shifts[name] = feature_shift(spec, means)
     ms = block_moments(rows, blocks, shifts)
     return {name: (fit_ols(ms[name], spec.names, spec.target, intercept=intercept), ms[name])
@@ -111,14 +114,16 @@ def fit_specs(rows: DataFrame, specs: Mapping[str, tuple[TierSpec, object]],
 
 def score_metrics(rows: DataFrame, models: Mapping[str, tuple[TierSpec, object, OLSFit]]) -> dict[str, dict]:
     """n, RMSE, MAE and R2 (mean over the scored rows) of several models in one aggregate."""
-    aggs = []
+    proj, aggs = [], []
     for i, (name, (spec, edges, fit)) in enumerate(models.items()):
         y = finite(F.col(spec.target))
-        e = F.when(spec.complete(), y - fit.predict_expr(spec.design(edges)))
-        yc = F.when(spec.complete(), y)
+        proj += [(y - fit.predict_expr(spec.design(edges))).alias(f"e{i}"), y.alias(f"y{i}")]
+    staged = rows.select(*proj)
+    for i in range(len(models)):
+        e = F.col(f"e{i}")
         aggs += [F.count(e).alias(f"n{i}"), F.sum(e * e).alias(f"sse{i}"),
-                 F.sum(F.abs(e)).alias(f"sae{i}"), F.var_pop(yc).alias(f"vy{i}")]
-    row = rows.agg(*aggs).first()
+                 F.sum(F.abs(e)).alias(f"sae{i}"), F.var_pop(F.when(e.isNotNull(), F.col(f"y{i}"))).alias(f"vy{i}")]
+    row = staged.agg(*aggs).first()
     out = {}
     for i, name in enumerate(models):
         n = int(row[f"n{i}"] or 0)
@@ -144,7 +149,7 @@ class Panel:
     # ---- inputs ------------------------------------------------------------
     @cached_property
     def records(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "area_years")
+        return spread(read_table(self.spark, self.data_dir, "area_years"))
 
     @cached_property
     def countries(self) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from panelfit import presets as P
-from panelfit.operators.moments import pairwise_correlations
+from panelfit.operators.moments import pair_histograms, pairwise_correlations
 from panelfit.operators.quantiles import approx_quantiles, exact_quantiles, to_long
 from panelfit.plans.common import frame
 from panelfit.plans.intake import CURRENT_PANEL_CTE as _CUR
@@ -150,25 +150,7 @@ def modal_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def pair_density(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
     """Two-dimensional bin counts of every pair of numeric columns over rows where both are present."""
     cur = panel(spark, data_dir).current
-    cols = sorted(NUMERIC)
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    items = [F.struct(F.lit(a).alias("col_x"), F.lit(b).alias("col_y"), F.col(a).cast("double").alias("x"),
-                      F.col(b).cast("double").alias("y")) for a, b in pairs]
-    long = cur.select(F.explode(F.array(*items)).alias("p")).select("p.*").where(
-        F.col("x").isNotNull() & F.col("y").isNotNull())
-    rng = long.groupBy("col_x", "col_y").agg(F.min("x").alias("x0"), F.max("x").alias("x1"),
-                                             F.min("y").alias("y0"), F.max("y").alias("y1"))
-
-    def bin_of(v: str, lo: str, hi: str) -> Column:
-        width = (F.col(hi) - F.col(lo)) / F.lit(bins)
-        raw = F.floor((F.col(v) - F.col(lo)) / width).cast("int")
-        return F.when(F.col(hi) == F.col(lo), F.lit(0)).otherwise(F.least(raw, F.lit(bins - 1)))
-
-    # One range row per column pair (171 pairs): a fixed-size broadcast.
-    joined = long.join(F.broadcast(rng), ["col_x", "col_y"])
-    return (joined.select("col_x", "col_y", bin_of("x", "x0", "x1").alias("bin_x"), bin_of("y", "y0", "y1").alias("bin_y"))
-            .groupBy("col_x", "col_y", "bin_x", "bin_y").agg(F.count(F.lit(1)).alias("n")))
-
+    return pair_histograms(cur, sorted(NUMERIC), bins)
 
 
 # ---- Expected results as DuckDB SQL, used by the tests ----

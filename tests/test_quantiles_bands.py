@@ -82,3 +82,25 @@ def test_global_row_number_and_normal_quantile(spark):
     ps = [0.001, 0.02, 0.3, 0.5, 0.97, 0.9995]
     got = spark.createDataFrame([(p,) for p in ps], "p double").select(normal_quantile(F.col("p"))).collect()
     assert [g[0] for g in got] == pytest.approx([statistics.NormalDist().inv_cdf(p) for p in ps], rel=1e-8)
+
+
+def test_pair_histograms_match_brute_force(spark):
+    from panelfit.operators.moments import pair_histograms
+    rng = np.random.default_rng(11)
+    n = 600
+    a = rng.normal(size=n)
+    b = np.where(rng.random(n) < 0.2, np.nan, rng.exponential(size=n))
+    c = np.full(n, 3.0)
+    rows = [(float(x), None if np.isnan(y) else float(y), float(z)) for x, y, z in zip(a, b, c)]
+    df = spark.createDataFrame(rows, "a double, b double, c double")
+    got = {(r["col_x"], r["col_y"], r["bin_x"], r["bin_y"]): r["n"] for r in pair_histograms(df, ["a", "b", "c"], 5).collect()}
+    data = {"a": a, "b": b, "c": c}
+    expect = {}
+    for x, y in (("a", "b"), ("a", "c"), ("b", "c")):
+        m = ~np.isnan(data[x]) & ~np.isnan(data[y])
+        def bins(v):
+            lo, hi = v.min(), v.max()
+            return np.zeros(len(v), int) if hi == lo else np.minimum(np.floor((v - lo) / ((hi - lo) / 5)).astype(int), 4)
+        for i, j in zip(bins(data[x][m]), bins(data[y][m])):
+            expect[(x, y, int(i), int(j))] = expect.get((x, y, int(i), int(j)), 0) + 1
+    assert got == expect
