@@ -1,5 +1,7 @@
 """Queries compared with expected-result SQL run by DuckDB over the same tables."""
 
+import os
+
 import pytest
 
 from panelfit.plans import intake, profile, requests, tiers
@@ -28,10 +30,14 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,fn,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_expected_sql(spark, sf001, name, fn, sql):
-    got = fn(spark, sf001)
-    con = duck(sf001)
+def test_matches_expected_sql(spark, folder, name, fn, sql):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    if not os.path.isdir(data_dir):
+        pytest.skip(f"no {folder} tables")
+    got = fn(spark, data_dir)
+    con = duck(data_dir)
     want = con.execute(sql).fetchall()
     cols = [d[0] for d in con.description]
     assert [c.lower() for c in got.columns] == [c.lower() for c in cols]
