@@ -27,7 +27,7 @@ from panelfit.operators.clean import clean_records
 from panelfit.operators.features import TierSpec, finite
 from panelfit.operators.moments import Moments, block_moments
 from panelfit.operators.ols import OLSFit, fit_ols
-from panelfit.operators.quantiles import exact_quantiles, to_long
+from panelfit.operators.quantiles import PERCENTILE_MAX_DISTINCT, exact_quantiles, to_long
 from panelfit.operators.splits import fold_of, is_test, key_hash
 from panelfit.sources.tables import read_table
 from panelfit.sources.uploads import spread
@@ -112,15 +112,25 @@ def fit_specs(rows: DataFrame, specs: Mapping[str, tuple[TierSpec, object]],
             for name, (spec, _) in specs.items()}
 
 
-def score_metrics(rows: DataFrame, models: Mapping[str, tuple[TierSpec, object, OLSFit]]) -> dict[str, dict]:
-    """n, RMSE, MAE and R2 (mean over the scored rows) of several models in one aggregate."""
+def score_metrics(rows: DataFrame, models: Mapping[str, tuple[TierSpec, object, OLSFit]],
+                  test_col: str | None = None):
+    """n, RMSE, MAE and R2 (mean over the scored rows) of several models in one aggregate.
+
+    With ``test_col`` only rows where it is true are scored, and the same pass
+    also counts, per model, the rows left out for being incomplete.
+    """
     proj, aggs = [], []
     for i, (name, (spec, edges, fit)) in enumerate(models.items()):
         y = finite(F.col(spec.target))
         proj += [(y - fit.predict_expr(spec.design(edges))).alias(f"e{i}"), y.alias(f"y{i}")]
+    if test_col is not None:
+        proj.append(F.col(test_col).alias("_t"))
     staged = rows.select(*proj)
     for i in range(len(models)):
         e = F.col(f"e{i}")
+        if test_col is not None:
+            aggs.append(F.count_if(e.isNull()).alias(f"left{i}"))
+            e = F.when(F.col("_t"), e)
         aggs += [F.count(e).alias(f"n{i}"), F.sum(e * e).alias(f"sse{i}"),
                  F.sum(F.abs(e)).alias(f"sae{i}"), F.var_pop(F.when(e.isNotNull(), F.col(f"y{i}"))).alias(f"vy{i}")]
     row = staged.agg(*aggs).first()
@@ -136,6 +146,8 @@ def score_metrics(rows: DataFrame, models: Mapping[str, tuple[TierSpec, object,
             "mae": float(row[f"sae{i}"]) / n if n else float("nan"),
             "r2": 1.0 - sse / (vy * n) if n and vy else float("nan"),
         }
+    if test_col is not None:
+        return out, {name: int(row[f"left{i}"] or 0) for i, name in enumerate(models)}
     return out
 
 
@@ -190,25 +202,40 @@ class Panel:
         return self.current.where(F.col("is_test"))
 
     @cached_property
-    def means(self) -> dict[str, float]:
+    def _column_means(self) -> tuple[dict[str, float], int]:
         cols = ["Year", *P.FIGURES]
-        row = self.current.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in cols]).first()
-        return {c: float(row[c]) if row[c] is not None else 0.0 for c in cols}
+        row = self.current.agg(F.count(F.lit(1)).alias("_n"),
+                               *[F.avg(F.col(c).cast("double")).alias(c) for c in cols]).first()
+        return {c: float(row[c]) if row[c] is not None else 0.0 for c in cols}, int(row["_n"])
+
+    @property
+    def means(self) -> dict[str, float]:
+        return self._column_means[0]
+
+    @property
+    def n_rows(self) -> int:
+        return self._column_means[1]
+
+    def quantile_strategy(self, factor: int = 1) -> str:
+        """Exact-quantile strategy for inputs of at most ``factor`` rows per current row.
+
+        When that bound already caps the distinct values per key, the
+        distinct-count check is skipped and ``percentile`` runs directly.
+        """
+        return "percentile" if self.n_rows * factor <= PERCENTILE_MAX_DISTINCT else "auto"
 
     # ---- models ------------------------------------------------------------
     @cached_property
     def coarse_edges(self) -> dict[str, list[float]]:
         rows = self.train.where(P.COARSE.complete())
-        return learn_edges(rows, P.COARSE.banded)
+        return learn_edges(rows, P.COARSE.banded, self.quantile_strategy())
 
     @cached_property
     def trained(self) -> dict[str, TrainedTier]:
         specs = {name: (spec, self.coarse_edges if spec.banded else None) for name, spec in P.TIERS.items()}
         fits = fit_specs(self.train, specs, self.means)
         models = {name: (spec, edges, fits[name][0]) for name, (spec, edges) in specs.items()}
-        metrics = score_metrics(self.test, models)
-        left = self.current.agg(*[F.sum(F.when(~spec.complete(), 1).otherwise(0)).alias(name)
-                                  for name, spec in P.TIERS.items()]).first()
+        metrics, left = score_metrics(self.current, models, test_col="is_test")
         out = {}
         for name, (spec, edges, fit) in models.items():
             m = metrics[name]

@@ -28,7 +28,8 @@ def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("value").alias("count"), F.avg("value").alias("mean"),
         F.when(F.count("value") >= 2, F.stddev_samp("value")).alias("std"),
         F.min("value").alias("min"), F.max("value").alias("max"))
-    q = exact_quantiles(long, ["column_name"], "value", [0.25, 0.5, 0.75])
+    q = exact_quantiles(long, ["column_name"], "value", [0.25, 0.5, 0.75],
+                        panel(spark, data_dir).quantile_strategy())
     qw = q.groupBy("column_name").pivot("i", [1, 2, 3]).agg(F.first("quantile"))
     qw = qw.select("column_name", F.col("1").alias("q25"), F.col("2").alias("q50"), F.col("3").alias("q75"))
     return stats.join(qw, "column_name", "left").select(
@@ -41,7 +42,7 @@ def _ranges(spark: SparkSession, data_dir: str, approximate: bool) -> DataFrame:
     if approximate:
         med = approx_quantiles(long, ["column_name"], "value", [0.5], rank_error=0.001)
     else:
-        med = exact_quantiles(long, ["column_name"], "value", [0.5])
+        med = exact_quantiles(long, ["column_name"], "value", [0.5], panel(spark, data_dir).quantile_strategy())
     names = panel(spark, data_dir).spark.createDataFrame([(c,) for c in NUMERIC], "column_name string")
     return (names.join(mm, "column_name", "left").join(med.select("column_name", F.col("quantile").alias("median")),
                                                        "column_name", "left")

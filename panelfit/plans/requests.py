@@ -105,11 +105,14 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def band_median_map(spark: SparkSession, data_dir: str) -> dict[str, dict[int, float]]:
-    # Ten bands of three columns: a fixed-size table.
-    out: dict[str, dict[int, float]] = {c: {} for c in P.BAND_COLUMNS}
-    for r in band_medians(spark, data_dir).collect():
-        out[r["column_name"]][int(r["band"])] = float(r["median"])
-    return out
+    """Training median of every non-empty band, learned once per panel (ten bands of three columns)."""
+    cache = panel(spark, data_dir).__dict__.setdefault("_learned", {})
+    if "band_medians" not in cache:
+        out: dict[str, dict[int, float]] = {c: {} for c in P.BAND_COLUMNS}
+        for r in band_medians(spark, data_dir).collect():
+            out[r["column_name"]][int(r["band"])] = float(r["median"])
+        cache["band_medians"] = out
+    return cache["band_medians"]
 
 
 def _median_lookup(meds: Mapping[int, float], band: Column) -> Column:

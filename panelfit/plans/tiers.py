@@ -165,7 +165,7 @@ def band_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count and exact median of each non-empty band over the coarse training rows."""
     p = panel(spark, data_dir)
     long = _banded_long(_coarse_training_rows(spark, data_dir), p.coarse_edges)
-    med = exact_quantiles(long, ["column_name", "band"], "value", [0.5])
+    med = exact_quantiles(long, ["column_name", "band"], "value", [0.5], p.quantile_strategy())
     counts = long.groupBy("column_name", "band").agg(F.count(F.lit(1)).alias("n_rows"))
     return counts.join(med, ["column_name", "band"]).select(
         "column_name", "band", "n_rows", F.col("quantile").alias("median"))
