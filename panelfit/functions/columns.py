@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Coefficients of the rational approximation to the standard normal quantile
@@ -38,3 +38,14 @@ def normal_quantile(p: Column) -> Column:
             .when(p < _P_LOW, low)
             .when(p > 1 - _P_LOW, high)
             .otherwise(central))
+
+
+def stage(df: DataFrame) -> DataFrame:
+    """The same rows with their columns computed once.
+
+    A one-row generator stands between this projection and the next, so the
+    optimizer cannot inline the columns' expressions into every later
+    expression that reads them; wide designs and quadratic forms otherwise grow
+    past the size that code generation can compile.
+    """
+    return df.select(F.explode(F.array(F.struct(*[F.col(c) for c in df.columns]))).alias("_staged")).select("_staged.*")

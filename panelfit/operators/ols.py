@@ -167,8 +167,13 @@ def _scaled_pinv(M: np.ndarray, scale_ref: np.ndarray):
     return pinv, lev_rows, null_mat, rank
 
 
-def fit_ols(m: Moments, features: Sequence[str], target: str, intercept: bool = True) -> OLSFit:
-    """Least squares of ``target`` on ``features`` from their moments."""
+def fit_ols(m: Moments, features: Sequence[str], target: str, intercept: bool = True,
+            condition: bool = True) -> OLSFit:
+    """Least squares of ``target`` on ``features`` from their moments.
+
+    ``condition=False`` skips the condition number, which per-group refits
+    do not report.
+    """
     features = list(features)
     p = len(features)
     idx_x = m.index(features)
@@ -211,15 +216,18 @@ def fit_ols(m: Moments, features: Sequence[str], target: str, intercept: bool =
     rank = rank_x + (1 if intercept else 0)
     sst = float(m.S[iy, iy]) if intercept else Myy
     # Condition number of the design (constant included) in original units.
-    if intercept:
+    if not condition:
+        cond = float("nan")
+    elif intercept:
         XtX = np.empty((p + 1, p + 1))
         XtX[0, 0] = n
         XtX[0, 1:] = XtX[1:, 0] = n * mu_x
         XtX[1:, 1:] = Mxx + n * np.outer(mu_x, mu_x)
     else:
         XtX = Mxx
-    ev = np.linalg.eigvalsh((XtX + XtX.T) / 2.0) if XtX.size else np.array([1.0])
-    cond = math.sqrt(ev.max() / ev.min()) if ev.min() > 0 else float("inf")
+    if condition:
+        ev = np.linalg.eigvalsh((XtX + XtX.T) / 2.0) if XtX.size else np.array([1.0])
+        cond = math.sqrt(ev.max() / ev.min()) if ev.min() > 0 else float("inf")
     return OLSFit(tuple(features), target, intercept, np.asarray(beta, dtype=float), float(const),
                   n, rank, n - rank, ssr, sst, mu_x, mu_y, pinv, lev_rows, cond)
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from panelfit import presets as P
 from panelfit.functions import distributions as dist
+from panelfit.functions.columns import stage
 from panelfit.functions.text import answer_valid, means_yes, strict_number, trim_space
 from panelfit.operators.clean import literal_map, canonical_names
 from panelfit.plans.panel import TrainedTier, panel
@@ -170,8 +171,8 @@ def score_frame(trained: Mapping[str, TrainedTier], valid_rows: DataFrame,
         empty.append(F.when((F.col("tier") == "coarse") & F.col(f"{c}_band").isNotNull() & val.isNull(),
                             F.lit(f"empty_band:{c}")))
     reasons = F.array_sort(F.concat(F.col("reasons"), F.filter(F.array(*empty), lambda x: x.isNotNull())))
-    checked = (valid_rows.withColumn("reasons", reasons).withColumn("valid", F.size("reasons") == 0)
-               .select("*", *[decoded[c].alias(f"_dec_{c}") for c in P.BAND_COLUMNS]))
+    checked = stage(stage(valid_rows).withColumn("reasons", reasons).withColumn("valid", F.size("reasons") == 0)
+                    .select("*", *[decoded[c].alias(f"_dec_{c}") for c in P.BAND_COLUMNS]))
     # Stage the design columns of every tier first, so that the prediction and
     # leverage expressions read plain columns instead of repeating the transforms.
     staged = checked.where("valid")
@@ -184,13 +185,14 @@ def score_frame(trained: Mapping[str, TrainedTier], valid_rows: DataFrame,
         design = t.design(cols)
         staged = staged.select("*", *[e.alias(f"_{name}_{i}") for i, e in enumerate(design.values())])
         design_cols[name] = {f: F.col(f"_{name}_{i}") for i, f in enumerate(design)}
+    staged = stage(staged)
     parts = []
     for name in ("minimal", "coarse", "full"):
         t = trained[name]
         q = dist.t_ppf(0.975, t.fit.df_resid)
         d = design_cols[name]
         parts += [t.fit.predict_expr(d).alias(f"_{name}_est"), t.fit.leverage_expr(d).alias(f"_{name}_h")]
-    staged = staged.select("request_id", "tier", *parts)
+    staged = stage(staged.select("request_id", "tier", *parts))
     est, half, rmse = None, None, None
     for name in ("minimal", "coarse", "full"):
         t = trained[name]

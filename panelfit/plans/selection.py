@@ -277,7 +277,7 @@ def logo_designs(rows: DataFrame, group_col: str, spec: TierSpec, designs: Mappi
                 rest = total.remove(g)
                 for dname, feats in design_items:
                     try:
-                        sse = fit_ols(rest, list(feats), target).heldout_sse(g)
+                        sse = fit_ols(rest, list(feats), target, condition=False).heldout_sse(g)
                     except (ValueError, np.linalg.LinAlgError):
                         sse = float("nan")
                     out["design"].append(dname)
