@@ -400,3 +400,72 @@ def pair_histograms(df: DataFrame, cols: Sequence[str], bins: int = 20) -> DataF
     names = spark.createDataFrame([(p, cols[a], cols[c]) for p, (a, c) in enumerate(zip(iu, ju))],
                                   "_pair int, col_x string, col_y string")
     return counts.join(F.broadcast(names), "_pair").select("col_x", "col_y", "bin_x", "bin_y", "n")
+
+
+def _whole_group_sums(n_keys: int, k: int):
+    """Task function: one complete sum vector per group; every group's rows are in this task."""
+    K = vector_length(k)
+    iu, ju = np.triu_indices(k)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        acc: dict = {}
+        key_types: list = []
+        for b in batches:
+            if b.num_rows == 0:
+                continue
+            if not key_types:
+                key_types.extend(b.schema.field(i).type for i in range(n_keys))
+            w = b.column(n_keys + k).to_numpy(zero_copy_only=False) == 1
+            if not w.any():
+                continue
+            sel = np.flatnonzero(w)
+            key_tuples = list(zip(*[b.column(i).take(pa.array(sel)).to_pylist() for i in range(n_keys)]))
+            X = np.column_stack([b.column(n_keys + j).to_numpy(zero_copy_only=False)[sel]
+                                 for j in range(k)]).astype(float)
+            uniq: dict = {}
+            codes = np.fromiter((uniq.setdefault(t, len(uniq)) for t in key_tuples), dtype=np.int64,
+                                count=len(key_tuples))
+            order = np.argsort(codes, kind="stable")
+            codes_sorted = codes[order]
+            Xs = X[order]
+            starts = np.flatnonzero(np.r_[True, codes_sorted[1:] != codes_sorted[:-1]])
+            counts = np.diff(np.r_[starts, len(codes_sorted)])
+            sums = np.add.reduceat(Xs, starts, axis=0)
+            prods = np.add.reduceat(Xs[:, iu] * Xs[:, ju], starts, axis=0)
+            inv = {v: t for t, v in uniq.items()}
+            for row, start in enumerate(starts):
+                t = inv[int(codes_sorted[start])]
+                vec = np.concatenate([[float(counts[row])], sums[row], prods[row]])
+                if t in acc:
+                    acc[t] += vec
+                else:
+                    acc[t] = vec
+        if acc:
+            keys = list(acc)
+            cols = [pa.array([key[i] for key in keys], type=key_types[i]) for i in range(n_keys)]
+            offsets = pa.array(np.arange(0, len(keys) * K + 1, K, dtype=np.int32))
+            lists = pa.ListArray.from_arrays(offsets, pa.array(np.vstack([acc[key] for key in keys]).ravel()))
+            yield pa.RecordBatch.from_arrays(cols + [lists], names=[f"_k{i}" for i in range(n_keys)] + ["v"])
+    return run
+
+
+def colocated_group_moments(df: DataFrame, keys: Sequence[str], exprs: Mapping[str, Column],
+                            shift: Mapping[str, float], n_partitions: int | None = None) -> DataFrame:
+    """Per-group sum vectors (keys..., v) for groups whose size has a known small bound.
+
+    Rows are hash-partitioned on the group key first, so each group is summed
+    whole in one task and no partial vectors are shuffled.  Use it only where a
+    group cannot grow with the data (for example an entity with at most one row
+    per period); :func:`grouped_moments` handles groups of any size.
+    """
+    names = list(exprs)
+    sh = [float(shift.get(c, 0.0)) for c in names]
+    k = len(names)
+    proj = df.select(*[F.col(c) for c in keys], *_project(list(exprs.values()), sh, None, "g_"))
+    proj = proj.select(*[F.col(c) for c in keys], *_weights(names, k, "g_"))
+    parts = n_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    proj = proj.repartition(parts, *keys)
+    key_fields = [T.StructField(f"_k{i}", proj.schema[c].dataType) for i, c in enumerate(keys)]
+    schema = T.StructType(key_fields + [T.StructField("v", T.ArrayType(T.DoubleType()))])
+    out = proj.mapInArrow(_whole_group_sums(len(keys), k), schema)
+    return out.select(*[F.col(f"_k{i}").alias(c) for i, c in enumerate(keys)], "v")

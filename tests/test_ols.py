@@ -135,3 +135,15 @@ def test_distribution_tails():
     assert dist.chi2_sf(18.307038, 10) == pytest.approx(0.05, abs=1e-6)
     assert dist.f_sf(3.708265, 3, 10) == pytest.approx(0.05, abs=1e-6)
     assert dist.t_ppf(0.975, 30) == pytest.approx(2.042272, abs=1e-6)
+
+
+def test_colocated_group_moments_equal_partial_sums(spark):
+    from panelfit.operators.moments import colocated_group_moments
+    df, _, _, _ = _random_frame(spark)
+    exprs = {c: F.col(c) for c in ["a", "b", "y"]}
+    shift = {"a": 2000.0}
+    a = {r["grp"]: r["v"] for r in grouped_moments(df, ["grp"], exprs, shift).collect()}
+    b = {r["grp"]: r["v"] for r in colocated_group_moments(df, ["grp"], exprs, shift, n_partitions=3).collect()}
+    assert a.keys() == b.keys()
+    for g in a:
+        assert b[g] == pytest.approx(a[g], rel=1e-9)
