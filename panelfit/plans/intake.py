@@ -255,3 +255,18 @@ SELECT area_id, Year, sp.is_test,
   CASE WHEN ps <> 0 THEN (Population_mln - pm) / ps END AS Population_mln_z,
   CASE WHEN ss <> 0 THEN (Schooling - sm) / ss END AS Schooling_z
 FROM sp JOIN st USING (is_test)"""
+
+_RAW_COLUMNS = ("record_id", "area_id", "Area", "Country", "Region", "Year", *P.FIGURES, "source", "received_at")
+
+NULL_COUNTS_SQL = "WITH t AS (SELECT count(*) AS n FROM area_years),\nm AS (" + "\nUNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL"
+    + (f" OR isnan({c})" if c in P.FIGURES and c not in P.INT_FIGURES else "") + ") AS n_missing FROM area_years"
+    for c in _RAW_COLUMNS) + ")\nSELECT column_name, n_missing, n_missing / n AS share FROM m, t WHERE n_missing > 0"
+
+ONE_HOT_REGIONS_SQL = f"""WITH {CURRENT_PANEL_CTE},
+lv AS (SELECT DISTINCT Region_level AS lv FROM cur WHERE Region_level IS NOT NULL),
+nb AS (SELECT lv FROM lv WHERE lv <> (SELECT min(lv) FROM lv))
+SELECT area_id, Year, 'Region_' || lv AS dummy, CASE WHEN Region_level = lv THEN 1.0 ELSE 0.0 END AS value
+FROM cur, nb"""
+
+PREVIEW_ROWS_SQL = CLEAN_PANEL_SQL + "\nORDER BY area_id, Year LIMIT 5"

@@ -196,3 +196,11 @@ CORRELATION_MATRIX_SQL = f"""WITH {_CUR}
     f"SELECT '{a}' AS col_a, '{b}' AS col_b, count(CASE WHEN {a} IS NOT NULL AND {b} IS NOT NULL THEN 1 END) AS n_pairs, "
     f"CASE WHEN '{a}' = '{b}' AND corr({a}, {b}) IS NOT NULL THEN 1.0 ELSE corr({a}, {b}) END AS r FROM cur"
     for a in NUMERIC for b in NUMERIC)
+
+TARGET_CORRELATION_RANK_SQL = f"""WITH m AS ({CORRELATION_MATRIX_SQL})
+SELECT col_a AS column_name, r, CAST(row_number() OVER (ORDER BY r DESC, col_a) AS INTEGER) AS rank
+FROM m WHERE col_b = '{P.TARGET}' AND r IS NOT NULL"""
+
+COLLINEAR_PAIRS_SQL = f"""WITH m AS ({CORRELATION_MATRIX_SQL})
+SELECT col_a, col_b, r, n_pairs FROM m
+WHERE col_a < col_b AND col_a <> '{P.TARGET}' AND col_b <> '{P.TARGET}' AND abs(r) >= 0.9"""

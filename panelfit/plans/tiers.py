@@ -297,3 +297,25 @@ q AS (SELECT 'Adult_mortality' AS column_name, quantile_cont(Adult_mortality, [0
       UNION ALL SELECT 'Under_five_deaths', quantile_cont(Under_five_deaths, [0.1,0.2,0.3,0.4,0.5,0.6,0.7,0.8,0.9]) FROM tr
       UNION ALL SELECT 'Incidents_HIV', quantile_cont(Incidents_HIV, [0.1,0.2,0.3,0.4,0.5,0.6,0.7,0.8,0.9]) FROM tr)
 SELECT column_name, CAST(i AS INTEGER) AS i, CAST(e[i] AS DOUBLE) AS edge FROM q, range(1, 10) r(i)"""
+
+_EDGES_CTE = f"""WITH {_CUR},
+tr AS (SELECT * FROM cur WHERE h % 5 <> 0 AND {_COARSE_COMPLETE}),
+edges AS (SELECT quantile_cont(Adult_mortality, [0.1,0.2,0.3,0.4,0.5,0.6,0.7,0.8,0.9]) AS am,
+                 quantile_cont(Under_five_deaths, [0.1,0.2,0.3,0.4,0.5,0.6,0.7,0.8,0.9]) AS u5,
+                 quantile_cont(Incidents_HIV, [0.1,0.2,0.3,0.4,0.5,0.6,0.7,0.8,0.9]) AS hiv FROM tr)"""
+
+
+def _banded_sql(source: str) -> str:
+    cols = (("Adult_mortality", "am"), ("Under_five_deaths", "u5"), ("Incidents_HIV", "hiv"))
+    return "\nUNION ALL ".join(
+        f"SELECT area_id, Year, '{c}' AS column_name, CAST({c} AS DOUBLE) AS value, "
+        f"CAST(len(list_filter({e}, lambda x: x < {c})) AS INTEGER) AS band FROM {source}, edges WHERE {c} IS NOT NULL"
+        for c, e in cols)
+
+
+ASSIGN_BANDS_SQL = f"""{_EDGES_CTE}
+{_banded_sql("cur")}"""
+
+BAND_MEDIANS_SQL = f"""{_EDGES_CTE},
+b AS ({_banded_sql("tr")})
+SELECT column_name, band, count(*) AS n_rows, CAST(median(value) AS DOUBLE) AS median FROM b GROUP BY column_name, band"""

@@ -20,6 +20,13 @@ CASES = [
     ("country_mean_target", tiers.country_mean_target, tiers.COUNTRY_MEAN_TARGET_SQL),
     ("group_mean_baseline", tiers.group_mean_baseline, tiers.GROUP_MEAN_BASELINE_SQL),
     ("quantile_edges", tiers.quantile_edges, tiers.QUANTILE_EDGES_SQL),
+    ("assign_bands", tiers.assign_bands, tiers.ASSIGN_BANDS_SQL),
+    ("band_medians", tiers.band_medians, tiers.BAND_MEDIANS_SQL),
+    ("null_counts", intake.null_counts, intake.NULL_COUNTS_SQL),
+    ("one_hot_regions", intake.one_hot_regions, intake.ONE_HOT_REGIONS_SQL),
+    ("preview_rows", intake.preview_rows, intake.PREVIEW_ROWS_SQL),
+    ("target_correlation_rank", profile.target_correlation_rank, profile.TARGET_CORRELATION_RANK_SQL),
+    ("collinear_pairs", profile.collinear_pairs, profile.COLLINEAR_PAIRS_SQL),
     ("describe_columns", profile.describe_columns, profile.DESCRIBE_COLUMNS_SQL),
     ("column_ranges", profile.column_ranges, profile.COLUMN_RANGES_SQL),
     ("skew_screen", profile.skew_screen, profile.SKEW_SCREEN_SQL),
