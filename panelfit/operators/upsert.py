@@ -10,7 +10,8 @@ cost grows with the batch, not with the table; reading folds the deltas with
 one partial aggregate per key.
 
 Each batch lives in ``<root>/delta/batch=<id>`` and counts as committed once
-its ``_SUCCESS`` marker exists.
+its ``_SUCCESS`` marker exists.  ``compact`` folds the committed batches into
+``<root>/base/upto=<id>`` so that reads stay bounded as batches accumulate.
 """
 
 from __future__ import annotations
@@ -112,13 +113,44 @@ class UpsertTable:
                 touch(self.spark, f"{self._delta(b)}/{SUCCESS}")
         return ids
 
+    def bases(self) -> list[int]:
+        """Batches up to which a compacted base has been committed."""
+        out = []
+        for name in list_names(self.spark, f"{self.root}/base"):
+            if name.startswith("upto=") and exists(self.spark, f"{self.root}/base/{name}/{SUCCESS}"):
+                out.append(int(name.split("=", 1)[1]))
+        return sorted(out)
+
     def state(self, as_of: int | None = None) -> DataFrame:
-        """Per-key summaries folded over committed batches up to ``as_of`` (all when None)."""
-        batches = [b for b in self.committed() if as_of is None or b <= as_of]
-        if not batches:
+        """Per-key summaries folded over committed batches up to ``as_of`` (all when None).
+
+        The newest compacted base not past ``as_of`` stands for the batches it
+        covers; only later deltas are folded onto it.
+        """
+        bases = [b for b in self.bases() if as_of is None or b <= as_of]
+        base = bases[-1] if bases else None
+        batches = [b for b in self.committed()
+                   if (as_of is None or b <= as_of) and (base is None or b > base)]
+        parts = []
+        if base is not None:
+            parts.append(self.spark.read.parquet(f"{self.root}/base/upto={base}"))
+        if batches:
+            parts.append(self.spark.read.parquet(f"{self.root}/delta").where(F.col("batch").isin(batches))
+                         .drop("batch"))
+        if not parts:
             raise ValueError("no batch has been applied yet")
-        deltas = self.spark.read.parquet(f"{self.root}/delta").where(F.col("batch").isin(batches)).drop("batch")
-        return fold_summaries(deltas, self.keys)
+        if len(parts) == 1 and base is not None:
+            return parts[0]
+        union = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return fold_summaries(union, self.keys)
+
+    def compact(self) -> int | None:
+        """Write the fold of all committed batches as a base, so reads fold only later deltas."""
+        last = self.last_batch()
+        if last is None or last in self.bases():
+            return None
+        self.state().write.mode("overwrite").parquet(f"{self.root}/base/upto={last}")
+        return last
 
     def current(self, as_of: int | None = None) -> DataFrame:
         """Winner rows (raw values) with ``n_records``."""

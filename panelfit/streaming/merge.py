@@ -19,12 +19,22 @@ from panelfit.sources.files import table_stream
 from panelfit.sources.tables import read_table
 
 
-def start_merge(spark: SparkSession, records_stream: DataFrame, root: str, available_now: bool = True):
-    """Start the upsert stream keeping its table and checkpoint below ``root``."""
+COMPACT_EVERY = 20
+
+
+def start_merge(spark: SparkSession, records_stream: DataFrame, root: str, available_now: bool = True,
+                compact_every: int = COMPACT_EVERY):
+    """Start the upsert stream keeping its table and checkpoint below ``root``.
+
+    Every ``compact_every`` batches the committed deltas are folded into a base,
+    so reading the table stays bounded however long the stream runs.
+    """
     table = panel_table(spark, f"{root}/table")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.apply(batch_id + 1, batch)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            table.compact()
 
     writer = records_stream.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{root}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

@@ -118,3 +118,24 @@ def test_upsert_is_idempotent_and_grouping_free(spark, tmp_path):
     early = {(r["area_id"], r["Year"]): r["record_id"] for r in a.current(as_of=200101).collect()}
     assert early == {(10, 2000): 1, (11, 2000): 6}
     assert [r["record_id"] for r in a.quarantine().collect()] == [5]
+
+
+def test_upsert_compaction_keeps_the_table(spark, tmp_path):
+    t = dt.datetime
+    rows = [(1, 10, 2000, 1.0, t(2001, 1, 5)), (2, 10, 2000, 2.0, t(2001, 3, 1)),
+            (4, 11, 2000, 4.0, t(2001, 2, 1)), (7, 12, 2001, 7.0, t(2001, 4, 1)),
+            (8, 10, 2000, 8.0, t(2000, 12, 1))]
+    recs = _records(spark, rows)
+    month = (F.year("received_at") * 100 + F.month("received_at")).cast("int")
+    table = UpsertTable(spark, str(tmp_path / "c"), ["area_id", "Year"], ["received_at", "record_id"], "record_id",
+                        ["record_id", "v"], "Year")
+    table.apply_batches(recs.where(month <= 200102), month)
+    before = {(r["area_id"], r["Year"]): (r["record_id"], r["n_records"]) for r in table.current().collect()}
+    assert table.compact() == 200102
+    after = {(r["area_id"], r["Year"]): (r["record_id"], r["n_records"]) for r in table.current().collect()}
+    assert before == after
+    table.apply_batches(recs, month)
+    final = {(r["area_id"], r["Year"]): (r["record_id"], r["n_records"]) for r in table.current().collect()}
+    assert final == {(10, 2000): (2, 3), (11, 2000): (4, 1), (12, 2001): (7, 1)}
+    early = {(r["area_id"], r["Year"]): r["record_id"] for r in table.current(as_of=200101).collect()}
+    assert early == {(10, 2000): 1}

@@ -56,10 +56,10 @@ def test_merge_stream_with_restart(spark, sf0001):
     os.makedirs(src)
     for i in (0, 1):
         os.rename(f"{staged}/part{i}", f"{src}/part{i}")
-    start_merge(spark, _stream(spark, src, records.schema), root).awaitTermination()
+    start_merge(spark, _stream(spark, src, records.schema), root, compact_every=2).awaitTermination()
     for i in (2, 3):
         os.rename(f"{staged}/part{i}", f"{src}/part{i}")
-    start_merge(spark, _stream(spark, src, records.schema), root).awaitTermination()
+    start_merge(spark, _stream(spark, src, records.schema), root, compact_every=2).awaitTermination()
     got = current_from_table(panel_table(spark, f"{root}/table"), read_table(spark, sf0001, "countries"))
     assert _same(got, clean_panel(spark, sf0001))
 
