@@ -59,16 +59,24 @@ def approx_column_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ranges(spark, data_dir, approximate=True)
 
 
-def approx_distinct_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """HyperLogLog estimates of distinct areas, area-years and records, and the exact row count."""
+def approx_distinct_entities(spark: SparkSession, data_dir: str, lg_config_k: int = 16) -> DataFrame:
+    """HyperLogLog estimates of distinct areas, area-years and records, and the exact row count.
+
+    Mergeable sketches with 2^16 buckets (relative standard error about 0.4%)
+    are built per task and merged; their buffers are compact binaries, so three
+    of them in one aggregate stay small.  An area-year is sketched through a
+    64-bit hash of its two parts.
+    """
     rec = panel(spark, data_dir).records
-    rsd = 0.005
-    return rec.agg(
-        F.approx_count_distinct("area_id", rsd).alias("n_areas"),
-        F.approx_count_distinct(F.when(F.col("Year").isNotNull(),
-                                       F.struct("area_id", "Year")), rsd).alias("n_area_years"),
-        F.approx_count_distinct("record_id", rsd).alias("n_records"),
+    area_year = F.when(F.col("Year").isNotNull(), F.xxhash64("area_id", "Year"))
+    sketches = rec.agg(
+        F.hll_sketch_agg(F.col("area_id"), lg_config_k).alias("a"),
+        F.hll_sketch_agg(area_year, lg_config_k).alias("ay"),
+        F.hll_sketch_agg(F.col("record_id"), lg_config_k).alias("r"),
         F.count(F.lit(1)).alias("n_rows"))
+    return sketches.select(
+        F.hll_sketch_estimate("a").alias("n_areas"), F.hll_sketch_estimate("ay").alias("n_area_years"),
+        F.hll_sketch_estimate("r").alias("n_records"), "n_rows")
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,3 +104,43 @@ def test_pair_histograms_match_brute_force(spark):
         for i, j in zip(bins(data[x][m]), bins(data[y][m])):
             expect[(x, y, int(i), int(j))] = expect.get((x, y, int(i), int(j)), 0) + 1
     assert got == expect
+
+
+def _rank_distance(sorted_vals, value, target):
+    lo = np.searchsorted(sorted_vals, value, "left")
+    hi = np.searchsorted(sorted_vals, value, "right") - 1
+    if lo > hi:
+        return np.inf
+    return 0.0 if lo <= target <= hi else min(abs(lo - target), abs(hi - target))
+
+
+def test_approx_edges_and_medians_within_rank_bound(spark, sf001):
+    from panelfit import presets as P
+    from panelfit.plans import profile, tiers
+    from panelfit.plans.panel import panel
+    p = panel(spark, sf001)
+    train = p.train.where(P.COARSE.complete()).select(*P.BAND_COLUMNS).toPandas()
+    for r in tiers.approx_quantile_edges(spark, sf001).collect():
+        vals = np.sort(train[r["column_name"]].astype(float).values)
+        n = len(vals)
+        assert _rank_distance(vals, r["edge"], (n - 1) * r["i"] / 10) <= 0.001 * n
+    cur = p.current.select(*P.NUMERIC_COLUMNS).toPandas()
+    for r in profile.approx_column_ranges(spark, sf001).collect():
+        vals = np.sort(cur[r["column_name"]].dropna().astype(float).values)
+        n = len(vals)
+        assert _rank_distance(vals, r["median"], (n - 1) / 2) <= 0.001 * n
+        assert r["min"] == vals[0] and r["max"] == vals[-1]
+
+
+def test_approx_distinct_within_two_percent(spark, sf001):
+    from panelfit.plans import profile
+    from panelfit.plans.panel import panel
+    rec = panel(spark, sf001).records
+    got = profile.approx_distinct_entities(spark, sf001).first()
+    exact = rec.agg(F.count_distinct("area_id").alias("a"), F.count_distinct("record_id").alias("r"),
+                    F.count_distinct(F.when(F.col("Year").isNotNull(), F.struct("area_id", "Year"))).alias("ay"),
+                    F.count(F.lit(1)).alias("n")).first()
+    assert abs(got["n_areas"] - exact["a"]) <= 0.02 * exact["a"]
+    assert abs(got["n_records"] - exact["r"]) <= 0.02 * exact["r"]
+    assert abs(got["n_area_years"] - exact["ay"]) <= 0.02 * exact["ay"]
+    assert got["n_rows"] == exact["n"]
