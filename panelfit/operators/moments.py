@@ -22,6 +22,7 @@ from typing import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -94,6 +95,25 @@ def from_vector(v: Sequence[float], names: Sequence[str], shift: Sequence[float]
     return Moments(tuple(names), n, np.asarray(shift, dtype=float) + dbar, S)
 
 
+def _encode_keys(b: pa.RecordBatch, n_keys: int, sel: np.ndarray) -> tuple[dict, np.ndarray]:
+    """(key tuple -> code, code per selected row) for the batch's key columns.
+
+    One key column is dictionary-encoded by Arrow; several fall back to tuples.
+    """
+    if n_keys == 1:
+        enc = pc.dictionary_encode(b.column(0).take(pa.array(sel)))
+        if isinstance(enc, pa.ChunkedArray):
+            enc = enc.combine_chunks()
+        values = enc.dictionary.to_pylist()
+        codes = enc.indices.to_numpy(zero_copy_only=False).astype(np.int64)
+        return {(v,): i for i, v in enumerate(values)}, codes
+    key_tuples = list(zip(*[b.column(i).take(pa.array(sel)).to_pylist() for i in range(n_keys)]))
+    uniq: dict = {}
+    codes = np.fromiter((uniq.setdefault(t, len(uniq)) for t in key_tuples), dtype=np.int64,
+                        count=len(key_tuples))
+    return uniq, codes
+
+
 def _partial_vector(X: np.ndarray) -> np.ndarray:
     k = X.shape[1]
     iu = np.triu_indices(k)
@@ -216,12 +236,9 @@ def _group_sums(n_keys: int, k: int):
             if not w.any():
                 continue
             sel = np.flatnonzero(w)
-            key_tuples = list(zip(*[b.column(i).take(pa.array(sel)).to_pylist() for i in range(n_keys)]))
             X = np.column_stack([b.column(n_keys + j).to_numpy(zero_copy_only=False)[sel]
                                  for j in range(k)]).astype(float)
-            uniq: dict = {}
-            codes = np.fromiter((uniq.setdefault(t, len(uniq)) for t in key_tuples), dtype=np.int64,
-                                count=len(key_tuples))
+            uniq, codes = _encode_keys(b, n_keys, sel)
             order = np.argsort(codes, kind="stable")
             codes_sorted = codes[order]
             Xs = X[order]
@@ -419,12 +436,9 @@ def _whole_group_sums(n_keys: int, k: int):
             if not w.any():
                 continue
             sel = np.flatnonzero(w)
-            key_tuples = list(zip(*[b.column(i).take(pa.array(sel)).to_pylist() for i in range(n_keys)]))
             X = np.column_stack([b.column(n_keys + j).to_numpy(zero_copy_only=False)[sel]
                                  for j in range(k)]).astype(float)
-            uniq: dict = {}
-            codes = np.fromiter((uniq.setdefault(t, len(uniq)) for t in key_tuples), dtype=np.int64,
-                                count=len(key_tuples))
+            uniq, codes = _encode_keys(b, n_keys, sel)
             order = np.argsort(codes, kind="stable")
             codes_sorted = codes[order]
             Xs = X[order]
