@@ -111,3 +111,22 @@ def test_ridge_leave_one_out_matches_refits(spark, sf0001):
     for i, e_loo in errs:
         assert full_e[i] / (1 - H[i, i]) == pytest.approx(e_loo, rel=1e-6, abs=1e-8)
     assert Z.shape[0] == len(yv)
+
+
+def test_lasso_fit_satisfies_optimality(spark, sf0001):
+    df = panel(spark, sf0001).current.drop("issues").toPandas()
+    X, y, _ = complete(df[~df["is_test"]], P.MINIMAL)
+    got = selection.lasso_cv(spark, sf0001).toPandas().set_index("term")
+    a = got["alpha"].iloc[0]
+    b = np.array([got.loc[f, "coefficient"] for f in P.MINIMAL.names])
+    c = got.loc["const", "coefficient"]
+    Xv, yv = X.values, y.values
+    r = yv - c - Xv @ b
+    grad = Xv.T @ r / len(yv)
+    assert abs(r.mean()) <= 1e-6 * max(1.0, abs(yv.mean()))
+    scale = np.abs(Xv).max(axis=0)
+    for j in range(len(b)):
+        if b[j] != 0:
+            assert grad[j] == pytest.approx(a * np.sign(b[j]), rel=1e-4, abs=1e-6 * a)
+        else:
+            assert abs(grad[j]) <= a * (1 + 1e-4) + 1e-9 * scale[j]
