@@ -153,15 +153,20 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def min_max_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Population and schooling scaled to [0, 1] over the current panel."""
-    cur = panel(spark, data_dir).current
-    stats = cur.agg(*[e for c in P.SCALED for e in (F.min(c).alias(f"{c}_min"), F.max(c).alias(f"{c}_max"))])
-    joined = cur.crossJoin(F.broadcast(stats))
-    cols = [F.when(F.col(f"{c}_max") != F.col(f"{c}_min"),
-                   (F.col(c) - F.col(f"{c}_min")) / (F.col(f"{c}_max") - F.col(f"{c}_min"))).alias(f"{c}_scaled")
-            for c in P.SCALED]
-    return joined.select("area_id", "Year", *cols)
+    """Population and schooling scaled to [0, 1] over the current panel.
 
+    One small aggregate finds the ranges; they enter the projection as literals.
+    """
+    cur = panel(spark, data_dir).current
+    st = cur.agg(*[e for c in P.SCALED for e in (F.min(c).alias(f"{c}_min"), F.max(c).alias(f"{c}_max"))]).first()
+    cols = []
+    for c in P.SCALED:
+        lo, hi = st[f"{c}_min"], st[f"{c}_max"]
+        if lo is None or hi is None or hi == lo:
+            cols.append(F.lit(None).cast("double").alias(f"{c}_scaled"))
+        else:
+            cols.append(((F.col(c) - F.lit(float(lo))) / F.lit(float(hi - lo))).alias(f"{c}_scaled"))
+    return cur.select("area_id", "Year", *cols)
 
 
 # ---- Expected results as DuckDB SQL, used by the tests ----
