@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -26,13 +28,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Tables the library writes (landing tables, upsert targets, stream
     checkpoints, model tables) go below it, so they survive the loss of any
-    executor.  The folder is never chosen here: a session without one is an error.
+    executor.  A session on one machine that names no folder gets a new
+    temporary one; on a cluster a missing setting is an error.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not root and re.fullmatch(r"local(\[[^,\]]*(,[^,\]]*)?\])?", spark.sparkContext.master):
+            root = tempfile.mkdtemp(prefix="panelfit-checkpoints-")
+        if not root:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
