@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelfit.llm.byte_bpe import default_ranks
 from panelfit.llm.common import documents
 from panelfit.llm.exact_dedup import find_exact_copies
 from panelfit.llm.near_dedup import find_near_copies
-from panelfit.llm.packing import default_tokenizer, pack_tokens, piece_digests
+from panelfit.llm.packing import pack_tokens, piece_digests
 from panelfit.llm.personal_data import mask_personal_data
 from panelfit.llm.quality import score_quality
 from panelfit.session import new_shared_dir
@@ -43,7 +44,7 @@ def mask_private(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The pieces of all documents, packed into sequences."""
-    return piece_digests(pack_tokens(docs, default_tokenizer()))
+    return piece_digests(pack_tokens(docs, default_ranks()))
 
 
 STAGES = [

@@ -25,7 +25,7 @@ CHUNK = 4096
 PRIME = 2**31 - 1
 BASES = (1_103_515_245, 741_103_597)
 #: Members of a group that are compared with one copy of its first text.
-COMPARED_TOGETHER = 1000
+COMPARED_TOGETHER = 250
 
 
 def _chunk_weights() -> np.ndarray:

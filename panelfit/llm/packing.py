@@ -8,8 +8,6 @@ filled window a task remains, and those are merged across tasks.
 
 from __future__ import annotations
 
-import os
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -17,49 +15,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelfit.llm.byte_bpe import default_ranks, encoder_of
 from panelfit.llm.common import documents
 from panelfit.session import new_shared_dir
 
 WINDOW = 1024
 OPEN_WINDOWS = 64
-#: Distinct text parts whose ids a task remembers.
-REMEMBERED = 300_000
 END_OF_TEXT = 0
 _ID_BYTES = 4
 
 
-class CachedTokenizer:
-    """Ids of whole texts as little-endian 32-bit bytes, remembering the ids of each blank-separated part.
-
-    Byte-level BPE never merges across a single space, so a text is the sum of its parts. Texts with two
-    white-space characters in a row or with a special token's string go to the tokenizer whole.
-    """
-
-    def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.whole = re.compile("|".join([r"\s\s", *special]))
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [b"".join(i.to_bytes(_ID_BYTES, "little") for i in e.ids) for e in found]
-
-    def __call__(self, text: str) -> bytes:
-        if self.whole.search(text):
-            return self._ids([text])[0]
-        first, *rest = text.split(" ")
-        parts = [first, *(" " + part for part in rest)]
-        if new := list(set(parts).difference(self.known)):
-            if len(self.known) + len(new) > REMEMBERED:
-                self.known.clear()
-                new = list(set(parts))
-            self.known.update(zip(new, self._ids(new)))
-        return b"".join(map(self.known.__getitem__, parts))
-
-
 class OpenWindows:
     """Bounded-space best-fit packing of pieces; ``pieces`` holds what has left."""
 
@@ -118,7 +83,7 @@ def _packer(path: str, size: int, most_open: int):
                         ("sequence_id", pa.int64()), ("offset", pa.int64()), ("ids", pa.binary())])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = CachedTokenizer(path)
+        encode = encoder_of(path)
         end = END_OF_TEXT.to_bytes(_ID_BYTES, "little")
         windows = OpenWindows(TaskContext.get().partitionId() << 33, size, most_open)
         held: dict[int, list[tuple]] = {}
@@ -153,7 +118,7 @@ def _packer(path: str, size: int, most_open: int):
     return pack, ("_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
 
 
-def pack_tokens(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text",
+def pack_tokens(docs: DataFrame, ranks_path: str, id_column: str = "doc_id", text_column: str = "text",
                 window: int = WINDOW, open_windows: int = OPEN_WINDOWS) -> DataFrame:
     """Pack all documents into sequences of at most ``window`` ids: one row for each piece.
 
@@ -162,7 +127,7 @@ def pack_tokens(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id",
     32-bit integers. Each document ends with id 0; null and empty texts are that id alone. Repeated rows are
     packed each on their own. All sequences but those merged last are full. An empty table gives no rows.
     """
-    pack, schema = _packer(tokenizer_path, window, open_windows)
+    pack, schema = _packer(ranks_path, window, open_windows)
     target = new_shared_dir(docs.sparkSession, "packed")
     docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("_text")).mapInArrow(pack, schema).write.parquet(target)
     pieces = docs.sparkSession.read.parquet(target)
@@ -187,12 +152,7 @@ def pack_tokens(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id",
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece of every packed document, its ids given by their CRC-32."""
-    return piece_digests(pack_tokens(documents(spark, data_dir), default_tokenizer()))
-
-
-def default_tokenizer() -> str:
-    """The byte-level BPE vocabulary in the folder that the environment variable TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return piece_digests(pack_tokens(documents(spark, data_dir), default_ranks()))
 
 
 def piece_digests(pieces: DataFrame) -> DataFrame:
