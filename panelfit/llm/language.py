@@ -85,7 +85,8 @@ def identify_language(docs: DataFrame, learning: DataFrame, id_column: str = "do
 
     sizes = known.groupBy("_lang").count().select("_lang", F.least(F.lit(1.0), CLUSTERED_TEXTS / F.col("count")).alias("_share"))
     drawn = F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < F.col("_share") * 1_000_000
-    learned = (known.join(sizes, "_lang").where(drawn).groupBy("_lang")
+    # Languages are few: every task holds all their centroids anyway.
+    learned = (known.join(F.broadcast(sizes), "_lang").where(drawn).groupBy("_lang")
                .applyInArrow(centroids, "_lang string, _centre binary, _least double").orderBy("_lang").collect())
     languages = np.array([r._lang for r in learned], dtype=object)
     centres = np.stack([np.frombuffer(r._centre) for r in learned]) if learned else np.zeros((0, PLACES))

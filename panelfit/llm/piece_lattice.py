@@ -27,12 +27,11 @@ BLANK = "▁"
 BEST = 3
 REMEMBERED = 500_000
 INFINITE = float("inf")
-#: Blanks with the characters after them; no piece holds a line break, so it stands alone.
-_WORD = re.compile(f"{BLANK}+[^{BLANK}\n]*|\n|[^{BLANK}\n]+")
+NOTHING = ({}, None, 0.0)
 
 
 class PieceLattice:
-    """Segments words and texts; characters outside the vocabulary become their UTF-8 byte pieces."""
+    """Segments words and texts. A character that is no piece itself always becomes its UTF-8 byte pieces."""
 
     def __init__(self, model_path: str, best: int = BEST) -> None:
         import sentencepiece
@@ -51,36 +50,40 @@ class PieceLattice:
             for letter in piece[:-1]:
                 level = level.setdefault(letter, ({}, None, 0.0))[0]
             level[piece[-1]] = (level.get(piece[-1], ({},))[0], number, score)
+        #: A text is cut where no piece can lie across: before blanks, line breaks, and marks that never follow a letter in a piece.
+        marks = set("\n.,;:!?()[]\"'*&%$#|-") - {b for piece in self.pieces for a, b in zip(piece, piece[1:]) if a.isalnum() or a == "_"}
+        marks = "".join(map(re.escape, sorted(marks)))
+        self.words = re.compile(rf"{BLANK}*\w++(?=[{BLANK}{marks}]|\Z)|{BLANK}+[^{BLANK}\n]*|\n|[^{BLANK}\n]+")
         #: A character outside the vocabulary costs more than any ordinary piece.
         self.unknown = min((s for _, s in self.pieces.values() if s > -1e8), default=0.0) - 10
         self.known: dict[str, tuple[float, float, bytes]] = {}
 
     def _viterbi(self, word: str) -> tuple[float, float, bytes]:
         """Score of the best segmentation, what the second best scores less, and the best one's ids."""
-        size = len(word)
-        first, second, back = [-INFINITE] * (size + 1), [-INFINITE] * (size + 1), [None] * (size + 1)
+        size, tree = len(word), self.tree
+        first = [-INFINITE] * (size + 1)
+        second, back = first.copy(), first.copy()
         first[0] = 0.0
-        for start in range(size):
-            best, next_best = first[start], second[start]
-            if word[start] not in self.pieces:
-                first[start + 1], second[start + 1] = best + self.unknown, next_best + self.unknown
-                back[start + 1] = (start, tuple(self.bytes[b] for b in word[start].encode()))
+        for start, letter in enumerate(word):
+            best, next_best, end = first[start], second[start], start + 1
+            level, piece, score = tree.get(letter, NOTHING)
+            if piece is None:
+                first[end], second[end] = best + self.unknown, next_best + self.unknown
+                back[end] = (start, tuple(self.bytes[b] for b in letter.encode()))
                 continue
-            level, end = self.tree, start
-            for letter in word[start:]:
-                found = level.get(letter)
-                if found is None:
+            while True:
+                if piece is not None:
+                    score += best
+                    if score > first[end]:
+                        other = next_best - best + score
+                        second[end] = other if other > first[end] else first[end]
+                        first[end], back[end] = score, (start, piece)
+                    elif score > second[end]:
+                        second[end] = score
+                if end == size or (found := level.get(word[end])) is None:
                     break
                 level, piece, score = found
                 end += 1
-                if piece is None:
-                    continue
-                score += best
-                if score > first[end]:
-                    second[end] = max(first[end], next_best - best + score)
-                    first[end], back[end] = score, (start, piece)
-                elif score > second[end]:
-                    second[end] = score
         ids = []
         while size:
             size, piece = back[size]
@@ -97,6 +100,7 @@ class PieceLattice:
                 forward[start] = max([forward[s] + score for s, _, score in into[start]])
             if word[start] not in self.pieces:
                 into[start + 1].append((start, tuple(self.bytes[b] for b in word[start].encode()), self.unknown))
+                continue
             level = self.tree
             for end, letter in enumerate(word[start:], start + 1):
                 if letter not in level:
@@ -124,7 +128,7 @@ class PieceLattice:
 
     def encode(self, text: str) -> list[tuple[float, bytes]]:
         """Up to ``best`` segmentations of a whole text, best first."""
-        known, names = self.known, _WORD.findall(self.normalise(text))
+        known, names = self.known, self.words.findall(self.normalise(text))
         if len(known) > REMEMBERED:
             known.clear()
         for word in set(names).difference(known):
@@ -160,7 +164,7 @@ def segment_texts(docs: DataFrame, model_path: str, best: int = BEST, id_column:
     """``id, rank, score, ids, restored``: up to ``best`` segmentations of each text, best first.
 
     ``score`` sums the model's piece scores; ``ids`` are little-endian 32-bit integers; ``restored`` tells whether
-    decoding gives the normalised text back. Null and empty texts have one segmentation without pieces. Repeated
+    decoding the best one gives the normalised text back. Null and empty texts have one segmentation without pieces. Repeated
     rows stay repeated; other columns are ignored.
     """
 
@@ -172,7 +176,9 @@ def segment_texts(docs: DataFrame, model_path: str, best: int = BEST, id_column:
                 out = []
                 for doc, text in zip(*(c.to_pylist() for c in batch.slice(part, 200).columns)):
                     plain = lattice.normalise(text or "").replace(BLANK, " ")[1:]
-                    out += [(doc, rank, score, ids, lattice.decode(ids) == plain) for rank, (score, ids) in enumerate(lattice.encode(text or ""), 1)]
+                    ways = lattice.encode(text or "")
+                    restored = lattice.decode(ways[0][1]) == plain
+                    out += [(doc, rank, score, ids, restored) for rank, (score, ids) in enumerate(ways, 1)]
                 kinds = (pa.int64(), pa.int32(), pa.float64(), pa.binary(), pa.bool_())
                 yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names)
 
