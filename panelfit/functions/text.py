@@ -27,13 +27,10 @@ def clean_header_name_py(name: str) -> str:
 
 
 def strict_number(c: Column) -> Column:
-    """Parse trimmed text as a plain decimal number; anything else gives null."""
+    """Parse trimmed text as a plain decimal number; anything else, or one too large for a double, gives null."""
     t = trim_space(c)
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
-
-
-def is_number_text(c: Column) -> Column:
-    return F.coalesce(trim_space(c).rlike(DECIMAL_PATTERN), F.lit(False))
+    number = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def answer_key(c: Column) -> Column:

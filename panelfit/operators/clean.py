@@ -20,8 +20,6 @@ from pyspark.sql import types as T
 
 from panelfit.functions.text import trim_space
 
-COUNTRY_LIMIT = 100_000
-
 
 def nfc_fold(text: str | None) -> str | None:
     """Matching key of a name: outer white space trimmed, Unicode NFC, lower case."""
@@ -39,12 +37,9 @@ def canonical_names(countries: DataFrame, country_col: str = "Country",
                     region_col: str = "Region") -> tuple[dict[str, str], dict[str, str]]:
     """Lookup maps (matching key -> canonical spelling) for regions and countries.
 
-    The countries table is a fixed list; its size is checked before it is
-    brought to the driver.
+    The countries table is a fixed list that doesn't grow with the panel.
     """
-    rows = countries.select(country_col, region_col).limit(COUNTRY_LIMIT + 1).collect()
-    if len(rows) > COUNTRY_LIMIT:
-        raise ValueError("the countries table is larger than a fixed list of countries should be")
+    rows = countries.select(country_col, region_col).collect()
     regions = {r[region_col].strip().lower(): r[region_col] for r in rows if r[region_col] is not None}
     names = {nfc_fold(r[country_col]): r[country_col] for r in rows if r[country_col] is not None}
     return regions, names
@@ -62,7 +57,7 @@ def latest_per_key(records: DataFrame, keys: Sequence[str], order: Sequence[str]
     """Winning record per key (largest ``order`` tuple) and the count of distinct records."""
     ordered = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in payload if c not in order])
     agg = records.groupBy(*keys).agg(F.max(ordered).alias("_w"),
-                                     F.count_distinct(record_id).cast("int").alias("n_records"))
+                                     F.size(F.collect_set(record_id)).alias("n_records"))
     fields = list(order) + [c for c in payload if c not in order]
     return agg.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in fields], "n_records")
 
@@ -122,10 +117,7 @@ def finish_current(current: DataFrame, countries: DataFrame, *, figures: Sequenc
     cleaned, issue_exprs = value_checks(figures, int_figures, zero_invalid)
     region_key = F.lower(trim_space(F.col("Region")))
     region_canon = literal_map(regions)[region_key]
-    # Country spellings are matched on distinct values only, so the Python
-    # normalisation runs once per spelling, not once per row.
-    spellings = current.select("Country").distinct().withColumn("_ckey", _nfc_fold_udf(F.col("Country")))
-    with_key = current.join(spellings, "Country", "left")
+    with_key = current.withColumn("_ckey", _nfc_fold_udf(F.col("Country")))
     country_canon = literal_map(names)[F.col("_ckey")]
     issues = issue_exprs + [
         F.when(region_canon.isNull(), F.lit("unknown_region")),

@@ -137,17 +137,6 @@ class TierSpec:
         return TierSpec(name or self.name, self.target, tuple(by_name[n] for n in names))
 
 
-def apply_design(df: DataFrame, spec: TierSpec, keys: Sequence[str],
-                 edges: Mapping[str, Sequence[float]] | None = None) -> DataFrame:
-    """Project rows to (keys..., features..., target) with the spec's transforms."""
-    design = spec.design(edges)
-    return df.select(*keys, *[c.alias(n) for n, c in design.items()],
-                     finite(F.col(spec.target)).alias(spec.target))
-
-
-def one_hot_levels(df: DataFrame, column: str, max_levels: int = 10_000) -> list[str]:
-    """Sorted distinct levels of a column, with a guard on their number."""
-    rows = df.select(column).where(F.col(column).isNotNull()).distinct().limit(max_levels + 1).collect()
-    if len(rows) > max_levels:
-        raise ValueError(f"{column} has more than {max_levels} levels; refusing to one-hot encode it")
-    return sorted(r[0] for r in rows)
+def one_hot_levels(df: DataFrame, column: str) -> list[str]:
+    """Sorted distinct levels of a column."""
+    return sorted(r[0] for r in df.select(column).where(F.col(column).isNotNull()).distinct().collect())

@@ -4,16 +4,11 @@ A quantile at probability q over n sorted values v0..v(n-1) is
 v(floor p) + (p - floor p) * (v(floor p + 1) - v(floor p)) with p = (n - 1) q,
 the rule pandas and NumPy use by default.
 
-Two physical strategies give the same answer:
-
-* ``percentile``: Spark's exact ``percentile`` aggregate.  Its buffer holds one
-  entry per distinct value of a key, so it is used only when a cheap first pass
-  shows that the largest key has a bounded number of distinct values.
-* ``ranked``: distinct (key, value) counts are range-partitioned, each partition
-  computes running counts in sorted order, and a few per-partition totals give
-  global ranks.  Target ranks are then matched with a broadcast join whose size
-  is keys x probabilities.  Nothing grows in one task with the data, and a value
-  repeated many times is a single row after the first aggregate.
+Distinct (key, value) counts are range-partitioned, each partition computes
+running counts in sorted order, and a few per-partition totals give global ranks.
+Target ranks are then matched with a broadcast join whose size is keys x
+probabilities.  Nothing grows in one task with the data, and a value repeated many
+times is a single row after the first aggregate.
 """
 
 from __future__ import annotations
@@ -21,12 +16,13 @@ from __future__ import annotations
 import math
 from typing import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-PERCENTILE_MAX_DISTINCT = 2_000_000
+from panelfit.session import checkpoint_root
 
 
 def to_long(df: DataFrame, value_cols: Sequence[str], key_cols: Sequence[str] = (),
@@ -37,43 +33,42 @@ def to_long(df: DataFrame, value_cols: Sequence[str], key_cols: Sequence[str] =
     return long.where(F.col(value_col).isNotNull() & ~F.isnan(F.col(value_col)))
 
 
-def _percentile_strategy(long: DataFrame, keys: list[str], value_col: str,
-                         probs: Sequence[float]) -> DataFrame:
-    agg = long.groupBy(*keys).agg(
-        F.percentile(F.col(value_col), F.array(*[F.lit(float(q)) for q in probs])).alias("_qs"))
-    return agg.select(*keys, F.posexplode("_qs").alias("_pos", "quantile")).select(
-        *keys, (F.col("_pos") + 1).cast("int").alias("i"), "quantile")
-
-
 def _running_counts(key_names: list[str]):
+    """Add ``_cum``, the running sum of ``_cnt`` within a key; rows come sorted by key."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        prev_key = None
-        running = 0
+        last_key, carried = None, 0
         for pdf in batches:
             if pdf.empty:
                 continue
-            keys = list(zip(*[pdf[k] for k in key_names])) if key_names else [()] * len(pdf)
-            cum = []
-            for key, cnt in zip(keys, pdf["_cnt"].tolist()):
-                if key != prev_key:
-                    prev_key, running = key, 0
-                running += cnt
-                cum.append(running)
-            out = pdf.copy()
-            out["_cum"] = cum
+            total = pdf["_cnt"].cumsum().to_numpy()
+            changes = (pdf[key_names] != pdf[key_names].shift()).any(axis=1).to_numpy() if key_names else np.zeros(len(pdf), bool)
+            changes[0] = False
+            first_key = tuple(pdf[key_names].iloc[0])
+            before = np.maximum.accumulate(np.where(changes, total - pdf["_cnt"].to_numpy(), 0))
+            out = pdf.assign(_cum=total - before)
+            if first_key == last_key:
+                own = int(np.argmax(changes)) if changes.any() else len(pdf)
+                out.iloc[:own, out.columns.get_loc("_cum")] += carried
+            last_key, carried = tuple(pdf[key_names].iloc[-1]), int(out["_cum"].iloc[-1])
             yield out
     return run
 
 
-def _ranked_strategy(spark: SparkSession, long: DataFrame, keys: list[str], value_col: str,
-                     probs: Sequence[float], n_partitions: int | None) -> DataFrame:
+def exact_quantiles(long: DataFrame, keys: Sequence[str], value_col: str, probs: Sequence[float],
+                    n_partitions: int | None = None) -> DataFrame:
+    """Interpolated quantiles of ``value_col`` per key: (keys..., i, quantile), i = 1..len(probs).
+
+    ``long`` must hold no null or NaN values and no null keys.
+    """
+    keys, spark = list(keys), long.sparkSession
+    checkpoint_root(spark)
     counts = long.groupBy(*keys, value_col).agg(F.count(F.lit(1)).alias("_cnt"))
     parts = n_partitions or max(1, spark.sparkContext.defaultParallelism)
     ordered = (counts.repartitionByRange(parts, *keys, value_col)
                .sortWithinPartitions(*keys, value_col)
                .withColumn("_pid", F.spark_partition_id()))
     schema = T.StructType(ordered.schema.fields + [T.StructField("_cum", T.LongType())])
-    cum = ordered.mapInPandas(_running_counts(keys), schema).persist()
+    cum = ordered.mapInPandas(_running_counts(keys), schema).checkpoint()
     # One row per (partition, key): bounded by partitions + keys.
     totals = cum.groupBy("_pid", *keys).agg(F.max("_cum").alias("_tot")).collect()
     offsets: dict[tuple, dict[int, int]] = {}
@@ -112,25 +107,7 @@ def _ranked_strategy(spark: SparkSession, long: DataFrame, keys: list[str], valu
         F.max(F.when(F.col("_side") == "lo", F.col("_v"))).alias("_lo"),
         F.max(F.when(F.col("_side") == "hi", F.col("_v"))).alias("_hi"),
         F.first("_frac").alias("_frac"))
-    return out.select(*keys, "i", (F.col("_lo") + F.col("_frac") * (F.col("_hi") - F.col("_lo"))).alias("quantile"))
-
-
-def exact_quantiles(long: DataFrame, keys: Sequence[str], value_col: str, probs: Sequence[float],
-                    strategy: str = "auto", n_partitions: int | None = None) -> DataFrame:
-    """Interpolated quantiles of ``value_col`` per key: (keys..., i, quantile), i = 1..len(probs).
-
-    ``long`` must hold no null or NaN values.  ``strategy`` is ``auto``,
-    ``percentile`` or ``ranked``; ``auto`` checks the distinct-value count first.
-    """
-    keys = list(keys)
-    spark = long.sparkSession
-    if strategy == "auto":
-        stats = long.groupBy(*keys).agg(F.approx_count_distinct(value_col, 0.05).alias("_d"))
-        worst = stats.agg(F.max("_d")).first()[0] or 0
-        strategy = "percentile" if worst <= PERCENTILE_MAX_DISTINCT else "ranked"
-    if strategy == "percentile":
-        return _percentile_strategy(long, keys, value_col, probs)
-    return _ranked_strategy(spark, long, keys, value_col, probs, n_partitions)
+    return out.select(*keys, "i", ((1 - F.col("_frac")) * F.col("_lo") + F.col("_frac") * F.col("_hi")).alias("quantile"))
 
 
 def approx_quantiles(long: DataFrame, keys: Sequence[str], value_col: str, probs: Sequence[float],

@@ -9,21 +9,25 @@ grouping, and a stopped job restarts from the last committed batch.  A batch's
 cost grows with the batch, not with the table; reading folds the deltas with
 one partial aggregate per key.
 
-Each batch lives in ``<root>/delta/batch=<id>`` and counts as committed once
-its ``_SUCCESS`` marker exists.  ``compact`` folds the committed batches into
-``<root>/base/upto=<id>`` so that reads stay bounded as batches accumulate.
+Each write is a load: a new folder ``<root>/delta/load=<number>-<token>`` with a
+partition per batch, which counts as committed once Spark's ``_SUCCESS`` marker
+is in it.  A batch may gain records in any later load.  ``compact`` folds the
+committed loads into ``<root>/base/upto=<number>-<token>`` and lists the loads
+that this base covers, so that reads stay bounded as loads accumulate.
 """
 
 from __future__ import annotations
 
-from typing import Sequence
+import uuid
+from typing import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelfit.sources.files import exists, list_names, touch
+from panelfit.sources.files import exists, list_names
 
 SUCCESS = "_SUCCESS"
+FILES_PER_BATCH = 4
 
 
 def summarize(records: DataFrame, keys: Sequence[str], order: Sequence[str], record_id: str,
@@ -42,7 +46,7 @@ def fold_summaries(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 class UpsertTable:
-    """Per-batch deltas ``<root>/delta/batch=<id>`` of per-key summaries."""
+    """Per-batch summaries by key, kept as loads below a root folder."""
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], order: Sequence[str],
                  record_id: str, payload: Sequence[str], period: str):
@@ -54,102 +58,96 @@ class UpsertTable:
         self.payload = list(payload)
         self.period = period
 
-    def _delta(self, batch_id: int) -> str:
-        return f"{self.root}/delta/batch={batch_id}"
-
-    def committed(self) -> list[int]:
-        out = []
-        for name in list_names(self.spark, f"{self.root}/delta"):
-            if name.startswith("batch=") and exists(self.spark, f"{self.root}/delta/{name}/{SUCCESS}"):
-                out.append(int(name.split("=", 1)[1]))
-        return sorted(out)
-
-    def last_batch(self) -> int | None:
-        c = self.committed()
-        return c[-1] if c else None
-
-    def _quarantine_rows(self, records: DataFrame) -> DataFrame:
-        bad = records.where(F.col(self.period).isNull())
-        return bad.select(self.record_id, *[k for k in self.keys if k != self.period]).dropDuplicates([self.record_id])
+    def _finished(self, kind: str, prefix: str) -> dict[int, str]:
+        """Number and folder name of each committed write."""
+        out = {}
+        for name in sorted(list_names(self.spark, f"{self.root}/{kind}")):
+            if name.startswith(prefix) and exists(self.spark, f"{self.root}/{kind}/{name}/{SUCCESS}"):
+                out[int(name[len(prefix):].split("-")[0])] = name
+        return out
+
+    def loads(self) -> dict[int, str]:
+        return self._finished("delta", "load=")
+
+    def _write(self, number: int, tagged: DataFrame) -> None:
+        name = f"load={number}-{uuid.uuid4().hex[:8]}"
+        bad = tagged.where(F.col(self.period).isNull()).select(
+            self.record_id, *[k for k in self.keys if k != self.period]).dropDuplicates([self.record_id])
+        bad.write.parquet(f"{self.root}/quarantine/{name}")
+        good = tagged.where(F.col(self.period).isNotNull())
+        deltas = summarize(good, self.keys, self.order, self.record_id, self.payload, extra_keys=["batch"])
+        # Few files per batch: its rows meet in as many tasks as there are salts.
+        salted = deltas.repartition("batch", F.pmod(F.xxhash64(*self.keys), F.lit(FILES_PER_BATCH)))
+        salted.write.partitionBy("batch").parquet(f"{self.root}/delta/{name}")
 
     def apply(self, batch_id: int, records: DataFrame) -> bool:
-        """Upsert one batch of raw records; returns False when the batch was already committed."""
-        if exists(self.spark, f"{self._delta(batch_id)}/{SUCCESS}"):
+        """Upsert one numbered batch of raw records; returns False when it was already committed."""
+        if batch_id in self.loads():
             return False
-        self._quarantine_rows(records).write.mode("overwrite").parquet(f"{self.root}/quarantine/batch={batch_id}")
-        good = records.where(F.col(self.period).isNotNull())
-        summarize(good, self.keys, self.order, self.record_id, self.payload).write.mode("overwrite").parquet(
-            self._delta(batch_id))
+        self._write(batch_id, records.withColumn("batch", F.lit(batch_id)))
         return True
 
     def apply_batches(self, records: DataFrame, batch: Column) -> list[int]:
         """Upsert many batches at once: each row belongs to the batch ``batch`` gives it.
 
-        Every batch's delta is computed from that batch's rows alone, exactly as
-        :meth:`apply` would, in one job; committed batches are left untouched.
+        Records that the table already holds are left out; a batch that was applied
+        before takes in those that have arrived since.  Returns the batches written.
         """
-        done = set(self.committed())
-        tagged = records.withColumn("batch", batch.cast("int"))
+        tagged = records.withColumn("batch", batch.cast("int")).where(F.col("batch").isNotNull())
+        done = self.loads()
         if done:
-            tagged = tagged.where(~F.col("batch").isin(sorted(done)))
-        ids = sorted(r["batch"] for r in tagged.select("batch").distinct().collect() if r["batch"] is not None)
-        if not ids:
-            return []
-        writer_conf = "spark.sql.sources.partitionOverwriteMode"
-        previous = self.spark.conf.get(writer_conf)
-        self.spark.conf.set(writer_conf, "dynamic")
-        try:
-            bad = tagged.where(F.col(self.period).isNull()).select(
-                "batch", self.record_id, *[k for k in self.keys if k != self.period]).dropDuplicates(
-                ["batch", self.record_id])
-            bad.write.mode("overwrite").partitionBy("batch").parquet(f"{self.root}/quarantine")
-            good = tagged.where(F.col(self.period).isNotNull())
-            deltas = summarize(good, self.keys, self.order, self.record_id, self.payload, extra_keys=["batch"])
-            deltas.write.mode("overwrite").partitionBy("batch").parquet(f"{self.root}/delta")
-        finally:
-            self.spark.conf.set(writer_conf, previous)
-        for b in ids:
-            if exists(self.spark, self._delta(b)):
-                touch(self.spark, f"{self._delta(b)}/{SUCCESS}")
+            known = self.state().select(F.explode("ids").alias(self.record_id))
+            known = known.unionByName(self.quarantine().select(self.record_id))
+            tagged = tagged.join(known, self.record_id, "left_anti")
+        ids = sorted(r["batch"] for r in tagged.select("batch").distinct().collect())
+        if ids:
+            self._write(max(done, default=0) + 1, tagged)
         return ids
 
-    def bases(self) -> list[int]:
-        """Batches up to which a compacted base has been committed."""
-        out = []
-        for name in list_names(self.spark, f"{self.root}/base"):
-            if name.startswith("upto=") and exists(self.spark, f"{self.root}/base/{name}/{SUCCESS}"):
-                out.append(int(name.split("=", 1)[1]))
-        return sorted(out)
+    def _deltas(self, loads: Iterable[str]) -> DataFrame:
+        paths = [f"{self.root}/delta/{name}" for name in loads]
+        return self.spark.read.option("basePath", f"{self.root}/delta").parquet(*paths).drop("load")
+
+    def _base(self, as_of: int | None) -> tuple[str | None, set[int]]:
+        """The newest base without batches past ``as_of``, and the loads it covers."""
+        for _, name in sorted(self._finished("base", "upto=").items(), reverse=True):
+            covered = self.spark.read.parquet(f"{self.root}/covered/{name}").collect()
+            if as_of is None or all(r["last_batch"] <= as_of for r in covered):
+                return name, {r["load"] for r in covered}
+        return None, set()
 
     def state(self, as_of: int | None = None) -> DataFrame:
         """Per-key summaries folded over committed batches up to ``as_of`` (all when None).
 
-        The newest compacted base not past ``as_of`` stands for the batches it
-        covers; only later deltas are folded onto it.
+        The newest compacted base not past ``as_of`` stands for the loads it
+        covers; every other load is folded onto it, whatever its number.
         """
-        bases = [b for b in self.bases() if as_of is None or b <= as_of]
-        base = bases[-1] if bases else None
-        batches = [b for b in self.committed()
-                   if (as_of is None or b <= as_of) and (base is None or b > base)]
-        parts = []
-        if base is not None:
-            parts.append(self.spark.read.parquet(f"{self.root}/base/upto={base}"))
-        if batches:
-            parts.append(self.spark.read.parquet(f"{self.root}/delta").where(F.col("batch").isin(batches))
-                         .drop("batch"))
+        base, covered = self._base(as_of)
+        later = [name for number, name in self.loads().items() if number not in covered]
+        parts = [self.spark.read.parquet(f"{self.root}/base/{base}")] if base else []
+        if later:
+            deltas = self._deltas(later)
+            parts.append((deltas if as_of is None else deltas.where(F.col("batch") <= as_of)).drop("batch"))
         if not parts:
             raise ValueError("no batch has been applied yet")
-        if len(parts) == 1 and base is not None:
+        if base and not later:
             return parts[0]
-        union = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        return fold_summaries(union, self.keys)
+        return fold_summaries(parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1]), self.keys)
 
     def compact(self) -> int | None:
-        """Write the fold of all committed batches as a base, so reads fold only later deltas."""
-        last = self.last_batch()
-        if last is None or last in self.bases():
+        """Write the fold of all committed loads as a base, so reads fold only later ones.
+
+        Returns the newest batch it holds, or None when every load is covered already.
+        """
+        loads = self.loads()
+        if not loads or set(loads) == self._base(None)[1]:
             return None
-        self.state().write.mode("overwrite").parquet(f"{self.root}/base/upto={last}")
+        number = max(self._finished("base", "upto="), default=0) + 1
+        name = f"upto={number}-{uuid.uuid4().hex[:8]}"
+        last = self._deltas(loads.values()).agg(F.max("batch")).first()[0] or 0
+        self.spark.createDataFrame([(n, last) for n in loads], "load int, last_batch int").coalesce(1).write.parquet(
+            f"{self.root}/covered/{name}")
+        self.state().write.parquet(f"{self.root}/base/{name}")
         return last
 
     def current(self, as_of: int | None = None) -> DataFrame:
@@ -159,4 +157,5 @@ class UpsertTable:
                                         F.size("ids").cast("int").alias("n_records"))
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/quarantine").drop("batch").dropDuplicates([self.record_id])
+        paths = [f"{self.root}/quarantine/{name}" for name in self.loads().values()]
+        return self.spark.read.parquet(*paths).dropDuplicates([self.record_id])

@@ -35,11 +35,10 @@ def month_id(ts: Column) -> Column:
 
 
 def apply_monthly(spark: SparkSession, records: DataFrame, table: UpsertTable) -> list[int]:
-    """Apply one batch per calendar month of arrival; months already committed are skipped.
+    """Apply one batch per calendar month of arrival; records already in the table are skipped.
 
-    Each month's delta depends only on that month's records, so all pending
-    months are written by one job; the table as of month m is the fold of
-    months up to m.
+    All pending months are written by one job. A month may gain records in later
+    runs; the table as of month m is the fold of months up to m.
     """
     return table.apply_batches(records, month_id(F.col("received_at")))
 
@@ -47,8 +46,8 @@ def apply_monthly(spark: SparkSession, records: DataFrame, table: UpsertTable) -
 def merge_panel_updates(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Upsert each month's received records into the current panel table, then return the table.
 
-    Re-running resumes after the last committed month; a month applied twice
-    changes nothing.
+    Running again takes in what has arrived since; records applied twice change
+    nothing.
     """
     root = root or new_shared_dir(spark, "panel_table")
     records = read_table(spark, data_dir, "area_years")

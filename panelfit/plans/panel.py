@@ -26,10 +26,9 @@ from panelfit.operators.clean import clean_records
 from panelfit.operators.features import TierSpec, finite
 from panelfit.operators.moments import Moments, block_moments
 from panelfit.operators.ols import OLSFit, fit_ols
-from panelfit.operators.quantiles import PERCENTILE_MAX_DISTINCT, exact_quantiles, to_long
+from panelfit.operators.quantiles import exact_quantiles, to_long
 from panelfit.operators.splits import fold_of, is_test, key_hash
 from panelfit.sources.tables import read_table
-from panelfit.sources.uploads import spread
 
 DECILES = [i / P.N_BANDS for i in range(1, P.N_BANDS)]
 CURRENT_COLUMNS = [
@@ -84,11 +83,11 @@ def feature_shift(spec: TierSpec, means: Mapping[str, float]) -> dict[str, float
     return out
 
 
-def learn_edges(rows: DataFrame, columns: Sequence[str], strategy: str = "auto") -> dict[str, list[float]]:
+def learn_edges(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[float]]:
     """Decile edges of each banded column from the given rows (exact, interpolated)."""
     if not columns:
         return {}
-    q = exact_quantiles(to_long(rows, columns), ["column_name"], "value", DECILES, strategy).collect()
+    q = exact_quantiles(to_long(rows, columns), ["column_name"], "value", DECILES).collect()
     edges: dict[str, list[float]] = {c: [float("nan")] * len(DECILES) for c in columns}
     for r in q:
         edges[r["column_name"]][r["i"] - 1] = float(r["quantile"])
@@ -160,7 +159,7 @@ class Panel:
     # ---- inputs ------------------------------------------------------------
     @cached_property
     def records(self) -> DataFrame:
-        return spread(read_table(self.spark, self.data_dir, "area_years"))
+        return read_table(self.spark, self.data_dir, "area_years")
 
     @cached_property
     def countries(self) -> DataFrame:
@@ -215,19 +214,11 @@ class Panel:
     def n_rows(self) -> int:
         return self._column_means[1]
 
-    def quantile_strategy(self, factor: int = 1) -> str:
-        """Exact-quantile strategy for inputs of at most ``factor`` rows per current row.
-
-        When that bound already caps the distinct values per key, the
-        distinct-count check is skipped and ``percentile`` runs directly.
-        """
-        return "percentile" if self.n_rows * factor <= PERCENTILE_MAX_DISTINCT else "auto"
-
     # ---- models ------------------------------------------------------------
     @cached_property
     def coarse_edges(self) -> dict[str, list[float]]:
         rows = self.train.where(P.COARSE.complete())
-        return learn_edges(rows, P.COARSE.banded, self.quantile_strategy())
+        return learn_edges(rows, P.COARSE.banded)
 
     @cached_property
     def trained(self) -> dict[str, TrainedTier]:

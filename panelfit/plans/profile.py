@@ -21,6 +21,11 @@ def _long(spark: SparkSession, data_dir: str, cols=NUMERIC, keys=()) -> DataFram
     return to_long(panel(spark, data_dir).current, cols, keys)
 
 
+def _every(spark: SparkSession, columns: list[str]) -> DataFrame:
+    """One row per column, so that a column without values still has a result."""
+    return spark.createDataFrame([(c,) for c in columns], "column_name string")
+
+
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, sample standard deviation, min, interpolated quartiles and max per column."""
     long = _long(spark, data_dir)
@@ -28,12 +33,11 @@ def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("value").alias("count"), F.avg("value").alias("mean"),
         F.when(F.count("value") >= 2, F.stddev_samp("value")).alias("std"),
         F.min("value").alias("min"), F.max("value").alias("max"))
-    q = exact_quantiles(long, ["column_name"], "value", [0.25, 0.5, 0.75],
-                        panel(spark, data_dir).quantile_strategy())
+    q = exact_quantiles(long, ["column_name"], "value", [0.25, 0.5, 0.75])
     qw = q.groupBy("column_name").pivot("i", [1, 2, 3]).agg(F.first("quantile"))
     qw = qw.select("column_name", F.col("1").alias("q25"), F.col("2").alias("q50"), F.col("3").alias("q75"))
-    return stats.join(qw, "column_name", "left").select(
-        "column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
+    return _every(spark, NUMERIC).join(stats, "column_name", "left").join(qw, "column_name", "left").select(
+        "column_name", F.coalesce("count", F.lit(0)).alias("count"), "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
 def _ranges(spark: SparkSession, data_dir: str, approximate: bool) -> DataFrame:
@@ -42,9 +46,8 @@ def _ranges(spark: SparkSession, data_dir: str, approximate: bool) -> DataFrame:
     if approximate:
         med = approx_quantiles(long, ["column_name"], "value", [0.5], rank_error=0.001)
     else:
-        med = exact_quantiles(long, ["column_name"], "value", [0.5], panel(spark, data_dir).quantile_strategy())
-    names = panel(spark, data_dir).spark.createDataFrame([(c,) for c in NUMERIC], "column_name string")
-    return (names.join(mm, "column_name", "left").join(med.select("column_name", F.col("quantile").alias("median")),
+        med = exact_quantiles(long, ["column_name"], "value", [0.5])
+    return (_every(spark, NUMERIC).join(mm, "column_name", "left").join(med.select("column_name", F.col("quantile").alias("median")),
                                                        "column_name", "left")
             .select("column_name", "median", "min", "max"))
 
@@ -112,7 +115,9 @@ def transformed_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     st = long.groupBy("column_name", "transform").agg(
         F.count(F.lit(1)).alias("n"), F.covar_pop("x", "y").alias("cxy"), F.var_pop("x").alias("vx"),
         F.var_pop("y").alias("vy"))
-    return st.select("column_name", "transform", "n",
+    forms = _every(spark, list(P.SKEWED)).withColumn("transform", F.explode(F.array(*map(F.lit, ("raw", "sqrt", "cbrt", "log")))))
+    return forms.join(st, ["column_name", "transform"], "left").select(
+                     "column_name", "transform", F.coalesce("n", F.lit(0)).alias("n"),
                      F.when((F.col("vx") > 0) & (F.col("vy") > 0),
                             F.col("cxy") / F.sqrt(F.col("vx") * F.col("vy"))).alias("r"))
 
@@ -141,7 +146,8 @@ def skew_screen(spark: SparkSession, data_dir: str) -> DataFrame:
         F.var_pop("value").alias("v_raw"), F.var_pop(F.ln("value")).alias("v_log"))
     n = F.col("n").cast("double")
     adj = F.sqrt(n * (n - 1)) / (n - 2)
-    return st.select("column_name", "n",
+    return _every(spark, list(P.SKEW_SCREEN)).join(st, "column_name", "left").select(
+                     "column_name", F.coalesce("n", F.lit(0)).alias("n"),
                      F.when((F.col("n") >= 3) & (F.col("v_raw") > 0), F.col("g_raw") * adj).alias("skew_raw"),
                      F.when((F.col("n") >= 3) & (F.col("v_log") > 0), F.col("g_log") * adj).alias("skew_log"))
 

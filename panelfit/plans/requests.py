@@ -23,7 +23,7 @@ from panelfit.plans.profile import column_ranges
 from panelfit.plans.tiers import band_medians
 from panelfit.sources.tables import read_table
 
-BAND_PATTERN = r"^[0-9]+$"
+BAND_PATTERN = r"^(10|[1-9])$"
 
 
 def route(consent: Column, share_ranges: Column) -> Column:
@@ -88,7 +88,7 @@ def validated(requests: DataFrame, regions: Mapping[str, str]) -> DataFrame:
         col = f"{c}_band"
         asked = t == "coarse"
         txt = F.col(f"_b_{c}")
-        n = F.when(txt.rlike(BAND_PATTERN) & (F.length(txt) <= 3), txt.cast("int"))
+        n = F.when(txt.rlike(BAND_PATTERN), txt.cast("int"))
         ok = F.coalesce(n.between(1, P.N_BANDS), F.lit(False))
         out[col] = F.when(asked & ok, n)
         reasons.append(F.when(asked & ~ok, F.lit(f"bad_band:{col}")))

@@ -389,6 +389,8 @@ def lasso_path_fit(Sxx: np.ndarray, Sxy: np.ndarray, n: float, alphas: Sequence[
                 b[j] = new
             if max_change < tol:
                 break
+        else:
+            raise ArithmeticError(f"coordinate descent did not converge within {max_sweeps} sweeps at penalty {a}")
         out.append(b.copy())
     return out
 

@@ -165,7 +165,7 @@ def band_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count and exact median of each non-empty band over the coarse training rows."""
     p = panel(spark, data_dir)
     long = _banded_long(_coarse_training_rows(spark, data_dir), p.coarse_edges)
-    med = exact_quantiles(long, ["column_name", "band"], "value", [0.5], p.quantile_strategy())
+    med = exact_quantiles(long, ["column_name", "band"], "value", [0.5])
     counts = long.groupBy("column_name", "band").agg(F.count(F.lit(1)).alias("n_rows"))
     return counts.join(med, ["column_name", "band"]).select(
         "column_name", "band", "n_rows", F.col("quantile").alias("median"))
@@ -221,8 +221,8 @@ def example_report(spark: SparkSession, data_dir: str, year: int = 2015,
         F.bround(finite(F.col(P.TARGET)), 1).alias("actual"),
         F.bround(full.predict_expr(), 1).alias("full"),
         F.bround(minimal.predict_expr(), 1).alias("minimal"))
-    r = r.withColumn("miss_full", F.abs(F.col("full") - F.col("actual"))) \
-         .withColumn("miss_minimal", F.abs(F.col("minimal") - F.col("actual")))
+    r = r.withColumn("miss_full", F.bround(F.abs(F.col("full") - F.col("actual")), 1)) \
+         .withColumn("miss_minimal", F.bround(F.abs(F.col("minimal") - F.col("actual")), 1))
     worst = r.orderBy(F.desc("miss_full"), "area_id").limit(1).select(F.col("area_id").alias("_worst"))
     return (r.join(F.broadcast(worst), F.col("area_id") == F.col("_worst"), "left")
             .withColumn("is_worst", F.col("_worst").isNotNull()).drop("_worst")

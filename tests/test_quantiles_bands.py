@@ -14,10 +14,9 @@ from panelfit.operators.ranks import global_row_number
 VALUES = [1.0, 2.0, 2.0, 3.0, 7.0, 20.0]
 
 
-@pytest.mark.parametrize("strategy", ["percentile", "ranked"])
-def test_exact_quantiles_interpolate(spark, strategy):
+def test_exact_quantiles_interpolate(spark):
     df = spark.createDataFrame([(v,) for v in VALUES], "x double")
-    q = exact_quantiles(to_long(df, ["x"]), ["column_name"], "value", [0.1, 0.5, 0.9], strategy=strategy)
+    q = exact_quantiles(to_long(df, ["x"]), ["column_name"], "value", [0.1, 0.5, 0.9])
     got = [r["quantile"] for r in q.orderBy("i").collect()]
     assert got == pytest.approx([1.5, 2.5, 13.5])
 
@@ -29,11 +28,9 @@ def test_ranked_quantiles_with_a_hot_value_and_groups(spark):
     grp = rng.integers(0, 3, size=len(vals))
     df = spark.createDataFrame([(int(g), float(v)) for g, v in zip(grp, vals)], "g int, value double")
     probs = [0.1, 0.25, 0.5, 0.9]
-    for strategy in ("ranked", "percentile"):
-        q = exact_quantiles(df, ["g"], "value", probs, strategy=strategy, n_partitions=5).collect()
-        for r in q:
-            expect = np.quantile(vals[grp == r["g"]], probs[r["i"] - 1])
-            assert r["quantile"] == pytest.approx(expect, abs=1e-12)
+    for r in exact_quantiles(df, ["g"], "value", probs, n_partitions=5).collect():
+        expect = np.quantile(vals[grp == r["g"]], probs[r["i"] - 1])
+        assert r["quantile"] == pytest.approx(expect, abs=1e-12)
 
 
 def test_approx_quantiles_rank_bound(spark):
