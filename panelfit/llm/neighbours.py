@@ -71,30 +71,75 @@ def _vectors(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist())).reshape(len(column), -1)
 
 
+class _Block:
+    """The stored vectors of one block, each once, and the buckets in which they lie."""
+
+    def __init__(self, rows: pa.Table) -> None:
+        entries = rows["_entry"].to_numpy()
+        order = np.argsort(entries, kind="stable")
+        self.entries, self.starts = np.unique(entries[order], return_index=True)
+        self.vectors = _vectors(rows["_vector"].take(order[self.starts]).combine_chunks())
+        self.buckets, self.places = np.unique(np.array([b for b, in rows["_buckets"].to_pylist()])[order], return_inverse=True)
+
+    def nearest(self, queries: pa.RecordBatch, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Place of the query, entry and score of the best in the buckets that each query visits, ties of the last included."""
+        visits = np.stack([np.isin(self.buckets, v) for v in queries["_buckets"].to_pylist()])
+        seen = np.logical_or.reduceat(visits[:, self.places], self.starts, axis=1)
+        scores = np.where(seen, _vectors(queries["_vector"]) @ self.vectors.T, -np.inf)
+        least = np.partition(scores, -most, axis=1)[:, -most, None] if scores.shape[1] > most else -np.inf
+        query, entry = np.nonzero((scores >= least) & seen)
+        return query, self.entries[entry], scores[query, entry]
+
+
+def _ranked(most: int, together: int = 256):
+    """Rows come by block, its vectors ahead of its queries; the vectors stay in hand while the queries stream by."""
+
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, stored, block = None, [], None
+        for batch in batches:
+            numbers, asks = (batch[name].to_numpy(zero_copy_only=False) for name in ("_block", "_asks"))
+            cuts = np.flatnonzero((numbers[1:] != numbers[:-1]) | (asks[1:] != asks[:-1])) + 1
+            for start, end in zip([0, *cuts], [*cuts, len(batch)]):
+                if start < end and numbers[start] != number:
+                    number, stored, block = numbers[start], [], None
+                if start < end and not asks[start]:
+                    stored.append(batch.slice(start, end - start))
+                    continue
+                for at in range(start, end, together):
+                    block = block or _Block(pa.Table.from_batches(stored))
+                    queries = batch.slice(at, min(together, end - at))
+                    query, entry, score = block.nearest(queries, most)
+                    yield pa.record_batch([queries["_entry"].take(query), pa.array(entry), pa.array(score)], ["_query", "_entry", "score"])
+
+    return rank
+
+
 def nearest(vectors: DataFrame, is_query: str, neighbours: int = 20, id_column: str = "vec_id", vector_column: str = "embedding",
             tables: int = TABLES, projections: int = PROJECTIONS, width: float = WIDTH, probes: int = PROBES) -> DataFrame:
     """``query_id, rank, id, score``: the rows with the largest inner products found for each query row.
 
-    ``is_query`` is an SQL condition on the id. A query's own row is no candidate, equal vectors in other rows
-    are. Ties go to the smaller id. Vectors that are null or all zero, or that hold nulls, NaN or infinities,
-    take no part; all others must have one length. Ids must be unique. Other columns are ignored.
+    ``is_query`` is an SQL condition on the table's columns. A query's own row is no candidate, equal vectors in
+    other rows are. Ties go to the smaller id. Rows without an id take no part, nor do vectors that are null or
+    all zero or that hold nulls, NaN or infinities; all others must have one length. Repeated rows count once.
     """
     values = F.col(vector_column).cast("array<double>")
     sound = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(values, lambda x: x != 0)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            flat = [np.asarray(v.as_py(), float) + 0.0 for v in batch.column(1)]
-            yield pa.record_batch([batch.column(0), pa.array([f.tobytes() for f in flat], pa.binary()), pa.array([float(f @ f) for f in flat], pa.float64())],
-                                  ["_id", "_vector", "_square"])
+            flat = [np.asarray(v.as_py(), float) + 0.0 for v in batch.column(2)]
+            yield pa.record_batch([*batch.columns[:2], pa.array([f.tobytes() for f in flat], pa.binary()), pa.array([float(f @ f) for f in flat], pa.float64())],
+                                  ["_id", "_asks", "_vector", "_square"])
 
-    rows = (vectors.select(F.col(id_column).cast("long").alias("_id"), values.alias("_v")).where(sound)
-            .mapInArrow(packed, "_id long, _vector binary, _square double"))
+    rows = (vectors.where(F.col(id_column).isNotNull() & sound)
+            .select(F.col(id_column).cast("long").alias("_id"), F.coalesce(F.expr(is_query), F.lit(False)).alias("_asks"), values.alias("_v"))
+            .mapInArrow(packed, "_id long, _asks boolean, _vector binary, _square double"))
     # Rows with equal vectors are one entry; only its first ids can be among the nearest of any query.
     rows = durable(rows.withColumn("_key", F.xxhash64("_vector")))
     order = Window.partitionBy("_key", "_vector").orderBy("_id")
-    copies = durable(rows.withColumn("_copy", F.row_number().over(order)).where(F.col("_copy") <= neighbours + 1).withColumn(
-        "_entry", F.min("_id").over(Window.partitionBy("_key", "_vector"))).select("_entry", "_id", "_vector", "_square", "_copy"))
+    copies = durable(rows.withColumn("_copy", F.dense_rank().over(order)).withColumn("_again", F.col("_id").eqNullSafe(F.lag("_id").over(order)))
+                     .withColumn("_entry", F.min("_id").over(Window.partitionBy("_key", "_vector")))
+                     .where((F.col("_copy") <= neighbours + 1) & ~F.col("_again")).select("_entry", "_id", "_vector", "_square", "_copy"))
     entries = copies.where("_copy = 1").select("_entry", "_vector", "_square")
     longest, count, size = entries.agg(F.max("_square"), F.count(F.lit(1)), F.max(F.octet_length("_vector") / 8)).first()
     schema = f"query_id long, rank int, {id_column} long, score double"
@@ -123,34 +168,22 @@ def nearest(vectors: DataFrame, is_query: str, neighbours: int = 20, id_column:
     slices = F.ceil(F.count(F.lit(1)).over(Window.partitionBy("_bucket")) / BLOCK)
     index = durable(index.withColumn("_slice", F.pmod(F.xxhash64("_entry"), slices)).withColumn(
         "_block", F.pmod(F.xxhash64("_bucket", "_slice"), F.lit(blocks))))
-    where = index.groupBy("_bucket", "_block").agg(F.count(F.lit(1)).alias("_rows")).drop("_rows")
-    asked = rows.where(F.expr(is_query.replace(id_column, "_id")))
+    where = index.select("_bucket", "_block").distinct()
+    asked = rows.where("_asks")
     queries = durable(asked.groupBy("_key", "_vector").agg(F.min("_id").alias("_query")).select("_query", "_vector", "_key"))
     probed = (queries.select("_query", "_vector").mapInArrow(visiting, "_query long, _vector binary, _buckets array<long>")
               .select("_query", F.explode(F.array_distinct("_buckets")).alias("_bucket")).join(where, "_bucket")
               .groupBy("_query", "_block").agg(F.collect_list("_bucket").alias("_buckets")).join(queries, "_query"))
 
-    def rank(asking: pa.Table, held: pa.Table) -> pa.Table:
-        out = []
-        if len(asking) and len(held):
-            entry, bucket = held["_entry"].to_numpy(), held["_bucket"].to_numpy()
-            scores = _vectors(asking["_vector"].combine_chunks()) @ _vectors(held["_vector"].combine_chunks()).T
-            for query, visited, row in zip(asking["_query"].to_pylist(), asking["_buckets"].to_pylist(), scores):
-                open_ = np.flatnonzero(np.isin(bucket, visited))
-                _, first = np.unique(entry[open_], return_index=True)
-                open_ = open_[first]
-                best = open_[np.lexsort((entry[open_], -row[open_]))[: neighbours + 1]]
-                out += [(query, e, s) for e, s in zip(entry[best].tolist(), row[best].tolist())]
-        return pa.table([pa.array([o[i] for o in out], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.float64()))],
-                        ["_query", "_entry", "score"])
-
-    held = index.select(F.col("_block").alias("_held"), "_entry", "_vector", "_bucket")
-    found = (probed.groupBy("_block").cogroup(held.groupBy("_held")).applyInArrow(rank, "_query long, _entry long, score double")
+    meeting = index.select("_block", F.lit(False).alias("_asks"), "_entry", "_vector", F.array("_bucket").alias("_buckets")).unionByName(
+        probed.select("_block", F.lit(True).alias("_asks"), F.col("_query").alias("_entry"), "_vector", "_buckets"))
+    found = (meeting.repartition("_block").sortWithinPartitions("_block", "_asks")
+             .mapInArrow(_ranked(neighbours + 1), "_query long, _entry long, score double")
              .groupBy("_query", "_entry").agg(F.max("score").alias("score")))
     nearest_first = Window.partitionBy("_query").orderBy(F.desc("score"), "_entry")
     found = found.withColumn("_place", F.row_number().over(nearest_first)).where(F.col("_place") <= neighbours + 1)
     listed = found.join(copies.select("_entry", F.col("_id").alias("_near")), "_entry").select("_query", "_near", "score")
-    each = asked.join(queries.select("_query", F.col("_vector"), "_key"), ["_key", "_vector"]).select("_id", "_query")
+    each = asked.join(queries, ["_key", "_vector"]).select("_id", "_query").distinct()
     best = Window.partitionBy("_id").orderBy(F.desc("score"), "_near")
     return (each.join(listed, "_query").where("_id <> _near").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= neighbours)
             .select(F.col("_id").alias("query_id"), "rank", F.col("_near").alias(id_column), "score"))

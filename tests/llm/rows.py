@@ -17,4 +17,9 @@ def table(spark: SparkSession, texts: list[str | None]) -> DataFrame:
     return spark.createDataFrame(rows, SCHEMA).repartition(3)
 
 
+def twice(df: DataFrame) -> DataFrame:
+    """Every row repeated, and one more row that has no id."""
+    return df.unionByName(df).unionByName(df.limit(1).selectExpr(f"cast(null as long) as {df.columns[0]}", *df.columns[1:]))
+
+
 ODD = [None, "", " ", "\n\t \r", "a", "a", " a ", "a b c", "A B  C", "é ß ﬁ 漢字 \U0001f600 x", "0" * 5000, "word " * 4000]

@@ -5,7 +5,7 @@ import numpy as np
 from panelfit.llm.language import identify_language
 from panelfit.llm.neighbours import nearest
 from panelfit.llm.quality import isotonic, score_quality
-from tests.llm.rows import ODD, table, words
+from tests.llm.rows import ODD, table, twice, words
 
 
 def test_quality_is_learned_from_text_alone(spark):
@@ -59,3 +59,5 @@ def test_nearest_match_all_inner_products(spark):
         recalls.append(len({i for i, _ in found[query]} & set(want)) / 20)
     assert np.mean(recalls) >= 0.9 and set(found) == set(range(0, 900, 20))
     assert nearest(rows.limit(0), "vec_id % 20 = 0").count() == 0
+    again = nearest(twice(rows), "vec_id % 20 = 0").collect()
+    assert len(again) == 20 * len(found) and {(r.query_id, r.vec_id) for r in again} == {(q, i) for q, near in found.items() for i, _ in near}
