@@ -100,9 +100,9 @@ def normalised(text: Column) -> Column:
 def find_exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Group documents of equal text: ``id, keep_id, group_size, kept, text_sha256``, one row per input row.
 
-    Ids must be unique integers; other columns are ignored. The smallest id of a group stays. Documents
-    that are null, empty or empty but for white space are normalised like any other ("" and " " differ).
-    An empty table gives an empty result.
+    Ids are integers; other columns are ignored. The smallest id of a group stays. Documents that are null,
+    empty or empty but for white space are normalised like any other ("" and " " differ). Rows that repeat id
+    and text stay or go together. Rows without an id stay. An empty table gives an empty result.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("_id"), normalised(F.col(text_column)).alias("_text"))
     prints = durable(texts.mapInArrow(_fingerprinted, "_id long, _print long, _bytes long, text_sha256 string"))
@@ -110,7 +110,7 @@ def find_exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: s
     alone, shared = grouped.where("_size = 1"), grouped.where("_size > 1")
 
     slices = F.ceil(F.col("_size") / COMPARED_TOGETHER).cast("int")
-    leads = F.col("_id") == F.col("_first")
+    leads = F.col("_id").eqNullSafe(F.col("_first"))
     compared = (texts.join(shared.select("_id", "_first", "_size"), "_id")
                 .withColumn("_lead", leads)
                 .withColumn("_slice", F.explode(F.when(leads, F.sequence(F.lit(0), slices - 1))
@@ -118,7 +118,8 @@ def find_exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: s
                 .withColumn("_group", F.concat_ws(":", "_first", "_slice"))
                 .repartition("_group").sortWithinPartitions("_group", F.desc("_lead"))
                 .select("_id", "_group", "_lead", "_text")
-                .mapInArrow(_compared, "_id long, _same boolean"))
+                .mapInArrow(_compared, "_id long, _same boolean")
+                .groupBy("_id").agg(F.min("_same").alias("_same")))  # repeated rows were compared more than once
     # A text that only shares the fingerprint of its group goes by its SHA-256 from here on.
     settled = (shared.join(compared, "_id", "left")
                .withColumn("_variant", F.when(F.col("_same") | leads, "").otherwise(F.col("text_sha256")))

@@ -193,8 +193,9 @@ def find_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
     Two documents link when the Jaccard similarity of their shingle sets is ``percent`` hundredths or more;
     no link is lost. A component is named by its smallest id. Null and empty texts and texts of white space
-    have no shingles and link with nothing. Ids must be unique integers; other columns are ignored. An empty
-    table gives an empty result.
+    have no shingles and link with nothing. Ids are integers; other columns are ignored. Repeated rows stay
+    repeated, in one component. A row without an id gets the component of its text. An empty table gives an
+    empty result.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("_id"), F.col(text_column).alias("_text"))
     sketches = texts.mapInArrow(_sketched(shingle_words, percent), "_id long, _class long, n_shingles long, _shared long")
@@ -202,7 +203,7 @@ def find_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: st
     classes = grouped.where("_id = _first and _class is not null")
     parts = connected_components(_links(texts, classes, shingle_words, percent))
     named = (parts.join(classes.select(F.col("_class").alias("node"), "_first"), "node")
-             .withColumn("component_id", F.min("_first").over(Window.partitionBy("component"))).select("_first", "component_id"))
+             .withColumn("component_id", F.min("_first").over(Window.partitionBy("component"))).select("_first", "component_id").distinct())
     return lookup(grouped, named, "_first", "_id").select(
         F.col("_id").alias(id_column), "n_shingles", F.coalesce("component_id", "_first").alias("component_id"))
 

@@ -99,13 +99,19 @@ def _valid(match: Column, kind: Column) -> Column:
 
 
 def propose_spans(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """``_id, kind, start, end, match, before`` of every valid match; code points, end exclusive."""
-    pieces = docs.select(F.col(id_column).alias("_id"), F.explode(F.concat(*(_pieces(F.col(text_column), k) for k in KINDS))).alias("_p"))
-    order = Window.partitionBy("_id", "kind").orderBy("place")
-    placed = pieces.select("_id", "_p.*").withColumn("end", F.sum("length").over(order))
+    """``_id, _print, kind, start, end, match, before`` of every valid match; code points, end exclusive.
+
+    Id and fingerprint of the text name a document, so a repeated id mixes no places; repeated rows count once.
+    """
+    pieces = docs.select(F.col(id_column).alias("_id"), F.xxhash64(text_column).alias("_print"),
+                         F.explode(F.concat(*(_pieces(F.col(text_column), k) for k in KINDS))).alias("_p"))
+    order = Window.partitionBy("_id", "_print", "kind").orderBy("place")
+    placed = (pieces.select("_id", "_print", "_p.*")
+              .withColumn("_new", ~F.col("place").eqNullSafe(F.lag("place").over(order)))
+              .withColumn("end", F.sum(F.when(F.col("_new"), F.col("length"))).over(order)).where("_new"))
     width = F.length("match")
     return (placed.where(_valid(F.col("match"), F.col("kind")))
-            .select("_id", "kind", (F.col("end") - width).alias("start"), "end", "match",
+            .select("_id", "_print", "kind", (F.col("end") - width).alias("start"), "end", "match",
                     F.lower(F.expr("right(left(before, length(before) - length(match)), 40)")).alias("before")))
 
 
@@ -147,40 +153,50 @@ def estimate_reliability(patterns: list[tuple], rounds: int = 50) -> dict[tuple,
     return posterior
 
 
-def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``id, kind, start, end, match, confidence``: the spans of personal data, one row each.
-
-    Null and empty texts have none. Ids must be unique; other columns are ignored. Further kinds that
-    overlap a base span or that the classifier doubts are left out.
-    """
+def _accepted_spans(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """The proposed spans that stay, with their confidence."""
     voted = durable(_votes(propose_spans(docs, id_column, text_column)))
     keys = ["kind", "width", *LABELERS]
     counts = [tuple(r) for r in voted.groupBy(*keys).count().collect()]
     table = docs.sparkSession.createDataFrame([(*k, p) for k, p in estimate_reliability(counts).items()],
                                               "kind string, width int, form int, gazetteer int, context int, confidence double")
     base = F.col("kind").isin([k.name for k in BASE_KINDS])
-    by_start = Window.partitionBy("_id").orderBy("start", "end", "kind")
+    by_start = Window.partitionBy("_id", "_print").orderBy("start", "end", "kind")
     ahead = F.max(F.when(base, F.col("end"))).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     after = F.min(F.when(base, F.col("start"))).over(by_start.rowsBetween(1, Window.unboundedFollowing))
     return (voted.join(F.broadcast(table), keys).withColumn("_ahead", ahead).withColumn("_after", after)
             .where(base | ((F.col("confidence") >= ACCEPTED) & (F.coalesce("_ahead", F.lit(0)) <= F.col("start"))
                            & (F.col("_after").isNull() | (F.col("_after") >= F.col("end")))))
-            .select(F.col("_id").alias(id_column), "kind", "start", "end", "match", F.when(base, 1.0).otherwise(F.col("confidence")).alias("confidence")))
+            .withColumn("confidence", F.when(base, 1.0).otherwise(F.col("confidence"))))
+
+
+def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``id, kind, start, end, match, confidence``: the spans of personal data, one row each.
+
+    Null and empty texts have none. Repeated rows give their spans once; other columns are ignored. Further
+    kinds that overlap a base span or that the classifier doubts are left out.
+    """
+    return _accepted_spans(docs, id_column, text_column).select(
+        F.col("_id").alias(id_column), "kind", "start", "end", "match", "confidence")
 
 
 def mask_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents with each span replaced by its kind in brackets, such as ``[email]``; columns stay as they are."""
-    found = find_personal_data(docs.select(id_column, text_column), id_column, text_column)
-    before = F.max("end").over(Window.partitionBy(id_column).orderBy("start", "end", "kind").rowsBetween(Window.unboundedPreceding, -1))
+    """The documents with each span replaced by its kind in brackets, such as ``[email]``.
+
+    Rows and columns stay as they are, repeated rows and rows without an id too.
+    """
+    found = _accepted_spans(docs, id_column, text_column)
+    before = F.max("end").over(Window.partitionBy("_id", "_print").orderBy("start", "end", "kind").rowsBetween(Window.unboundedPreceding, -1))
     marks = (found.withColumn("_from", F.coalesce(before, F.lit(0))).where(F.col("end") > F.col("_from"))
-             .groupBy(F.col(id_column).alias("_id"))
+             .groupBy("_id", "_print")
              .agg(F.sort_array(F.collect_list(F.struct("start", "end", "_from", "kind"))).alias("_marks")))
     text = F.col(text_column)
     parts = F.transform("_marks", lambda m: F.concat(
         F.substring(text, m["_from"].cast("int") + 1, F.greatest(m["start"] - m["_from"], F.lit(0)).cast("int")), F.lit("["), m["kind"], F.lit("]")))
     rest = F.substring(text, F.element_at("_marks", -1)["end"].cast("int") + 1, F.length(text))
     masked = F.when(F.col("_marks").isNull(), text).otherwise(F.concat(F.array_join(parts, ""), rest))
-    return docs.join(marks, docs[id_column] == marks["_id"], "left").withColumn(text_column, masked).select(docs.columns)
+    own = docs[id_column].eqNullSafe(marks["_id"]) & (F.xxhash64(docs[text_column]) == marks["_print"])
+    return docs.join(marks, own, "left").withColumn(text_column, masked).select(docs.columns)
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from panelfit.llm.components import connected_components
 from panelfit.llm.exact_dedup import BASES, PRIME, _chunk_weights, combine, find_exact_copies, fingerprints
 from panelfit.llm.near_dedup import find_near_copies, link_block
 from panelfit.llm.shingles import shingle_sets
-from tests.llm.rows import ODD, table, words
+from tests.llm.rows import ODD, table, twice, words
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +54,16 @@ def test_large_group_of_copies_is_compared_in_slices(spark):
     assert {(r.keep_id, r.group_size) for r in found} == {(0, 700), (700, 1)}
 
 
+def test_repeated_rows_stay_or_go_together(spark):
+    texts = some_texts()[:40] + ["same text"] * 3
+    exact = {r.doc_id: (r.keep_id, 2 * r.group_size, r.kept) for r in find_exact_copies(table(spark, texts)).collect()}
+    found = find_exact_copies(twice(table(spark, texts))).where("doc_id is not null").collect()
+    assert len(found) == 2 * len(texts) and all(exact[r.doc_id] == (r.keep_id, r.group_size, r.kept) for r in found)
+    near = {tuple(r) for r in find_near_copies(table(spark, texts)).collect()}
+    found = find_near_copies(twice(table(spark, texts))).where("doc_id is not null").collect()
+    assert len(found) == 2 * len(texts) and set(map(tuple, found)) == near
+
+
 def word_sets(texts):
     sets = []
     for text in texts:

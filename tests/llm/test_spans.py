@@ -8,7 +8,7 @@ from panelfit.llm.byte_bpe import default_ranks
 from panelfit.llm.licences import find_licences
 from panelfit.llm.personal_data import find_personal_data, mask_personal_data
 from panelfit.llm.secrets import find_secrets
-from tests.llm.rows import ODD, table
+from tests.llm.rows import ODD, table, twice
 
 PERSONAL = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
@@ -50,6 +50,10 @@ def test_masking_and_further_kinds(spark):
     assert [masked[i].text for i in range(3)] == [None, "", "call me: [phone] or [email]."]
     assert "123-45-6789" not in masked[3].text and masked[4].text == texts[4]
     assert masked[0].asDict().keys() == {*table(spark, texts).columns}
+    again = mask_personal_data(twice(table(spark, texts))).where("doc_id is not null").collect()
+    assert len(again) == 2 * len(texts) and all(r == masked[r.doc_id] for r in again)
+    mixed = spark.createDataFrame([(1, "write to a.b@c.com"), (1, "mail x@y.org, then z@y.org"), (None, "z@y.org")], "doc_id long, text string")
+    assert {r.text for r in mask_personal_data(mixed).collect()} == {"write to [email]", "mail [email], then [email]", "[email]"}
 
 
 def test_base_secrets_match_a_plain_search(spark):
