@@ -2,7 +2,8 @@
 
 ``STAGES`` lists the steps in order. Each takes (spark, docs, data_dir) and returns the documents that it
 keeps, with their columns unchanged; the last returns packed pieces. ``run`` stores every step's result in
-the shared checkpoint folder and hands the stored table on.
+the shared checkpoint folder and hands the stored table on. A row without ``doc_id`` leaves in the first
+stage, since no later decision could name it; rows that repeat id and text stay or go together.
 """
 
 from __future__ import annotations
