@@ -25,8 +25,8 @@ PROJECTIONS = 4
 #: Slot width as a share of the longest vector's length.
 WIDTH = 1.5
 PROBES = 24
-#: Vectors of one block, the unit in which buckets meet queries.
-BLOCK = 4000
+#: Queries that one task holds at a time, and tasks over which the entries are dealt for them.
+SLICE, PARTS = 4096, 16
 
 
 def probe_order(place: np.ndarray, probes: int) -> list[np.ndarray]:
@@ -71,47 +71,69 @@ def _vectors(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist())).reshape(len(column), -1)
 
 
-class _Block:
-    """The stored vectors of one block, each once, and the buckets in which they lie."""
+def _lists(values: np.ndarray) -> pa.ListArray:
+    """One list for each row of a matrix."""
+    return pa.ListArray.from_arrays(np.arange(0, values.size + 1, values.shape[1], dtype=np.int32), values.ravel())
+
+
+class _Search:
+    """The queries of one slice, the buckets that each visits, and the best entries that each has met so far."""
+
+    def __init__(self, rows: pa.Table, most: int) -> None:
+        self.ids, self.vectors, self.most = rows["_id"].to_numpy(), _vectors(rows["_vector"].combine_chunks()), most
+        buckets = rows["_buckets"].combine_chunks()
+        keys, visitors = buckets.flatten().to_numpy(), np.repeat(np.arange(len(rows)), buckets.value_lengths().to_numpy())
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.visitors = keys[order], visitors[order]
+        self.best = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+        self.least = np.full(len(rows), -np.inf)
+
+    def meet(self, rows: pa.RecordBatch) -> None:
+        """Rank the given entries for those queries that visit one of their buckets."""
+        buckets, places = np.unique(rows["_buckets"].flatten().to_numpy(), return_inverse=True)
+        order = np.argsort(places, kind="stable")
+        bounds, owners = np.searchsorted(places[order], np.arange(len(buckets) + 1)), order // (len(places) // len(rows))
+        starts, ends = np.searchsorted(self.keys, buckets), np.searchsorted(self.keys, buckets, "right")
+        met = np.zeros((len(self.ids), len(rows)), bool)
+        for b in np.flatnonzero(ends > starts):
+            met[np.ix_(self.visitors[starts[b] : ends[b]], owners[bounds[b] : bounds[b + 1]])] = True
+        scores = self.vectors @ _vectors(rows["_vector"]).T
+        query, entry = np.nonzero(met & (scores >= self.least[:, None]))
+        query, entry, score = map(np.concatenate, zip(self.best, (query, rows["_id"].to_numpy()[entry], scores[query, entry])))
+        order = np.lexsort((entry, -score, query))
+        rank = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+        kept, last = order[rank < self.most], order[rank == self.most - 1]
+        self.best = query[kept], entry[kept], score[kept]
+        self.least[query[last]] = score[last]
+
+
+def _searched(most: int, together: int = 256):
+    """Rows come by slice and part, queries first; these stay in hand while the part's entries stream by."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, asking, running = None, [], None
+
+        def results() -> Iterator[pa.RecordBatch]:
+            if running:
+                query, entry, score = running.best
+                yield pa.record_batch([pa.array(running.ids[query]), pa.array(entry), pa.array(score)], ["_query", "_entry", "score"])
 
-    def __init__(self, rows: pa.Table) -> None:
-        entries = rows["_entry"].to_numpy()
-        order = np.argsort(entries, kind="stable")
-        self.entries, self.starts = np.unique(entries[order], return_index=True)
-        self.vectors = _vectors(rows["_vector"].take(order[self.starts]).combine_chunks())
-        self.buckets, self.places = np.unique(np.array([b for b, in rows["_buckets"].to_pylist()])[order], return_inverse=True)
-
-    def nearest(self, queries: pa.RecordBatch, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Place of the query, entry and score of the best in the buckets that each query visits, ties of the last included."""
-        visits = np.stack([np.isin(self.buckets, v) for v in queries["_buckets"].to_pylist()])
-        seen = np.logical_or.reduceat(visits[:, self.places], self.starts, axis=1)
-        scores = np.where(seen, _vectors(queries["_vector"]) @ self.vectors.T, -np.inf)
-        least = np.partition(scores, -most, axis=1)[:, -most, None] if scores.shape[1] > most else -np.inf
-        query, entry = np.nonzero((scores >= least) & seen)
-        return query, self.entries[entry], scores[query, entry]
-
-
-def _ranked(most: int, together: int = 256):
-    """Rows come by block, its vectors ahead of its queries; the vectors stay in hand while the queries stream by."""
-
-    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, stored, block = None, [], None
         for batch in batches:
-            numbers, asks = (batch[name].to_numpy(zero_copy_only=False) for name in ("_block", "_asks"))
-            cuts = np.flatnonzero((numbers[1:] != numbers[:-1]) | (asks[1:] != asks[:-1])) + 1
+            groups, asks = batch["_group"].to_numpy(), batch["_asks"].to_numpy(zero_copy_only=False)
+            cuts = np.flatnonzero((groups[1:] != groups[:-1]) | (asks[1:] != asks[:-1])) + 1
             for start, end in zip([0, *cuts], [*cuts, len(batch)]):
-                if start < end and numbers[start] != number:
-                    number, stored, block = numbers[start], [], None
-                if start < end and not asks[start]:
-                    stored.append(batch.slice(start, end - start))
-                    continue
-                for at in range(start, end, together):
-                    block = block or _Block(pa.Table.from_batches(stored))
-                    queries = batch.slice(at, min(together, end - at))
-                    query, entry, score = block.nearest(queries, most)
-                    yield pa.record_batch([queries["_entry"].take(query), pa.array(entry), pa.array(score)], ["_query", "_entry", "score"])
+                if start < end and groups[start] != group:
+                    yield from results()
+                    group, asking, running = groups[start], [], None
+                if start < end and asks[start]:
+                    asking.append(batch.slice(start, end - start))
+                elif asking:
+                    running = running or _Search(pa.Table.from_batches(asking), most)
+                    for at in range(start, end, together):
+                        running.meet(batch.slice(at, min(together, end - at)))
+        yield from results()
 
-    return rank
+    return search
 
 
 def nearest(vectors: DataFrame, is_query: str, neighbours: int = 20, id_column: str = "vec_id", vector_column: str = "embedding",
@@ -146,14 +168,13 @@ def nearest(vectors: DataFrame, is_query: str, neighbours: int = 20, id_column:
     if not count:
         return vectors.sparkSession.createDataFrame([], schema)
     hashing = Hashing(int(size), longest**0.5, tables, projections, width)
-    blocks = -(-count * tables // BLOCK)
 
     def stored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
                 slots = np.floor(hashing.places(_vectors(batch.column(1)), True)).astype(np.int64)
-                for t in range(tables):
-                    yield pa.record_batch([batch.column(0), batch.column(1), pa.array(hashing.bucket(t, slots[t]))], ["_entry", "_vector", "_bucket"])
+                buckets = np.stack([hashing.bucket(t, slots[t]) for t in range(tables)], axis=1)
+                yield pa.record_batch([*batch.columns, _lists(buckets)], ["_id", "_vector", "_buckets"])
 
     def visiting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -161,25 +182,21 @@ def nearest(vectors: DataFrame, is_query: str, neighbours: int = 20, id_column:
                 places = hashing.places(_vectors(batch.column(1)), False)
                 visited = [[int(hashing.bucket(t, np.floor(row).astype(np.int64) + move)) for t in range(tables)
                             for row in [places[t, i]] for move in probe_order(row - np.floor(row), probes)] for i in range(len(batch))]
-                yield pa.record_batch([batch.column(0), batch.column(1), pa.array(visited, pa.list_(pa.int64()))], ["_query", "_vector", "_buckets"])
-
-    index = entries.select("_entry", "_vector").mapInArrow(stored, "_entry long, _vector binary, _bucket long")
-    # A bucket goes to one block; one with more vectors than a block holds is dealt to several.
-    slices = F.ceil(F.count(F.lit(1)).over(Window.partitionBy("_bucket")) / BLOCK)
-    index = durable(index.withColumn("_slice", F.pmod(F.xxhash64("_entry"), slices)).withColumn(
-        "_block", F.pmod(F.xxhash64("_bucket", "_slice"), F.lit(blocks))))
-    where = index.select("_bucket", "_block").distinct()
+                yield pa.record_batch([*batch.columns, pa.array(visited, pa.list_(pa.int64()))], ["_id", "_vector", "_buckets"])
+
+    bucketed = "_id long, _vector binary, _buckets array<long>"
     asked = rows.where("_asks")
     queries = durable(asked.groupBy("_key", "_vector").agg(F.min("_id").alias("_query")).select("_query", "_vector", "_key"))
-    probed = (queries.select("_query", "_vector").mapInArrow(visiting, "_query long, _vector binary, _buckets array<long>")
-              .select("_query", F.explode(F.array_distinct("_buckets")).alias("_bucket")).join(where, "_bucket")
-              .groupBy("_query", "_block").agg(F.collect_list("_bucket").alias("_buckets")).join(queries, "_query"))
-
-    meeting = index.select("_block", F.lit(False).alias("_asks"), "_entry", "_vector", F.array("_bucket").alias("_buckets")).unionByName(
-        probed.select("_block", F.lit(True).alias("_asks"), F.col("_query").alias("_entry"), "_vector", "_buckets"))
-    found = (meeting.repartition("_block").sortWithinPartitions("_block", "_asks")
-             .mapInArrow(_ranked(neighbours + 1), "_query long, _entry long, score double")
-             .groupBy("_query", "_entry").agg(F.max("score").alias("score")))
+    slices = max(1, -(-queries.count() // SLICE))
+    # A group is one slice of the queries and one part of the entries.
+    part = F.pmod(F.xxhash64("_id"), F.lit(PARTS))
+    every_part = F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda p: F.pmod(F.xxhash64("_id"), F.lit(slices)) * PARTS + p)
+    every_slice = F.transform(F.sequence(F.lit(0), F.lit(slices - 1)), lambda s: s * PARTS + part)
+    asking = queries.select("_query", "_vector").mapInArrow(visiting, bucketed).select("*", F.lit(True).alias("_asks"), F.explode(every_part).alias("_group"))
+    held = (entries.select("_entry", "_vector").mapInArrow(stored, bucketed)
+            .select("*", F.lit(False).alias("_asks"), F.explode(every_slice).alias("_group")))
+    found = (asking.unionByName(held).repartition("_group").sortWithinPartitions("_group", F.desc("_asks"))
+             .mapInArrow(_searched(neighbours + 1), "_query long, _entry long, score double"))
     nearest_first = Window.partitionBy("_query").orderBy(F.desc("score"), "_entry")
     found = found.withColumn("_place", F.row_number().over(nearest_first)).where(F.col("_place") <= neighbours + 1)
     listed = found.join(copies.select("_entry", F.col("_id").alias("_near")), "_entry").select("_query", "_near", "score")
