@@ -10,80 +10,32 @@ from __future__ import annotations
 import math
 from statistics import NormalDist
 
-_EPS = 1e-15
-_TINY = 1e-300
-
-
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction for the regularised incomplete beta (modified Lentz)."""
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > _TINY else _TINY)
-    h = d
-    for m in range(1, 10000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        step = d * c
-        h *= step
-        if abs(step - 1.0) < _EPS:
-            break
-    return h
 
 
-def betainc(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    log_front = (math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                 + a * math.log(x) + b * math.log1p(-x))
-    front = math.exp(log_front)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
+def _beta_fraction(a: float, b: float, x: float) -> float:
+    """The continued fraction of the incomplete beta function (DLMF 8.17.22), worked out from its far end.
 
+    The depth doubles until the value stays the same.
+    """
+    depth, last, value = 32, math.nan, 0.0
+    while not math.isclose(value, last, rel_tol=1e-15) and depth < 2**20:
+        last, value = value, 1.0
+        for m in range(depth, -1, -1):
+            odd = -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1))
+            even = m * (b - m) * x / ((a + 2 * m - 1) * (a + 2 * m)) if m else 0.0
+            value = 1.0 + even / (1.0 + odd / value) if m else 1.0 + odd / value
+        depth *= 2
+    return 1.0 / value
 
-def gammainc_upper(a: float, x: float) -> float:
-    """Regularised upper incomplete gamma Q(a, x)."""
-    if x <= 0.0:
-        return 1.0
-    if x < a + 1.0:
-        term = total = 1.0 / a
-        ap = a
-        for _ in range(100000):
-            ap += 1.0
-            term *= x / ap
-            total += term
-            if abs(term) < abs(total) * _EPS:
-                break
-        return max(0.0, 1.0 - total * math.exp(-x + a * math.log(x) - math.lgamma(a)))
-    b = x + 1.0 - a
-    c = 1.0 / _TINY
-    d = 1.0 / b
-    h = d
-    for i in range(1, 100000):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = b + an / c
-        c = c if abs(c) > _TINY else _TINY
-        step = d * c
-        h *= step
-        if abs(step - 1.0) < _EPS:
-            break
-    return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
+
+def betainc(a: float, b: float, x: float) -> float:
+    """Regularised incomplete beta I_x(a, b)."""
+    if x <= 0.0 or x >= 1.0:
+        return float(x >= 1.0)
+    if x > (a + 1.0) / (a + b + 2.0):
+        return 1.0 - betainc(b, a, 1.0 - x)
+    scale = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
+    return math.exp(scale) * _beta_fraction(a, b, x) / a
 
 
 def t_sf_two_sided(t: float, df: float) -> float:
@@ -135,13 +87,19 @@ def f_sf(f: float, d1: float, d2: float) -> float:
     return betainc(d2 / 2.0, d1 / 2.0, d2 / (d2 + d1 * f))
 
 
-def chi2_sf(x: float, df: float) -> float:
-    """Upper tail P(X > x) of chi-squared with ``df`` degrees of freedom."""
+def chi2_sf(x: float, df: int) -> float:
+    """Upper tail P(X > x) of chi-squared with a whole number of degrees of freedom.
+
+    Starts from one or two degrees and adds the term that each two more bring (DLMF 8.8.6).
+    """
     if x is None or math.isnan(x) or df <= 0:
-        return float("nan")
-    if math.isinf(x):
-        return 0.0
-    return gammainc_upper(df / 2.0, x / 2.0)
+        return math.nan
+    if x <= 0 or math.isinf(x):
+        return float(x <= 0)
+    half, odd = x / 2.0, df % 2
+    tail = math.erfc(math.sqrt(half)) if odd else math.exp(-half)
+    steps = (k + odd / 2.0 for k in range(1 - odd, df // 2))
+    return min(1.0, tail + sum(math.exp(s * math.log(half) - half - math.lgamma(s + 1.0)) for s in steps))
 
 
 def norm_ppf(q: float) -> float:

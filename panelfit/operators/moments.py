@@ -114,7 +114,7 @@ def _encode_keys(b: pa.RecordBatch, n_keys: int, sel: np.ndarray) -> tuple[dict,
     return uniq, codes
 
 
-def _partial_vector(X: np.ndarray) -> np.ndarray:
+def partial_vector(X: np.ndarray) -> np.ndarray:
     k = X.shape[1]
     iu = np.triu_indices(k)
     C = X.T @ X
@@ -133,7 +133,7 @@ def _block_sums(blocks: Sequence[tuple[int, int]]):
                 if mask.any():
                     X = np.column_stack([b.column(col + j).to_numpy(zero_copy_only=False)[mask]
                                          for j in range(k)]).astype(float)
-                    acc[bi] += _partial_vector(X)
+                    acc[bi] += partial_vector(X)
                 col += k + 1
         ids, idx, vals = [], [], []
         for bi, vec in enumerate(acc):

@@ -108,28 +108,37 @@ def residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     return residual_rows(spark, data_dir)
 
 
-def _skewtest_z(b1: float, n: float) -> float:
-    y = b1 * math.sqrt(((n + 1) * (n + 3)) / (6.0 * (n - 2)))
-    beta2 = (3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3)) / ((n - 2.0) * (n + 5) * (n + 7) * (n + 9))
-    w2 = -1.0 + math.sqrt(2 * (beta2 - 1))
-    delta = 1.0 / math.sqrt(0.5 * math.log(w2))
-    alpha = math.sqrt(2.0 / (w2 - 1))
-    y = 1.0 if y == 0 else y
-    return delta * math.log(y / alpha + math.sqrt((y / alpha) ** 2 + 1))
-
-
-def _kurtosistest_z(b2: float, n: float) -> float:
-    e = 3.0 * (n - 1) / (n + 1)
-    varb2 = 24.0 * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1.0) * (n + 3) * (n + 5))
-    x = (b2 - e) / math.sqrt(varb2)
-    sqrtbeta1 = 6.0 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * math.sqrt((6.0 * (n + 3) * (n + 5)) / (n * (n - 2) * (n - 3)))
-    a = 6.0 + 8.0 / sqrtbeta1 * (2.0 / sqrtbeta1 + math.sqrt(1 + 4.0 / (sqrtbeta1 ** 2)))
-    term1 = 1 - 2 / (9.0 * a)
-    denom = 1 + x * math.sqrt(2 / (a - 4.0))
-    if denom == 0:
-        return float("nan")
-    term2 = math.copysign(1.0, denom) * ((1 - 2.0 / a) / abs(denom)) ** (1 / 3.0)
-    return (term1 - term2) / math.sqrt(2 / (9.0 * a))
+def skewness_score(skew: float, n: float) -> float:
+    """The skewness of n normal values as a standard normal score (D'Agostino 1970)."""
+    spread = 6 * (n - 2) / ((n + 1) * (n + 3))
+    tails = 3 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
+    bend = math.sqrt(2 * tails - 2) - 1
+    return math.asinh(skew * math.sqrt((bend - 1) / (2 * spread))) / math.sqrt(math.log(bend) / 2)
+
+
+def kurtosis_score(kurtosis: float, n: float) -> float:
+    """The kurtosis of n normal values as a standard normal score (Anscombe and Glynn 1983)."""
+    spread = 24 * n * (n - 2) * (n - 3) / ((n + 1) ** 2 * (n + 3) * (n + 5))
+    lean = 6 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * math.sqrt(6 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
+    freedom = 6 + 8 / lean * (2 / lean + math.sqrt(1 + 4 / lean**2))
+    away = (kurtosis - 3 * (n - 1) / (n + 1)) / math.sqrt(spread)
+    root = math.cbrt((1 - 2 / freedom) / (1 + away * math.sqrt(2 / (freedom - 4))))
+    return (1 - 2 / (9 * freedom) - root) * math.sqrt(9 * freedom / 2)
+
+
+def residual_acf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Autocorrelation of the full tier's training residuals by lag in years, within areas.
+
+    An area has at most one row a year, so its residuals fit one list.
+    """
+    rows = residual_rows(spark, data_dir).select("area_id", F.struct("Year", "resid").alias("r"))
+    pairs = (rows.groupBy("area_id").agg(F.collect_list("r").alias("all"))
+             .select("all", F.explode("all").alias("a"))
+             .select("a", F.explode(F.filter("all", lambda r: r["Year"] > F.col("a.Year"))).alias("b")))
+    square = rows.agg(F.avg(F.col("r.resid") * F.col("r.resid"))).first()[0]
+    return (pairs.groupBy((F.col("b.Year") - F.col("a.Year")).cast("int").alias("lag"))
+            .agg(F.count(F.lit(1)).alias("n_pairs"), F.avg(F.col("a.resid") * F.col("b.resid")).alias("_product"))
+            .select("lag", "n_pairs", F.when(F.lit(bool(square)), F.col("_product") / F.lit(square or 1.0)).alias("acf")))
 
 
 def residual_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +154,7 @@ def residual_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     skew = float(row["sk"])
     kurt = float(row["ku"]) + 3.0
     jb = n / 6.0 * (skew ** 2 + (kurt - 3.0) ** 2 / 4.0)
-    k2 = _skewtest_z(skew, n) ** 2 + _kurtosistest_z(kurt, n) ** 2
+    k2 = skewness_score(skew, n) ** 2 + kurtosis_score(kurt, n) ** 2
     dw = float(row["dd"] or 0.0) / float(row["ee"])
     out = (int(n), skew, kurt, jb, dist.chi2_sf(jb, 2), k2, dist.chi2_sf(k2, 2), dw)
     return frame(spark, [out], "n_obs bigint, skew double, kurtosis double, jarque_bera double, jb_pvalue double, "

@@ -12,26 +12,46 @@ from panelfit.operators.features import guarded_log, guarded_sqrt, one_hot_level
 from panelfit.operators.splits import is_test as split_is_test
 from panelfit.operators.splits import key_hash
 from panelfit.plans.panel import panel
+from panelfit.session import new_shared_dir
 
 
 def clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current, validated row per (area_id, Year).
+    """One current, validated row per (area_id, Year), as written to the panel table.
 
     Exact repeats count once, the latest revision wins (ties to the larger
     record id), null-Year records go to quarantine, out-of-domain figures become
     null with an issue, and names are matched to the canonical list.
     """
-    return panel(spark, data_dir).clean_table()
+    return spark.read.parquet(f"{write_current_panel(spark, data_dir)}/current")
 
 
-def write_current_panel(spark: SparkSession, data_dir: str, path: str) -> str:
-    """Write the current panel keyed by (area_id, Year) and its quarantine below ``path``."""
-    p = panel(spark, data_dir)
-    p.clean_table().write.mode("overwrite").parquet(f"{path}/current")
-    p.quarantine.write.mode("overwrite").parquet(f"{path}/quarantine")
+def write_current_panel(spark: SparkSession, data_dir: str, path: str | None = None) -> str:
+    """Write the current panel and its quarantine below ``path`` (default: a new shared folder)."""
+    path, p = path or new_shared_dir(spark, "panel"), panel(spark, data_dir)
+    p.clean_table().write.parquet(f"{path}/current")
+    p.quarantine.write.parquet(f"{path}/quarantine")
     return path
 
 
+def country_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per country and year, as written to its table: summed population, and means weighted by population.
+
+    A figure's mean covers the areas that have both the figure and a population. Areas whose country
+    isn't in the list of countries are left out.
+    """
+    p = panel(spark, data_dir)
+    flags, weight = list(P.INT_FIGURES), F.col("Population_mln")
+    means = [F.try_divide(F.sum(F.col(c) * weight), F.sum(F.when(F.col(c).isNotNull(), weight))).alias(c)
+             for c in P.FIGURES if c not in (*flags, "Population_mln")]
+    rolled = (p.current.where("Country is not null").groupBy("Country", "Year")
+              .agg(F.count(F.lit(1)).alias("n_areas"), F.sum(weight).alias("Population_mln"), *means))
+    known = p.countries.select("Country", "Region", F.col(flags[0]).cast("int").alias(flags[0]))
+    path = new_shared_dir(spark, "country_panel")
+    (rolled.join(F.broadcast(known), "Country").withColumn(flags[1], 1 - F.col(flags[0]))  # countries are a fixed list
+     .select("Country", "Year", "Region", "n_areas", *P.FIGURES).write.parquet(path))
+    return spark.read.parquet(path)
+
+
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded 80/20 split of the current rows by a hash of the key."""
     return panel(spark, data_dir).current.select("area_id", "Year", "h", "is_test")

@@ -21,6 +21,7 @@ from panelfit.operators.clean import literal_map, canonical_names
 from panelfit.plans.panel import TrainedTier, panel
 from panelfit.plans.profile import column_ranges
 from panelfit.plans.tiers import band_medians
+from panelfit.session import new_shared_dir
 from panelfit.sources.tables import read_table
 
 BAND_PATTERN = r"^(10|[1-9])$"
@@ -217,9 +218,8 @@ def score_request_tables(spark: SparkSession, data_dir: str, requests: DataFrame
 
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate, 95% prediction half-width and tier test error for each valid request."""
-    scored, _ = score_request_tables(spark, data_dir)
-    return scored
+    """Estimate, 95% prediction half-width and tier test error for each valid request, as written to the score table."""
+    return spark.read.parquet(f"{write_scored_requests(spark, data_dir)}/scored")
 
 
 def rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,11 +228,12 @@ def rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected
 
 
-def write_scored_requests(spark: SparkSession, data_dir: str, path: str) -> str:
-    """Write the scored requests and the rejection output as tables below ``path``."""
+def write_scored_requests(spark: SparkSession, data_dir: str, path: str | None = None) -> str:
+    """Write the scored and the rejected requests below ``path`` (default: a new shared folder)."""
+    path = path or new_shared_dir(spark, "scores")
     scored, rejected = score_request_tables(spark, data_dir)
-    scored.write.mode("overwrite").parquet(f"{path}/scored")
-    rejected.write.mode("overwrite").parquet(f"{path}/rejected")
+    scored.write.parquet(f"{path}/scored")
+    rejected.write.parquet(f"{path}/rejected")
     return path
 
 

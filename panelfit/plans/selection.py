@@ -24,6 +24,7 @@ from panelfit.operators.moments import Moments, block_moments, from_vector, grou
 from panelfit.operators.ols import OLSFit, fit_ols, vif_from_moments
 from panelfit.plans.common import frame
 from panelfit.plans.panel import feature_shift, learn_edges, panel
+from panelfit.session import new_shared_dir
 
 ALPHA_IN, ALPHA_OUT = 0.01, 0.05
 
@@ -200,6 +201,38 @@ def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return frame(spark, rows, "set_name string, n_features int, train_rmse double, test_rmse double, test_r2 double")
 
 
+#: Columns that the workflow's hand-picked set leaves out, and regions that it adds back after pruning.
+WORKFLOW_DROPS = ("Infant_deaths", "Diphtheria", "Thinness_five_nine_years")
+REGIONS_BACK = ("Region_Asia", "Region_Middle East", "Region_North America", "Region_Rest of Europe")
+
+
+def selection_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stepwise selection, VIF pruning of the selected set and regions added back, with each set's errors.
+
+    The stepwise trace and the features that pruning drops go to tables beside the result, in a new shared folder.
+    """
+    p, names = panel(spark, data_dir), P.CANDIDATES.names
+    train = _candidate_moments(spark, data_dir)
+    test = spec_moments(p.test.where(P.CANDIDATES.complete()), P.CANDIDATES, p.means)
+    chosen, trace = stepwise(train, names, P.TARGET)
+    pruned = vif_prune_loop(train, [n for n in names if n in chosen], 10.0, centred=True)
+    kept = {r["feature"] for r in pruned if r["kept"]}
+    sets = {"all": names, "stepwise": chosen, "manual_drops": set(names) - set(WORKFLOW_DROPS), "stepwise_vif": kept,
+            "regions_back": kept | set(REGIONS_BACK)}
+    rows = []
+    for stage, (name, members) in enumerate(sets.items(), start=1):
+        features = [n for n in names if n in members]
+        fit = fit_ols(train, features, P.TARGET)
+        rows.append((stage, name, features, len(features), fit.train_rmse, *_test_r2(fit, test)))
+    path = new_shared_dir(spark, "selection")
+    for table, found, schema in (
+            ("sets", rows, "stage int, set_name string, features array<string>, n_features int, train_rmse double, test_rmse double, test_r2 double"),
+            ("trace", [(i, *step) for i, step in enumerate(trace, start=1)], "step int, action string, feature string, p_value double"),
+            ("dropped", [(r["drop_round"], r["feature"], r["vif"]) for r in pruned if not r["kept"]], "drop_round int, feature string, vif double")):
+        frame(spark, found, schema).coalesce(1).write.parquet(f"{path}/{table}")
+    return spark.read.parquet(f"{path}/sets")
+
+
 def _standardise(m: Moments, cols: Sequence[str]) -> Moments:
     """Moments after (x - mean) / population sd of the named columns, using these rows' own statistics."""
     idx = m.index(cols)

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelfit import presets as P
+from panelfit.functions.distributions import t_ppf
 from panelfit.operators.features import band_number, finite
 from panelfit.operators.quantiles import approx_quantiles, exact_quantiles, to_long
 from panelfit.plans.common import frame
 from panelfit.plans.intake import CURRENT_PANEL_CTE as _CUR
-from panelfit.plans.panel import DECILES, TrainedTier, panel
+from panelfit.plans.panel import DECILES, panel
 from panelfit.session import new_shared_dir
 
 TIER_ORDER = ("minimal", "coarse", "full")
@@ -42,7 +43,11 @@ def tier_coarse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_tier_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coefficient table of each trained tier with its training and test sizes and test error."""
+    """Coefficient table of each trained tier with its training and test sizes and test error.
+
+    The learned state goes to tables in a new shared folder, see ``model_tables``.
+    """
+    write_model_tables(spark, data_dir)
     trained = panel(spark, data_dir).trained
     rows = []
     for name in TIER_ORDER:
@@ -79,7 +84,7 @@ def write_model_tables(spark: SparkSession, data_dir: str, path: str | None = No
     """Write the model tables below ``path`` (default: a new folder under the checkpoint root)."""
     path = path or new_shared_dir(spark, "models")
     for name, df in model_tables(spark, data_dir).items():
-        df.write.mode("overwrite").parquet(f"{path}/{name}")
+        df.write.parquet(f"{path}/{name}")
     return path
 
 
@@ -242,8 +247,8 @@ def group_mean_baseline_figures(spark: SparkSession, data_dir: str) -> dict:
     y = finite(F.col(P.TARGET))
     means = country_mean_target(spark, data_dir).select("Country", "mean_target")
     test = p.test.where(y.isNotNull()).select("Country", y.alias("y"))
-    # Countries are a fixed list, so the means side is small; adaptive execution broadcasts it.
-    joined = test.join(means, "Country", "left")
+    # Countries are a fixed list, so the means side is small.
+    joined = test.join(F.broadcast(means), "Country", "left")
     e = F.col("y") - F.col("mean_target")
     row = joined.agg(F.count(e).alias("n"), F.sum(e * e).alias("sse"),
                      F.count_if(F.col("mean_target").isNull()).alias("nu")).first()
@@ -269,8 +274,26 @@ def benchmark_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return frame(spark, rows, "name string, rmse double, margin double")
 
 
-def tier(spark: SparkSession, data_dir: str, name: str) -> TrainedTier:
-    return panel(spark, data_dir).trained[name]
+def tier_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test error of each tier by the month in which a row's current record arrived."""
+    parts = [_tier_rows(spark, data_dir, name, [F.trunc("received_at", "month").alias("month")]).where("is_test")
+             .select(F.lit(name).alias("tier"), "month", (F.col("actual") - F.col("predicted")).alias("e")) for name in TIER_ORDER]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).groupBy("tier", "month").agg(
+        F.count("e").alias("n_test"), F.sqrt(F.avg(F.col("e") * F.col("e"))).alias("rmse"), F.avg("e").alias("mean_error"))
+
+
+def estimate_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimates for rows without a life expectancy, by the first of full, coarse and minimal whose inputs a row has."""
+    p = panel(spark, data_dir)
+    options = []
+    for name in ("full", "coarse", "minimal"):
+        t = p.trained[name]
+        design = t.design()
+        half = F.lit(t_ppf(0.975, t.fit.df_resid)) * F.sqrt(F.lit(t.fit.s2) * (1 + t.fit.leverage_expr(design)))
+        options.append(F.when(t.inputs_complete(), F.struct(F.lit(name).alias("tier"), t.fit.predict_expr(design).alias("estimate"),
+                                                            half.alias("half_width"))))
+    rows = p.current.where(finite(F.col(P.TARGET)).isNull())
+    return rows.select("area_id", "Year", F.coalesce(*options).alias("e")).select("area_id", "Year", "e.*")
 
 
 # ---- Expected results as DuckDB SQL, used by the tests ----
