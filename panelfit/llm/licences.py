@@ -1,13 +1,15 @@
 """Licence statements in texts, recognised sentence by sentence with DataFrame operations only.
 
-Texts are cut into sentences. Those that speak of licensing are normalised and looked up in a table of
-known licence sentences. The identifiers that a document's sentences give, in order, are then matched
+Texts are cut into sentences, which go on across wrapped lines. Those that speak of licensing are normalised
+and searched for the wordings in a table of known licence sentences. The identifiers that a document's sentences give, in order, are then matched
 against licence rules, from the most specific to the most general; what one rule explains no later rule
 sees. Sentences about licensing that the table doesn't know are reported as such.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,68 +31,85 @@ NAMES = {
     "creative commons attribution 4.0 international license": "CC-BY-4.0", "creative commons attribution-sharealike 4.0 international license": "CC-BY-SA-4.0",
     "creative commons attribution-noncommercial 4.0 international license": "CC-BY-NC-4.0",
 }
-#: Sentences of licence texts and notices, normalised, with an identifier for each.
+#: Sentences of licence texts and notices, normalised, with an identifier for each. Openings that name a product or holder are left off.
 SENTENCES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and/or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions": "mit-grant",
     "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software": "mit-notice",
     "the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability fitness for a particular purpose and noninfringement": "mit-warranty",
+    "in no event shall the authors or copyright holders be liable for any claim damages or other liability": "mit-liability",
     "permission to use copy modify and/or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies": "isc-grant",
+    "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies": "isc-grant",
+    "the software is provided as is and the author disclaims all warranties with regard to this software including all implied warranties of merchantability and fitness": "isc-warranty",
     "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met": "bsd-grant",
     "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer": "bsd-source",
     "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution": "bsd-binary",
-    "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission": "bsd-endorse",
+    "nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission": "bsd-endorse",
+    "this software is provided by the copyright holders and contributors as is and any express or implied warranties including but not limited to the implied warranties of merchantability and fitness for a particular purpose are disclaimed": "bsd-warranty",
+    "in no event shall the copyright holder or contributors be liable": "bsd-liability",
+    "in no event shall the copyright owner or contributors be liable": "bsd-liability",
     "you may not use this file except in compliance with the license": "apache-comply",
-    "you may obtain a copy of the license at http //www.apache.org/licenses/license-2.0": "apache-copy",
+    "you may obtain a copy of the license at": "apache-copy",
+    "www.apache.org/licenses/license-2.0": "apache-link",
     "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis without warranties or conditions of any kind either express or implied": "apache-warranty",
     "see the license for the specific language governing permissions and limitations under the license": "apache-see",
-    "this program is free software you can redistribute it and/or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version": "gpl3-grant",
-    "this program is free software you can redistribute it and/or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version": "gpl2-grant",
-    "you should have received a copy of the gnu general public license along with this program": "gpl-copy",
+    "free software you can redistribute it and/or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version": "gpl3-grant",
+    "free software you can redistribute it and/or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version": "gpl2-grant",
+    "but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose": "gpl-warranty",
+    "see the gnu general public license for more details": "gpl-see",
+    "you should have received a copy of the gnu general public license along with": "gpl-copy",
     "this source code form is subject to the terms of the mozilla public license v 2.0": "mpl2-grant",
     "this is free and unencumbered software released into the public domain": "unlicense-grant",
     "all rights reserved": "reserved",
 }
 #: Licence rules over the identifiers' sequence, in order: a pattern of ";id;id;" and the licence it means.
 RULES = (
-    (";mit-grant;(mit-notice;)?(mit-warranty;)?", "MIT"),
-    (";isc-grant;(mit-warranty;)?", "ISC"),
-    (";bsd-grant;bsd-source;bsd-binary;bsd-endorse;", "BSD-3-Clause"),
-    (";bsd-grant;bsd-source;(bsd-binary;)?", "BSD-2-Clause"),
-    (";(under=Apache-2.0;)?apache-comply;(apache-copy;)?(apache-warranty;)?(apache-see;)?", "Apache-2.0"),
-    (";gpl3-grant;(gpl-copy;)?", "GPL-3.0"),
-    (";gpl2-grant;(gpl-copy;)?", "GPL-2.0"),
+    (";mit-grant;(mit-notice;)?(mit-warranty;)?(mit-liability;)?", "MIT"),
+    (";isc-grant;(mit-warranty;|isc-warranty;)?", "ISC"),
+    (";(reserved;)?bsd-grant;bsd-source;bsd-binary;bsd-endorse;(bsd-warranty;)?(bsd-liability;)?", "BSD-3-Clause"),
+    (";(reserved;)?bsd-grant;bsd-source;(bsd-binary;)?(bsd-warranty;)?(bsd-liability;)?", "BSD-2-Clause"),
+    (";(under=Apache-2.0;)?apache-comply;(apache-copy;)?(apache-link;)?(apache-warranty;)?(apache-see;)?", "Apache-2.0"),
+    (";gpl3-grant;(gpl-warranty;)?(gpl-see;)?(gpl-copy;)?", "GPL-3.0"),
+    (";gpl2-grant;(gpl-warranty;)?(gpl-see;)?(gpl-copy;)?", "GPL-2.0"),
     (";mpl2-grant;", "MPL-2.0"),
     (";unlicense-grant;", "Unlicense"),
     *((f";under={name};", name) for name in dict.fromkeys(NAMES.values())),
     (";reserved;", "proprietary"),
 )
 _CUE = r"(?i)licen[sc]e|copyright|permission|warrant|redistribut|public domain|all rights reserved|free software"
-#: Ends of sentences: marks, blank lines, and line breaks before words that open licence sentences. Others are wraps.
-_ENDS = (r"(?<=[.!?;])\s+|\n\s*\n|\n(?=\W*(?i:this |licensed|released|distributed|published|spdx|copyright|permission|redistribution|neither"
-         r"|all rights|unless required|you (?:may|should)|see the license|the (?:software is|above)))")
-_STATEMENT = (r"^(?:this (?:work|software|file|project|program|document|page|text|code|content|library) is )?(?:dual )?"
-              r"(?:licensed|released|distributed|published|available|provided|spdx license identifier)"
+#: Ends of sentences: marks, except after a short "version", and lines without letters and digits. Other line breaks are wraps.
+_ENDS = r"(?<=[.!?])(?<![ (][vV]\.)\s+|\n[^\p{L}\p{N}\n]*\n"
+_STATEMENT = (r"(?:licensed|released|distributed|published|available|provided|spdx license identifier)"
               r"(?: under| by)?(?: the terms of)?(?: the| a| an)? ")
 
 
+def _any(wordings: dict[str, str]) -> str:
+    """A pattern for any of these wordings, the longest first."""
+    return "|".join(map(re.escape, sorted(wordings, key=len, reverse=True)))
+
+
+#: What a normalised sentence is searched for: known sentences, and names that end a statement.
+_KNOWN = rf"\b(?:{_STATEMENT}(?=(?:{_any(NAMES)})$)|(?={_any(SENTENCES)}))({_any(NAMES | SENTENCES)})(?![a-z0-9])"
+
+
 def normalised(sentence: Column) -> Column:
     """Lower case, American spelling, and only the marks that names and versions need."""
     plain = F.regexp_replace(F.regexp_replace(F.lower(sentence), "licence", "license"), r"spdx-license-identifier", "spdx license identifier")
-    return F.trim(F.regexp_replace(F.regexp_replace(plain, r"[^a-z0-9./-]+", " "), r"^[ .]+|[ .]+$|(?<= )[./-]+(?= )", ""))
+    return F.trim(F.regexp_replace(F.regexp_replace(plain, r"[^a-z0-9./-]+", " "), r"(?<![^ ])[./-]+ ?|[./-]+(?![^ ])", ""))
 
 
 def find_licences(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``id, licences, sentences, n_unknown`` for every document.
 
     ``licences`` lists the SPDX names of the rules that match, without repeats; ``sentences`` the identifiers
-    in order; ``n_unknown`` counts sentences about licensing that aren't in the table. Null and empty texts
+    in order; ``n_unknown`` counts sentences about licensing that hold no wording of the table. Null and empty texts
     have none. Repeated rows stay repeated; other columns are ignored.
     """
     text = F.col(text_column)
     sentences = F.when(text.rlike(_CUE), F.split(text, _ENDS))
     about = F.transform(F.filter(F.coalesce(sentences, F.array().cast("array<string>")), lambda s: s.rlike(_CUE)), normalised)
-    known = F.create_map(*(F.lit(x) for pair in (SENTENCES | {f"under {k}": f"under={v}" for k, v in NAMES.items()}).items() for x in pair))
-    ids = F.transform("_about", lambda s: F.coalesce(F.element_at(known, s), F.element_at(known, F.regexp_replace(s, _STATEMENT, "under ")), F.lit("?")))
+    known = F.create_map(*(F.lit(x) for pair in (SENTENCES | {k: f"under={v}" for k, v in NAMES.items()}).items() for x in pair))
+    wordings = F.transform("_about", lambda s: F.regexp_extract_all(s, F.lit(_KNOWN), 1))
+    ids = F.flatten(F.transform(wordings, lambda w: F.when(F.size(w) == 0, F.array(F.lit("?"))).otherwise(F.transform(w, lambda x: F.element_at(known, x)))))
     found = docs.select(F.col(id_column), about.alias("_about")).select(id_column, ids.alias("_ids"))
 
     rest, licences = F.concat(F.lit(";"), F.array_join(F.filter("_ids", lambda i: i != "?"), ";;"), F.lit(";")), []
