@@ -22,7 +22,7 @@ NAMES = {
     "bsd license": "BSD", "2-clause bsd license": "BSD-2-Clause", "bsd-2-clause": "BSD-2-Clause",
     "3-clause bsd license": "BSD-3-Clause", "new bsd license": "BSD-3-Clause", "bsd-3-clause": "BSD-3-Clause",
     "gnu general public license version 2": "GPL-2.0", "gnu general public license version 3": "GPL-3.0", "gnu general public license": "GPL",
-    "gpl-2.0-only": "GPL-2.0", "gpl-2.0-or-later": "GPL-2.0", "gpl-3.0-only": "GPL-3.0", "gpl-3.0-or-later": "GPL-3.0", "gplv2": "GPL-2.0", "gplv3": "GPL-3.0",
+    "gpl-2.0": "GPL-2.0", "gpl-3.0": "GPL-3.0", "gpl-2.0-only": "GPL-2.0", "gpl-2.0-or-later": "GPL-2.0", "gpl-3.0-only": "GPL-3.0", "gpl-3.0-or-later": "GPL-3.0", "gplv2": "GPL-2.0", "gplv3": "GPL-3.0",
     "gnu lesser general public license version 2.1": "LGPL-2.1", "gnu lesser general public license version 3": "LGPL-3.0",
     "gnu affero general public license version 3": "AGPL-3.0", "agpl-3.0": "AGPL-3.0",
     "mozilla public license version 2.0": "MPL-2.0", "mozilla public license 2.0": "MPL-2.0", "mpl-2.0": "MPL-2.0", "eclipse public license 2.0": "EPL-2.0",
@@ -57,7 +57,7 @@ SENTENCES = {
     "but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose": "gpl-warranty",
     "see the gnu general public license for more details": "gpl-see",
     "you should have received a copy of the gnu general public license along with": "gpl-copy",
-    "this source code form is subject to the terms of the mozilla public license v 2.0": "mpl2-grant",
+    "this source code form is subject to the terms of the mozilla public license version 2.0": "mpl2-grant",
     "this is free and unencumbered software released into the public domain": "unlicense-grant",
     "all rights reserved": "reserved",
 }
@@ -78,8 +78,12 @@ RULES = (
 _CUE = r"(?i)licen[sc]e|copyright|permission|warrant|redistribut|public domain|all rights reserved|free software"
 #: Ends of sentences: marks, except after a short "version", and lines without letters and digits. Other line breaks are wraps.
 _ENDS = r"(?<=[.!?])(?<![ (][vV]\.)\s+|\n[^\p{L}\p{N}\n]*\n"
-_STATEMENT = (r"(?:licensed|released|distributed|published|available|provided|spdx license identifier)"
-              r"(?: under| by)?(?: the terms of)?(?: the| a| an)? ")
+#: A line with an SPDX identifier ends at its line break.
+_SPDX = r"(?i)(spdx-licen[sc]e-identifier:[^\n]*)"
+#: What stands before the name of a licence: a statement, or another name that the same statement gives.
+_STATEMENT = (r"(?:(?<!not |never |longer )(?:(?:licensed|released|distributed|published|available|provided) under|licensed)"
+              r"(?: the terms(?: and conditions)? of)?(?: either)?(?: of)?(?: the| a| an)? |spdx license identifier "
+              r"|\G(?:\.0)?(?: license)?(?: with [^ ]+)?(?:/| (?:and/or|and|or)(?: at your option)?(?: the| a| an)? ))")
 
 
 def _any(wordings: dict[str, str]) -> str:
@@ -87,14 +91,15 @@ def _any(wordings: dict[str, str]) -> str:
     return "|".join(map(re.escape, sorted(wordings, key=len, reverse=True)))
 
 
-#: What a normalised sentence is searched for: known sentences, and names that end a statement.
-_KNOWN = rf"\b(?:{_STATEMENT}(?=(?:{_any(NAMES)})$)|(?={_any(SENTENCES)}))({_any(NAMES | SENTENCES)})(?![a-z0-9])"
+#: What a normalised sentence is searched for: the longest known name after a statement, whatever follows it, and known sentences.
+_KNOWN = rf"\b(?:{_STATEMENT}|(?={_any(SENTENCES)}))((?:{_any(NAMES)})(?=(?:\.0)?(?:[ /]|$))|{_any(SENTENCES)})"
 
 
 def normalised(sentence: Column) -> Column:
-    """Lower case, American spelling, and only the marks that names and versions need."""
+    """Lower case, American spelling, "version" written out, and only the marks that names and versions need."""
     plain = F.regexp_replace(F.regexp_replace(F.lower(sentence), "licence", "license"), r"spdx-license-identifier", "spdx license identifier")
-    return F.trim(F.regexp_replace(F.regexp_replace(plain, r"[^a-z0-9./-]+", " "), r"(?<![^ ])[./-]+ ?|[./-]+(?![^ ])", ""))
+    words = F.trim(F.regexp_replace(F.regexp_replace(plain, r"[^a-z0-9./-]+", " "), r"(?<![^ ])[./-]+ ?|[./-]+(?![^ ])", ""))
+    return F.regexp_replace(words, r"(?<![^ ])v(?:er)? ?(?=[0-9])", "version ")
 
 
 def find_licences(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -105,7 +110,7 @@ def find_licences(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     have none. Repeated rows stay repeated; other columns are ignored.
     """
     text = F.col(text_column)
-    sentences = F.when(text.rlike(_CUE), F.split(text, _ENDS))
+    sentences = F.when(text.rlike(_CUE), F.split(F.regexp_replace(text, _SPDX, "\n\n$1\n\n"), _ENDS))
     about = F.transform(F.filter(F.coalesce(sentences, F.array().cast("array<string>")), lambda s: s.rlike(_CUE)), normalised)
     known = F.create_map(*(F.lit(x) for pair in (SENTENCES | {k: f"under={v}" for k, v in NAMES.items()}).items() for x in pair))
     wordings = F.transform("_about", lambda s: F.regexp_extract_all(s, F.lit(_KNOWN), 1))

@@ -142,3 +142,19 @@ FOR ANY DIRECT, INDIRECT, OR INCIDENTAL DAMAGES.
 def test_notices_in_their_usual_layout(spark):
     found = {r.doc_id: (r.licences, r.n_unknown) for r in find_licences(table(spark, [*NOTICES.values()])).collect()}
     assert [found[i] for i in range(len(NOTICES))] == [([name], 0) for name in NOTICES]
+
+
+def test_statements_with_text_around_them(spark):
+    stated = {
+        "This project is licensed under the MIT License - see the LICENSE file for details": (["MIT"], 0),
+        "// SPDX-License-Identifier: MIT": (["MIT"], 0),
+        "-- SPDX-License-Identifier: ISC\n-- 4.0": (["ISC"], 0),
+        "# SPDX-License-Identifier: MIT\nimport os\n": (["MIT"], 0),
+        "/* SPDX-License-Identifier: (MIT OR Apache-2.0) */\nint x;": (["Apache-2.0", "MIT"], 0),
+        "# SPDX-License-Identifier: Other\n# Licensed under the ISC License": (["ISC"], 1),
+        "Notes, licensed under the GNU General Public License v3.0 or later": (["GPL-3.0"], 0),
+        "SPDX-License-Identifier: MIT-0": ([], 1),
+        "This is not licensed under the MIT License.": ([], 1),
+    }
+    found = {r.doc_id: (sorted(r.licences), r.n_unknown) for r in find_licences(table(spark, [*stated])).collect()}
+    assert {text: found[i] for i, text in enumerate(stated)} == stated
