@@ -2,7 +2,7 @@
 
 A byte-pair vocabulary packs words and names into few tokens, but needs a token for every one or two
 characters of a random string. Strings of letters and digits with few characters a token are therefore
-reported, unless they are known digests (hexadecimal, of a usual length), UUIDs or plain identifiers.
+reported, unless they are known digests (hexadecimal, of a usual length), UUIDs, numbers or made of words.
 """
 
 from __future__ import annotations
@@ -30,13 +30,20 @@ _STRING = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 _DIGEST = re.compile(r"(?:[0-9a-f]+|[0-9A-F]+)\Z")
 _DIGEST_LENGTHS = {32, 40, 48, 56, 64, 96, 128}
 _UUID = re.compile(r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}\Z")
+_NUMBER = re.compile(r"[0-9+/_=-]+([eE][0-9+-]+)?\Z")
+_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _SPANS = "array<struct<kind:string,start:long,end:long,characters_per_token:double>>"
 
 
-def _is_name(string: str) -> bool:
-    """Known digests, UUIDs, and identifiers: words and numbers that change seldom within the string."""
-    changes = len(re.findall(r"(?<=[a-z])[A-Z0-9]|(?<=[0-9])[A-Za-z]", string))
-    return changes * 8 < len(string) or bool(_UUID.match(string)) or (len(string) in _DIGEST_LENGTHS and bool(_DIGEST.match(string)))
+def _is_known(string: str) -> bool:
+    """Digests, UUIDs and numbers."""
+    return bool(_UUID.match(string) or _NUMBER.match(string)) or (len(string) in _DIGEST_LENGTHS and bool(_DIGEST.match(string)))
+
+
+def _has_words(string: str, encoding) -> bool:
+    """Names in capitals or with many marks have few characters a token too, but not their words in lower case."""
+    words = " ".join(_WORD.findall(string)).lower()
+    return len(words.replace(" ", "")) > CHARACTERS_PER_TOKEN * len(encoding.encode_ordinary(f" {words}"))
 
 
 def secret_spans(text: str, encoding) -> list[tuple[str, int, int, float | None]]:
@@ -44,10 +51,10 @@ def secret_spans(text: str, encoding) -> list[tuple[str, int, int, float | None]
     found = [(kind, m.start(), m.end(), None) for kind, (pattern, group, least) in KNOWN.items()
              for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least]
     for m in _STRING.finditer(text):
-        if any(start < m.end() and m.start() < end for _, start, end, _ in found) or _is_name(m[0]):
+        if any(start < m.end() and m.start() < end for _, start, end, _ in found) or _is_known(m[0]):
             continue
         ratio = len(m[0]) / len(encoding.encode_ordinary(m[0]))
-        if ratio <= CHARACTERS_PER_TOKEN:
+        if ratio <= CHARACTERS_PER_TOKEN and not _has_words(m[0], encoding):
             found.append(("random", m.start(), m.end(), ratio))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import string
 
 from panelfit.llm.byte_bpe import default_ranks
 from panelfit.llm.licences import find_licences
@@ -158,3 +159,13 @@ def test_statements_with_text_around_them(spark):
     }
     found = {r.doc_id: (sorted(r.licences), r.n_unknown) for r in find_licences(table(spark, [*stated])).collect()}
     assert {text: found[i] for i, text in enumerate(stated)} == stated
+
+
+def test_random_strings_of_one_case_are_secrets(spark):
+    """The random strings are made up for the test."""
+    chance = random.Random(11)
+    keys = ["".join(chance.choices(letters, k=32)) for letters in (string.ascii_lowercase, string.ascii_uppercase, string.ascii_uppercase + "234567") for _ in range(100)]
+    names = ["MODULE_CONNECTION_RETRY_COUNT", "HAVE_LINUX_CAN_J1939_H", "UNSUPPORTED_PIPELINES_DATASET_TYPE", "=" * 40, "76949_72214_60691_40550e+0", "1234567890" * 3]
+    found = {r.doc_id: [s.kind for s in r.secrets] for r in find_secrets(table(spark, [*keys, *names]), default_ranks()).collect()}
+    assert sum(found[i] == ["random"] for i in range(len(keys))) >= 0.97 * len(keys)
+    assert all(found[i] == [] for i in range(len(keys), len(found)))
