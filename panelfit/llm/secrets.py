@@ -27,35 +27,51 @@ KINDS = (*KNOWN, "random")
 #: A string counts as random at this many characters a token or fewer.
 CHARACTERS_PER_TOKEN = 2.0
 _STRING = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-_DIGEST = re.compile(r"(?:[0-9a-f]+|[0-9A-F]+)\Z")
-_DIGEST_LENGTHS = {32, 40, 48, 56, 64, 96, 128}
-_UUID = re.compile(r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}\Z")
+#: UUIDs and digests that stand alone or between marks.
+_DIGEST = re.compile(r"(?<![A-Za-z0-9])(?:[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}|"
+                     + "|".join(f"[0-9a-f]{{{n}}}|[0-9A-F]{{{n}}}" for n in (32, 40, 48, 56, 64, 96, 128)) + r")(?![A-Za-z0-9])")
 _NUMBER = re.compile(r"[0-9+/_=-]+([eE][0-9+-]+)?\Z")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _SPANS = "array<struct<kind:string,start:long,end:long,characters_per_token:double>>"
 
 
-def _is_known(string: str) -> bool:
-    """Digests, UUIDs and numbers."""
-    return bool(_UUID.match(string) or _NUMBER.match(string)) or (len(string) in _DIGEST_LENGTHS and bool(_DIGEST.match(string)))
-
-
 def _has_words(string: str, encoding) -> bool:
     """Names in capitals or with many marks have few characters a token too, but not their words in lower case."""
     words = " ".join(_WORD.findall(string)).lower()
     return len(words.replace(" ", "")) > CHARACTERS_PER_TOKEN * len(encoding.encode_ordinary(f" {words}"))
 
 
+def _random_spans(text: str, start: int, end: int, taken: list, encoding, marks: str = "=/+_-") -> list[tuple[str, int, int, float]]:
+    """The string itself if it is random, else its random parts between marks: a name or path may be joined to a secret.
+
+    The other marks also stand within secrets, but "=" only at their end, so random parts beside it come first.
+    """
+    string, whole, found = text[start:end], [], []
+    if not _STRING.match(string) or _NUMBER.match(string):
+        return []
+    if not any(s < end and start < e for _, s, e, _ in taken):
+        ratio = len(string) / len(encoding.encode_ordinary(string))
+        if ratio <= CHARACTERS_PER_TOKEN and not _has_words(string, encoding):
+            whole = [("random", start, end, ratio)]
+    mark = next((m for m in marks if m in string), None)
+    if mark and (mark == "=" or not whole):
+        for part in re.split(rf"{re.escape(mark)}(?!{re.escape(mark)}|\Z)", string):
+            found += _random_spans(text, start, start + len(part), taken, encoding, marks[marks.index(mark) + 1 :])
+            start += len(part) + 1
+    return found or whole
+
+
 def secret_spans(text: str, encoding) -> list[tuple[str, int, int, float | None]]:
     """Kind, start, end and characters a token of each secret; code points, end exclusive."""
-    found = [(kind, m.start(), m.end(), None) for kind, (pattern, group, least) in KNOWN.items()
+    known = [(kind, m.start(), m.end(), None) for kind, (pattern, group, least) in KNOWN.items()
              for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least]
+    found = [*known]
     for m in _STRING.finditer(text):
-        if any(start < m.end() and m.start() < end for _, start, end, _ in found) or _is_known(m[0]):
-            continue
-        ratio = len(m[0]) / len(encoding.encode_ordinary(m[0]))
-        if ratio <= CHARACTERS_PER_TOKEN and not _has_words(m[0], encoding):
-            found.append(("random", m.start(), m.end(), ratio))
+        start = m.start()
+        for digest in _DIGEST.finditer(text, m.start(), m.end()):
+            found += _random_spans(text, start, digest.start(), known, encoding)
+            start = digest.end()
+        found += _random_spans(text, start, m.end(), known, encoding)
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

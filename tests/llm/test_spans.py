@@ -169,3 +169,18 @@ def test_random_strings_of_one_case_are_secrets(spark):
     found = {r.doc_id: [s.kind for s in r.secrets] for r in find_secrets(table(spark, [*keys, *names]), default_ranks()).collect()}
     assert sum(found[i] == ["random"] for i in range(len(keys))) >= 0.97 * len(keys)
     assert all(found[i] == [] for i in range(len(keys), len(found)))
+
+
+def test_random_strings_joined_to_names_are_secrets(spark):
+    """The keys are made up for the test."""
+    keys = ["xK9vQ2mZ7rT4wB8nL3pY6hJ1", "qzvkxwjphtrmbgdfqyxnczlw"]
+    names = ["client-credentials-production=", "authorization=", "some/long/path/to/files/", "production_storage_account_"]
+    joined = [(name, key) for name in names for key in keys]
+    digests = ["request-id=123E4567-e89b-12d3-a456-426614174000", "SHA256=" + hashlib.sha256(b"x").hexdigest().upper()]
+    texts = [*map("".join, joined), *digests]
+    found = {r.doc_id: [(s.start, s.end) for s in r.secrets] for r in find_secrets(table(spark, texts), default_ranks()).collect()}
+    for i, (name, key) in enumerate(joined):
+        (start, end), = found[i]
+        assert start <= len(name) and end == len(name) + len(key), texts[i]
+        assert start == len(name) or not name.endswith("="), texts[i]
+    assert [found[i] for i in range(len(joined), len(texts))] == [[], []]
