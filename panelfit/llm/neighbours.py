@@ -4,7 +4,8 @@ Inner products become distances by one more component, which gives all stored ve
 (queries get 0 there). Each hash table cuts a few random projections into slots; a vector's slots name its
 bucket. A query visits its own bucket and then those next to it, in the order in which they are most likely
 to hold near vectors (Lv et al., "Multi-Probe LSH"). Candidates of all tables are merged and ranked by their
-exact inner products.
+exact inner products. One matrix product scores all pairs of a block; the buckets then only say which scores
+count, so they save no multiplications.
 """
 
 from __future__ import annotations
