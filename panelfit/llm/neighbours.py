@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelfit.llm.common import durable
+from panelfit.llm.common import durable, with_group
 from panelfit.sources.tables import read_table
 
 TABLES = 4
@@ -28,6 +28,8 @@ WIDTH = 1.5
 PROBES = 24
 #: Queries that one task holds at a time, and tasks over which the entries are dealt for them.
 SLICE, PARTS = 4096, 16
+#: Tasks over which the copies of one vector are dealt.
+SALTS = 64
 
 
 def probe_order(place: np.ndarray, probes: int) -> list[np.ndarray]:
@@ -137,6 +139,14 @@ def _searched(most: int, together: int = 256):
     return search
 
 
+def first_copies(rows: DataFrame, most: int) -> DataFrame:
+    """The smallest ids of each vector and salt, each once, so that no task gets all copies of a common vector."""
+    order = Window.partitionBy("_key", "_vector", "_salt").orderBy("_id")
+    return (rows.withColumn("_salt", F.pmod(F.xxhash64("_id"), F.lit(SALTS)))
+            .withColumn("_copy", F.dense_rank().over(order)).withColumn("_again", F.col("_id").eqNullSafe(F.lag("_id").over(order)))
+            .where((F.col("_copy") <= most) & ~F.col("_again")).drop("_copy", "_again"))
+
+
 def nearest(vectors: DataFrame, is_query: str, neighbours: int = 20, id_column: str = "vec_id", vector_column: str = "embedding",
             tables: int = TABLES, projections: int = PROJECTIONS, width: float = WIDTH, probes: int = PROBES) -> DataFrame:
     """``query_id, rank, id, score``: the rows with the largest inner products found for each query row.
@@ -159,10 +169,10 @@ def nearest(vectors: DataFrame, is_query: str, neighbours: int = 20, id_column:
             .mapInArrow(packed, "_id long, _asks boolean, _vector binary, _square double"))
     # Rows with equal vectors are one entry; only its first ids can be among the nearest of any query.
     rows = durable(rows.withColumn("_key", F.xxhash64("_vector")))
-    order = Window.partitionBy("_key", "_vector").orderBy("_id")
-    copies = durable(rows.withColumn("_copy", F.dense_rank().over(order)).withColumn("_again", F.col("_id").eqNullSafe(F.lag("_id").over(order)))
-                     .withColumn("_entry", F.min("_id").over(Window.partitionBy("_key", "_vector")))
-                     .where((F.col("_copy") <= neighbours + 1) & ~F.col("_again")).select("_entry", "_id", "_vector", "_square", "_copy"))
+    equal = Window.partitionBy("_key", "_vector")
+    copies = durable(first_copies(rows, neighbours + 1).withColumn("_copy", F.row_number().over(equal.orderBy("_id")))
+                     .withColumn("_entry", F.min("_id").over(equal))
+                     .where(F.col("_copy") <= neighbours + 1).select("_entry", "_id", "_vector", "_square", "_copy"))
     entries = copies.where("_copy = 1").select("_entry", "_vector", "_square")
     longest, count, size = entries.agg(F.max("_square"), F.count(F.lit(1)), F.max(F.octet_length("_vector") / 8)).first()
     schema = f"query_id long, rank int, {id_column} long, score double"
@@ -187,7 +197,7 @@ def nearest(vectors: DataFrame, is_query: str, neighbours: int = 20, id_column:
 
     bucketed = "_id long, _vector binary, _buckets array<long>"
     asked = rows.where("_asks")
-    queries = durable(asked.groupBy("_key", "_vector").agg(F.min("_id").alias("_query")).select("_query", "_vector", "_key"))
+    queries = durable(asked.groupBy("_key", "_vector").agg(F.min("_id").alias("_query")).select("_query", "_vector"))
     slices = max(1, -(-queries.count() // SLICE))
     # A group is one slice of the queries and one part of the entries.
     part = F.pmod(F.xxhash64("_id"), F.lit(PARTS))
@@ -201,9 +211,12 @@ def nearest(vectors: DataFrame, is_query: str, neighbours: int = 20, id_column:
     nearest_first = Window.partitionBy("_query").orderBy(F.desc("score"), "_entry")
     found = found.withColumn("_place", F.row_number().over(nearest_first)).where(F.col("_place") <= neighbours + 1)
     listed = found.join(copies.select("_entry", F.col("_id").alias("_near")), "_entry").select("_query", "_near", "score")
-    each = asked.join(queries, ["_key", "_vector"]).select("_id", "_query").distinct()
+    # Each list goes to those salts only in which its query has rows.
+    each = (with_group(asked, ["_key", "_vector"], "_id", "_query", "_rows", SALTS).select("_id", "_query").distinct()
+            .withColumn("_salt", F.pmod(F.xxhash64("_id"), F.lit(SALTS))))
+    listed = listed.join(each.select("_query", "_salt").distinct(), "_query")
     best = Window.partitionBy("_id").orderBy(F.desc("score"), "_near")
-    return (each.join(listed, "_query").where("_id <> _near").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= neighbours)
+    return (each.join(listed, ["_query", "_salt"]).where("_id <> _near").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= neighbours)
             .select(F.col("_id").alias("query_id"), "rank", F.col("_near").alias(id_column), "score"))
 
 

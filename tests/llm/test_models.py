@@ -1,9 +1,10 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from panelfit.llm.language import identify_language
-from panelfit.llm.neighbours import nearest
+from panelfit.llm.neighbours import first_copies, nearest
 from panelfit.llm.quality import isotonic, score_quality
 from tests.llm.rows import ODD, table, twice, words
 
@@ -61,3 +62,19 @@ def test_nearest_match_all_inner_products(spark):
     assert nearest(rows.limit(0), "vec_id % 20 = 0").count() == 0
     again = nearest(twice(rows), "vec_id % 20 = 0").collect()
     assert len(again) == 20 * len(found) and {(r.query_id, r.vec_id) for r in again} == {(q, i) for q, near in found.items() for i, _ in near}
+
+
+def test_copies_of_a_common_vector_are_spread_over_tasks(spark):
+    rows = spark.range(3000).selectExpr("id as _id", "cast('v' as binary) as _vector", "7L as _key")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = first_copies(rows.union(rows), 5).select("_id", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len({r.task for r in found}) > 4 and len({r._id for r in found}) == len(found) < 6 * 64
+    assert {0, 1, 2, 3, 4} <= {r._id for r in found}
+    common = spark.range(600).selectExpr("id as vec_id", "if(id % 3 = 0, array(1D, 2D), array(1D, -id)) as embedding")
+    nearest_ids = {}
+    for r in nearest(common, "vec_id % 3 = 0", 5).orderBy("query_id", "rank").collect():
+        nearest_ids.setdefault(r.query_id, []).append(r.vec_id)
+    assert nearest_ids == {q: [i for i in range(0, 18, 3) if i != q][:5] for q in range(0, 600, 3)}
