@@ -14,6 +14,7 @@ from panelfit.functions.columns import normal_quantile
 from panelfit.operators.features import Feature, finite
 from panelfit.operators.moments import block_moments
 from panelfit.operators.ols import OLSFit, fit_ols
+from panelfit.operators.quantiles import exact_quantiles
 from panelfit.operators.ranks import global_row_number
 from panelfit.plans.common import frame
 from panelfit.plans.panel import feature_shift, fit_specs, panel
@@ -221,20 +222,24 @@ def equal_width_histogram(values: DataFrame, col: str, bins: int | None = None)
     """
     spark = values.sparkSession
     v = values.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
-    st = v.agg(F.count("v").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"),
-               F.percentile("v", F.array(F.lit(0.25), F.lit(0.75))).alias("q")).first()
+    st = v.agg(F.count("v").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
     n = int(st["n"])
     if n == 0:
         return frame(spark, [], "bin int, lower double, upper double, n bigint")
     lo, hi = float(st["lo"]), float(st["hi"])
     rng = hi - lo
     if bins is None:
-        iqr = float(st["q"][1] - st["q"][0])
+        quartiles = exact_quantiles(v.withColumn("column_name", F.lit(col)), ["column_name"], "v", [0.25, 0.75])
+        lower, upper = (r["quantile"] for r in quartiles.orderBy("i").collect())
+        iqr = upper - lower
         sturges = rng / (math.log2(n) + 1.0)
         width = min(2.0 * iqr * n ** (-1.0 / 3.0), sturges) if iqr > 0 else sturges
         bins = max(1, math.ceil(rng / width)) if width > 0 else 1
     width = rng / bins
     idx = (F.floor((F.col("v") - F.lit(lo)) / F.lit(width)).cast("int") if width > 0 else F.lit(0))
+    # The division can round a value that lies on an edge into the bin beside it.
+    idx = (idx - (F.col("v") < F.lit(lo) + idx * F.lit(width)).cast("int")
+           + (F.col("v") >= F.lit(lo) + (idx + 1) * F.lit(width)).cast("int"))
     counts = v.select(F.least(F.greatest(idx, F.lit(0)), F.lit(bins - 1)).alias("bin")).groupBy("bin").count()
     grid = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
     return (grid.join(counts, "bin", "left")

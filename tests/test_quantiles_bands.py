@@ -141,3 +141,17 @@ def test_approx_distinct_within_two_percent(spark, sf001):
     assert abs(got["n_records"] - exact["r"]) <= 0.02 * exact["r"]
     assert abs(got["n_area_years"] - exact["ay"]) <= 0.02 * exact["ay"]
     assert got["n_rows"] == exact["n"]
+
+
+def test_histogram_ranks_for_quartiles_only_to_choose_bins(spark, monkeypatch):
+    from panelfit.plans import inference
+
+    asked = []
+    ranked = inference.exact_quantiles
+    monkeypatch.setattr(inference, "exact_quantiles", lambda *a: asked.append(a[3]) or ranked(*a))
+    x = np.random.default_rng(4).normal(size=3000).round(3)
+    df = spark.createDataFrame([(float(v),) for v in x], "x double")
+    assert [r["n"] for r in inference.equal_width_histogram(df, "x", 40).orderBy("bin").collect()] == np.histogram(x, 40)[0].tolist()
+    assert asked == []
+    assert [r["n"] for r in inference.equal_width_histogram(df, "x").orderBy("bin").collect()] == np.histogram(x, "auto")[0].tolist()
+    assert asked == [[0.25, 0.75]]
