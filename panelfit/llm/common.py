@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelfit.session import checkpoint_root
@@ -52,6 +52,14 @@ def lookup(df: DataFrame, table: DataFrame, key: str, id_column: str, salts: int
     return salted.join(spread, [key, "_salt"], "left").drop("_salt")
 
 
+def leading(df: DataFrame, keys: list[str], order: list[Column], most: int, id_column: str, salts: int = 64) -> DataFrame:
+    """The first ``most`` rows of each key with their ``rank``; each key's rows are first cut down in ``salts`` tasks."""
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(id_column), F.lit(salts)))
+    for within in ([*keys, "_salt"], keys):
+        salted = salted.withColumn("rank", F.row_number().over(Window.partitionBy(*within).orderBy(*order))).where(F.col("rank") <= most)
+    return salted.drop("_salt")
+
+
 def summed_arrays(partials: DataFrame, column: str, tasks: int = 16) -> np.ndarray | None:
     """The sum of equally long float64 arrays held as binary, one for each task; None without rows.
 
