@@ -12,8 +12,10 @@ import tiktoken
 
 #: How the vocabulary's own tokenizer cuts a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Text parts whose ids a task remembers.
-REMEMBERED = 400_000
+#: Text parts whose ids a task remembers, and how long such a part may be.
+REMEMBERED, LONGEST = 400_000, 64
+#: White space so long that cutting the text by pattern would fail.
+_GAP = re.compile(r"[^\S\x1c-\x1f]{10000,}")
 
 
 def default_ranks() -> str:
@@ -42,7 +44,15 @@ class CachedEncoder:
         self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
-        return array("I", self.encoding.encode(text, allowed_special="all")).tobytes()
+        ids, done = array("I"), 0
+        for gap in _GAP.finditer(text):
+            # The pattern takes a gap as one part, but leaves its last character to a word behind it.
+            end = gap.end() - (gap.end() < len(text))
+            ids.extend(self.encoding.encode(text[done : gap.start()], allowed_special="all"))
+            ids.extend(self.encoding._encode_single_piece(text[gap.start() : end]))
+            done = end
+        ids.extend(self.encoding.encode(text[done:], allowed_special="all"))
+        return ids.tobytes()
 
     def __call__(self, text: str) -> bytes:
         if self.whole.search(text):
@@ -55,7 +65,9 @@ class CachedEncoder:
             if ids is None:
                 if len(known) >= REMEMBERED:
                     known.clear()
-                ids = known[part] = array("I", self.encoding.encode_ordinary(" " + part)).tobytes()
+                ids = array("I", self.encoding.encode_ordinary(" " + part)).tobytes()
+                if len(part) <= LONGEST:
+                    known[part] = ids
             out.append(ids)
         return b"".join(out)
 

@@ -29,6 +29,17 @@ def remainder(id_column: str, of: int) -> Column:
     return F.crc32(F.col(id_column).cast("string").cast("binary")) % of
 
 
+def unused(df: DataFrame, *names: str) -> list[str]:
+    """The names, each lengthened until the table has no column of that name in any case."""
+    taken = {c.lower() for c in df.columns}
+    out = []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        out.append(name)
+    return out
+
+
 def with_group(df: DataFrame, keys: list[str], id_column: str, keep: str, size: str, salts: int = 64) -> DataFrame:
     """Add to each row the smallest id and the row count of its group of equal keys.
 

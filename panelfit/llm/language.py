@@ -97,7 +97,7 @@ def identify_language(docs: DataFrame, learning: DataFrame, id_column: str = "do
             for part in range(0, len(batch), 500):
                 rows = batch.slice(part, 500)
                 texts = [t or "" for t in rows.column(1).to_pylist()]
-                some = np.array([_GAPS.sub("", t) != "" for t in texts]) & (len(centres) > 0)
+                some = np.array([any(map(str.isalpha, t)) for t in texts]) & (len(centres) > 0)
                 near = weigh(np.stack([trigram_counts(t) for t in texts]), rarity) @ centres.T if some.any() else np.zeros((len(texts), 1))
                 best = near.argmax(1)
                 score = np.where(some, np.clip(near[np.arange(len(texts)), best], 0, 1), 0.0)

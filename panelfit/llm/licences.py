@@ -25,6 +25,7 @@ NAMES = {
     "gpl-2.0": "GPL-2.0", "gpl-3.0": "GPL-3.0", "gpl-2.0-only": "GPL-2.0", "gpl-2.0-or-later": "GPL-2.0", "gpl-3.0-only": "GPL-3.0", "gpl-3.0-or-later": "GPL-3.0", "gplv2": "GPL-2.0", "gplv3": "GPL-3.0",
     "gnu lesser general public license version 2.1": "LGPL-2.1", "gnu lesser general public license version 3": "LGPL-3.0",
     "gnu affero general public license version 3": "AGPL-3.0", "agpl-3.0": "AGPL-3.0",
+    "boost software license version 1.0": "BSL-1.0", "bsl-1.0": "BSL-1.0", "zlib license": "Zlib", "zlib": "Zlib",
     "mozilla public license version 2.0": "MPL-2.0", "mozilla public license 2.0": "MPL-2.0", "mpl-2.0": "MPL-2.0", "eclipse public license 2.0": "EPL-2.0",
     "cc0 1.0": "CC0-1.0", "cc by 4.0": "CC-BY-4.0", "cc by-sa 4.0": "CC-BY-SA-4.0", "cc by-nc 4.0": "CC-BY-NC-4.0", "cc by-nd 4.0": "CC-BY-ND-4.0",
     "cc by-nc-sa 4.0": "CC-BY-NC-SA-4.0", "cc by-nc-nd 4.0": "CC-BY-NC-ND-4.0", "cc by 3.0": "CC-BY-3.0", "cc by-sa 3.0": "CC-BY-SA-3.0",
@@ -54,6 +55,16 @@ SENTENCES = {
     "see the license for the specific language governing permissions and limitations under the license": "apache-see",
     "free software you can redistribute it and/or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version": "gpl3-grant",
     "free software you can redistribute it and/or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version": "gpl2-grant",
+    "free software you can redistribute it and/or modify it under the terms of the gnu general public license version 2 as published by the free software foundation": "gpl2-grant",
+    "free software you can redistribute it and/or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 2.1 of the license or at your option any later version": "lgpl21-grant",
+    "free software you can redistribute it and/or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 3 of the license or at your option any later version": "lgpl3-grant",
+    "free software you can redistribute it and/or modify it under the terms of the gnu affero general public license as published by the free software foundation either version 3 of the license or at your option any later version": "agpl3-grant",
+    "see the gnu lesser general public license for more details": "gpl-see",
+    "see the gnu affero general public license for more details": "gpl-see",
+    "you should have received a copy of the gnu lesser general public license along with": "gpl-copy",
+    "you should have received a copy of the gnu affero general public license along with": "gpl-copy",
+    "permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and redistribute it freely subject to the following restrictions": "zlib-grant",
+    "apache license version 2.0 january 2004": "apache-title",
     "but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose": "gpl-warranty",
     "see the gnu general public license for more details": "gpl-see",
     "you should have received a copy of the gnu general public license along with": "gpl-copy",
@@ -70,6 +81,11 @@ RULES = (
     (";(under=Apache-2.0;)?apache-comply;(apache-copy;)?(apache-link;)?(apache-warranty;)?(apache-see;)?", "Apache-2.0"),
     (";gpl3-grant;(gpl-warranty;)?(gpl-see;)?(gpl-copy;)?", "GPL-3.0"),
     (";gpl2-grant;(gpl-warranty;)?(gpl-see;)?(gpl-copy;)?", "GPL-2.0"),
+    (";lgpl21-grant;(gpl-warranty;)?(gpl-see;)?(gpl-copy;)?", "LGPL-2.1"),
+    (";lgpl3-grant;(gpl-warranty;)?(gpl-see;)?(gpl-copy;)?", "LGPL-3.0"),
+    (";agpl3-grant;(gpl-warranty;)?(gpl-see;)?(gpl-copy;)?", "AGPL-3.0"),
+    (";apache-title;", "Apache-2.0"),
+    (";zlib-grant;", "Zlib"),
     (";mpl2-grant;", "MPL-2.0"),
     (";unlicense-grant;", "Unlicense"),
     *((f";under={name};", name) for name in dict.fromkeys(NAMES.values())),

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelfit.llm.common import documents, durable
+from panelfit.llm.common import documents, durable, unused
 
 CONTEXT = 40
 ACCEPTED = 0.5
@@ -41,6 +41,11 @@ class Kind:
     context: str = ""
 
 
+#: Common given names, by which a name after a title is told from an office or a firm.
+GIVEN_NAMES = ("Alexander|Alice|Ana|Andrea|Andrew|Anna|Anne|Antonio|Barbara|Carlos|Charles|Christine|Claire|Claudia|Daniel|David|Elena|Elizabeth|Emma|"
+               "Eva|Francisco|Frank|George|Hans|Isabel|James|Jan|Jean|Jennifer|John|Jorge|José|Juan|Julia|Karen|Karl|Katharina|Laura|Linda|Louis|Lucia|"
+               "Luis|Manuel|Marc|Maria|Marie|Mark|Martin|Mary|Michael|Michel|Nicole|Olivier|Patricia|Paul|Peter|Philippe|Pierre|Richard|Robert|Sabine|"
+               "Sarah|Sofia|Sophie|Stefan|Susan|Thomas|Ursula|William|Wolfgang")
 BASE_KINDS = (
     Kind("email", "@", r"[A-Za-z0-9._%+-]", r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", None,
          r"^[A-Za-z0-9][^@]*@[^@]+\.[A-Za-z]{2,}$", r"\.(com|org|net|edu|gov|io|info|de|fr|es|uk|eu|it|nl|ch|at)$", r"mail|contact|write|reach"),
@@ -64,6 +69,17 @@ FURTHER_KINDS = (
     Kind("bank_account", r"[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}", r"[0-9A-Za-z]",
          r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![0-9A-Za-z])", (10, 32),
          r"^[A-Z]{2}[0-9]{2}[ 0-9A-Z]{11,}$", r"^(AT|BE|CH|DE|DK|ES|FI|FR|GB|IE|IT|LU|NL|NO|PL|PT|SE)", r"iban|account|bank|transfer"),
+    Kind("birth_date", r"(?i)born|birth|\bdob\b|geboren|geburt|naissance|nacimiento", r"[0-9A-Za-z./-]",
+         r"(?:[0-9]{1,2}[./-][0-9]{1,2}[./-][0-9]{4}|[0-9]{4}-[0-9]{2}-[0-9]{2})(?![0-9./-]*[0-9])", (6, 8),
+         r"^(0?[1-9]|[12][0-9]|3[01])[./-](0?[1-9]|[12][0-9]|3[01])[./-]|-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01])$",
+         r"(19[0-9]{2}|20[012][0-9])", r"born|birth|\bdob\b|geboren|geburt|naissance|nacimiento"),
+    Kind("street_address", r"[0-9] ?[A-Za-z]? (?:[A-Z][a-z]+ ){1,3}(?:St|R|A|L|D|B|W|C|S)|(?:stra(?:ß|ss)e|weg|platz|gasse|allee) [0-9]", r"[0-9A-Za-z]",
+         r"(?:[0-9]{1,5}[A-Za-z]? (?:[A-Z][a-z]+ ){1,3}(?:Street|St|Road|Rd|Avenue|Ave|Lane|Drive|Boulevard|Blvd|Way|Court|Square)"
+         r"|[A-ZÄÖÜ][a-zäöüß]+(?:stra(?:ß|ss)e|weg|platz|gasse|allee) [0-9]{1,4}[a-z]?)(?![0-9A-Za-z])", None,
+         r"^[1-9]|[a-z] [1-9]", r"(Street|St|Road|Rd|Avenue|Ave|Lane|Drive|Boulevard|Blvd|stra(ß|ss)e [0-9]+[a-z]?)$", r"address|live|resid|deliver|ship|home|wohn|adresse"),
+    Kind("person", r"(?:Mrs?|Ms|Miss|Dr|Prof|Herr|Frau|Mme|Sra?)\.? [A-ZÄÖÜÉ]", r"[0-9A-Za-z]",
+         r"(?:Mrs?|Ms|Miss|Dr|Prof|Herr|Frau|Mme|Sra?)\.? [A-ZÄÖÜÉ][\p{Ll}]+(?:[ -][A-ZÄÖÜÉ][\p{Ll}]+){0,2}", None,
+         r" [^ ]+ [^ ]+$", rf" ({GIVEN_NAMES})( |$)", r"dear|name|contact|signed|regards|patient|client|by$|liebe|chère?|estimad"),
 )
 KINDS = BASE_KINDS + FURTHER_KINDS
 
@@ -79,6 +95,14 @@ def _luhn(match: Column) -> Column:
     return F.aggregate(digits, F.lit(0), lambda total, d: total + F.coalesce(d, F.lit(0))) % 10 == 0
 
 
+def _account_check(match: Column) -> Column:
+    """Whether an account number passes its check: its first four characters moved to the end, letters as 10 to 35, modulo 97."""
+    plain = F.regexp_replace(match, " ", "")
+    signs = F.split(F.concat(F.substring(plain, 5, 40), F.substring(plain, 1, 4)), "")
+    return F.aggregate(signs, F.lit(0), lambda rest, c: F.when(c == "", rest).when(
+        c.between("0", "9"), (rest * 10 + c.try_cast("int")) % 97).otherwise((rest * 100 + F.ascii(c) - 55) % 97)) == 1
+
+
 def _pieces(text: Column, kind: Kind) -> Column:
     """Each match with the text since the match before it, so that lengths add up to places."""
     search = rf"\G[\s\S]*?(?:\G|(?<!{kind.guard}))(?:{kind.pattern})"
@@ -95,7 +119,7 @@ def _valid(match: Column, kind: Column) -> Column:
         if k.digits:
             ok = F.when(kind == k.name, F.length(_digits(match)).between(*k.digits)).otherwise(ok)
     small = F.forall(F.split(match, r"\."), lambda part: part.rlike("^0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])$"))
-    return F.when(kind == "ip", small).when(kind == "card", ok & _luhn(match)).otherwise(ok)
+    return F.when(kind == "ip", small).when(kind == "card", ok & _luhn(match)).when(kind == "bank_account", ok & _account_check(match)).otherwise(ok)
 
 
 def propose_spans(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -137,17 +161,23 @@ def estimate_reliability(patterns: list[tuple], rounds: int = 50) -> dict[tuple,
     """
     posterior = {p[:-1]: (sum(p[2:-1]) + 0.5) / (len(LABELERS) + 1) for p in patterns}
     for step in range(rounds):
-        used = range(2, 2 + len(LABELERS)) if step < rounds // 2 else range(1, 2 + len(LABELERS))
+        votes = range(2, 2 + len(LABELERS))
         mass, seen = defaultdict(lambda: [0.0, 0.0]), [1.0, 1.0]
         for *key, count in patterns:
             for label, weight in enumerate((1 - posterior[tuple(key)], posterior[tuple(key)])):
                 seen[label] += weight * count
                 mass["prior", key[0]][label] += weight * count
-                for place in used:
+                mass["width", *key[:2]][label] += weight * count
+                for place in votes:
                     mass[place, key[place]][label] += weight * count
         for key in posterior:
-            odds = (mass["prior", key[0]][1] + 1) / (mass["prior", key[0]][0] + 1)
-            for place in used:
+            against, speaking = mass["prior", key[0]]
+            odds = (speaking + 1) / (against + 1)
+            if step >= rounds // 2:
+                # Widths are compared within a kind: some kinds have no digits at all.
+                others, own = mass["width", *key[:2]]
+                odds *= (own + 1) / (speaking + 2) / ((others + 1) / (against + 2))
+            for place in votes:
                 odds *= (mass[place, key[place]][1] + 1) / (seen[1] + 2) / ((mass[place, key[place]][0] + 1) / (seen[0] + 2))
             posterior[key] = odds / (1 + odds)
     return posterior
@@ -187,15 +217,16 @@ def mask_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
     """
     found = _accepted_spans(docs, id_column, text_column)
     before = F.max("end").over(Window.partitionBy("_id", "_print").orderBy("start", "end", "kind").rowsBetween(Window.unboundedPreceding, -1))
+    of, print_, marked = unused(docs, "_id", "_print", "_marks")
     marks = (found.withColumn("_from", F.coalesce(before, F.lit(0))).where(F.col("end") > F.col("_from"))
-             .groupBy("_id", "_print")
-             .agg(F.sort_array(F.collect_list(F.struct("start", "end", "_from", "kind"))).alias("_marks")))
+             .groupBy(F.col("_id").alias(of), F.col("_print").alias(print_))
+             .agg(F.sort_array(F.collect_list(F.struct("start", "end", "_from", "kind"))).alias(marked)))
     text = F.col(text_column)
-    parts = F.transform("_marks", lambda m: F.concat(
+    parts = F.transform(marked, lambda m: F.concat(
         F.substring(text, m["_from"].cast("int") + 1, F.greatest(m["start"] - m["_from"], F.lit(0)).cast("int")), F.lit("["), m["kind"], F.lit("]")))
-    rest = F.substring(text, F.element_at("_marks", -1)["end"].cast("int") + 1, F.length(text))
-    masked = F.when(F.col("_marks").isNull(), text).otherwise(F.concat(F.array_join(parts, ""), rest))
-    own = docs[id_column].eqNullSafe(marks["_id"]) & (F.xxhash64(docs[text_column]) == marks["_print"])
+    rest = F.substring(text, F.element_at(marked, -1)["end"].cast("int") + 1, F.length(text))
+    masked = F.when(F.col(marked).isNull(), text).otherwise(F.concat(F.array_join(parts, ""), rest))
+    own = F.col(id_column).eqNullSafe(F.col(of)) & (F.xxhash64(text_column) == F.col(print_))
     return docs.join(marks, own, "left").withColumn(text_column, masked).select(docs.columns)
 
 

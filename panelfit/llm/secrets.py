@@ -7,6 +7,7 @@ reported, unless they are known digests (hexadecimal, of a usual length), UUIDs,
 
 from __future__ import annotations
 
+import bisect
 import re
 from collections.abc import Iterator
 
@@ -49,7 +50,8 @@ def _random_spans(text: str, start: int, end: int, taken: list, encoding, marks:
     string, whole, found = text[start:end], [], []
     if not _STRING.match(string) or _NUMBER.match(string):
         return []
-    if not any(s < end and start < e for _, s, e, _ in taken):
+    nearest = bisect.bisect_left(taken, end, key=lambda span: span[0])
+    if not nearest or taken[nearest - 1][1] <= start:
         ratio = len(string) / len(encoding.encode_ordinary(string))
         if ratio <= CHARACTERS_PER_TOKEN and not _has_words(string, encoding):
             whole = [("random", start, end, ratio)]
@@ -65,13 +67,16 @@ def secret_spans(text: str, encoding) -> list[tuple[str, int, int, float | None]
     """Kind, start, end and characters a token of each secret; code points, end exclusive."""
     known = [(kind, m.start(), m.end(), None) for kind, (pattern, group, least) in KNOWN.items()
              for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least]
-    found = [*known]
+    found, taken = [*known], []
+    for _, start, end, _ in sorted(known, key=lambda s: s[1]):
+        # Ends that never fall, so that the last span before a place tells whether any reaches into it.
+        taken.append((start, max(end, taken[-1][1] if taken else 0)))
     for m in _STRING.finditer(text):
         start = m.start()
         for digest in _DIGEST.finditer(text, m.start(), m.end()):
-            found += _random_spans(text, start, digest.start(), known, encoding)
+            found += _random_spans(text, start, digest.start(), taken, encoding)
             start = digest.end()
-        found += _random_spans(text, start, m.end(), known, encoding)
+        found += _random_spans(text, start, m.end(), taken, encoding)
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

@@ -34,7 +34,7 @@ def test_languages_by_their_letters(spark):
     rows = [(name, " ".join(words(chance, 40, letters[name]))) for _ in range(60) for name in letters]
     learning = spark.createDataFrame([(i, t, n) for i, (n, t) in enumerate(rows[:120])] + [(900, None, "aa"), (901, "text", None)],
                                      "doc_id long, text string, lang string")
-    texts = [t for _, t in rows[120:]] + ODD
+    texts = [t for _, t in rows[120:]] + ODD + ["½ ² 3"]
     found = {r.doc_id: r for r in identify_language(table(spark, texts), learning).collect()}
     assert [found[i].lang_pred for i in range(60)] == [n for n, _ in rows[120:]]
     letterless = [i for i, t in enumerate(texts) if not any(c.isalpha() for c in t or "")]

@@ -4,11 +4,12 @@ import hashlib
 import random
 import re
 import string
+import time
 
-from panelfit.llm.byte_bpe import default_ranks
+from panelfit.llm.byte_bpe import default_ranks, load_encoding
 from panelfit.llm.licences import find_licences
 from panelfit.llm.personal_data import find_personal_data, mask_personal_data
-from panelfit.llm.secrets import find_secrets
+from panelfit.llm.secrets import find_secrets, secret_spans
 from tests.llm.rows import ODD, table, twice
 
 PERSONAL = {
@@ -57,6 +58,31 @@ def test_masking_and_further_kinds(spark):
     assert {r.text for r in mask_personal_data(mixed).collect()} == {"write to [email]", "mail [email], then [email]", "[email]"}
 
 
+def test_names_addresses_and_accounts_are_voted_on(spark):
+    """All people, places and numbers are made up for the test; the second account has wrong check digits."""
+    person = "Dear Mrs Anna Miller, born on 12.03.1971, who lives at 12 Green Hill Road (home address: Lindenstraße 14), IBAN DE89 3704 0044 0532 0130 00."
+    texts = [person] * 20 + ["IBAN DE00 3704 0044 0532 0130 00 is wrong", "version 12.03.1971 of the Road", "the 5 Big Bad Wolves"]
+    found = {}
+    for r in find_personal_data(table(spark, texts)).collect():
+        found.setdefault(r.doc_id, []).append((r.start, r.kind, r.match))
+    assert [k for _, k, _ in sorted(found[0])] == ["person", "birth_date", "street_address", "street_address", "bank_account"]
+    assert sorted(found[0])[0][2] == "Mrs Anna Miller" and not set(found) & {20, 21, 22}
+
+
+def test_masking_a_table_with_columns_named_like_helpers(spark):
+    rows = spark.createDataFrame([(1, "write to a.b@c.com", 5, "p", "m"), (2, "none", 6, None, None)], "doc_id long, text string, _id int, _print string, _marks string")
+    assert [tuple(r) for r in mask_personal_data(rows).orderBy("doc_id").collect()] == [(1, "write to [email]", 5, "p", "m"), (2, "none", 6, None, None)]
+
+
+def test_many_secrets_in_one_text_take_time_in_proportion():
+    """The keys are made up for the test."""
+    line = 'token = "abcdefgh12345678"\nkey xK9vQ2mZ7rT4wB8nL3pY6hJ1\n'
+    encoding = load_encoding(default_ranks())
+    begin = time.perf_counter()
+    found = secret_spans(line * 20_000, encoding)
+    assert [k for k, *_ in found] == ["assign", "random"] * 20_000 and time.perf_counter() - begin < 20
+
+
 def test_base_secrets_match_a_plain_search(spark):
     texts = ODD + scrambled(["token", "=", ":", " ", '"', "API_KEY", "secret", "abcd1234", "x", "AKIA", "QWERTY12", "0123456789abcdef", "é", "ſecret", "\n"], 600)
     for r in find_secrets(table(spark, texts), default_ranks()).collect():
@@ -131,6 +157,30 @@ AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
 IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
 DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE
 FOR ANY DIRECT, INDIRECT, OR INCIDENTAL DAMAGES.
+""",
+    "LGPL-2.1": """\
+This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version.
+
+This library is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the GNU
+Lesser General Public License for more details.
+""",
+    "AGPL-3.0": """\
+    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU Affero General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.
+""",
+    "BSL-1.0": """\
+// Distributed under the Boost Software License, Version 1.0.
+""",
+    "Apache-2.0": """\
+                                 Apache License
+                           Version 2.0, January 2004
 """,
     "MPL-2.0": """\
 // This Source Code Form is subject to the terms of the Mozilla Public
@@ -147,6 +197,10 @@ def test_notices_in_their_usual_layout(spark):
 
 def test_statements_with_text_around_them(spark):
     stated = {
+        "You can redistribute it and/or modify it. It is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License version 2 as published by the Free Software Foundation.": (["GPL-2.0"], 1),
+        "Permission is granted to anyone to use this software for any purpose,\nincluding commercial applications, and to alter it and redistribute it\n"
+        "freely, subject to the following restrictions:": (["Zlib"], 0),
         "This project is licensed under the MIT License - see the LICENSE file for details": (["MIT"], 0),
         "// SPDX-License-Identifier: MIT": (["MIT"], 0),
         "-- SPDX-License-Identifier: ISC\n-- 4.0": (["ISC"], 0),

@@ -5,7 +5,7 @@ from collections import defaultdict
 
 from tokenizers import Tokenizer
 
-from panelfit.llm.byte_bpe import default_ranks
+from panelfit.llm.byte_bpe import default_ranks, load_encoding
 from panelfit.llm.packing import pack_tokens
 from panelfit.llm.piece_lattice import PieceLattice, segment_texts
 from tests.llm.rows import ODD, table, words
@@ -15,7 +15,8 @@ PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 def test_packed_pieces_give_all_ids_back(spark):
     chance = random.Random(2)
-    texts = ODD + [" ".join(words(chance, chance.randint(1, 900))) for _ in range(60)] + ["a \n b", "x <|endoftext|> y"]
+    gaps = [" " * 1_200_000, "a" + "\n" * 1_100_000 + " b", "x" + " " * 1_050_000]
+    texts = ODD + gaps + [" ".join(words(chance, chance.randint(1, 900))) for _ in range(60)] + ["a \n b", "x <|endoftext|> y"]
     pieces = pack_tokens(table(spark, texts), default_ranks(), open_windows=4).collect()
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     docs, windows = defaultdict(list), defaultdict(list)
@@ -24,6 +25,10 @@ def test_packed_pieces_give_all_ids_back(spark):
         docs[p.doc_id].append((p.start, array("I", p.ids).tolist(), p.doc_tokens))
         windows[p.sequence_id].append((p.offset, p.length))
     for i, text in enumerate(texts):
+        if text in gaps:
+            ids = [x for _, part, _ in sorted(docs[i]) for x in part]
+            assert load_encoding(default_ranks()).decode(ids[:-1]) == text and docs[i][0][2] == len(ids)
+            continue
         ids = plain.encode(text or "", add_special_tokens=False).ids + [0]
         assert [x for _, part, _ in sorted(docs[i]) for x in part] == ids and {t for *_, t in docs[i]} == {len(ids)}
         assert [s for s, *_ in sorted(docs[i])] == [sum(len(p) for _, p, _ in sorted(docs[i])[:k]) for k in range(len(docs[i]))]
