@@ -18,6 +18,12 @@ _D = (7.784695709041462e-03, 3.224671290700398e-01, 2.445134137142996e+00,
 _P_LOW = 0.02425
 
 
+def utc_date(c: Column) -> Column:
+    """The calendar date of a moment in UTC, whatever the session's time zone."""
+    day, micros = F.lit(86_400_000_000), F.unix_micros(c)
+    return F.date_from_unix_date(((micros - F.pmod(micros, day)) / day).cast("int"))
+
+
 def _poly(coefs, x: Column) -> Column:
     out = F.lit(coefs[0])
     for c in coefs[1:]:

@@ -28,9 +28,24 @@ def nfc_fold(text: str | None) -> str | None:
     return unicodedata.normalize("NFC", text.strip()).lower()
 
 
-@F.pandas_udf(T.StringType())
-def _nfc_fold_udf(s: pd.Series) -> pd.Series:
-    return s.map(nfc_fold, na_action="ignore")
+#: Spellings of names that are sent to every task; more are joined by a shuffle.
+BROADCAST_SPELLINGS = 50_000
+
+
+def matched_names(spelled: DataFrame, column: str, names: dict[str, str]) -> DataFrame:
+    """``column, canonical`` for the distinct spellings in a column that stand for one of ``names``.
+
+    ``names`` maps matching keys to canonical spellings. Few spellings come back marked for broadcasting.
+    """
+    @F.pandas_udf(T.StringType())
+    def canonical(s: pd.Series) -> pd.Series:
+        return s.map(lambda text: names.get(nfc_fold(text)))
+
+    found = spelled.select(column).distinct().select(column, canonical(column).alias("canonical")).where("canonical is not null")
+    rows = found.limit(BROADCAST_SPELLINGS + 1).collect()
+    if len(rows) > BROADCAST_SPELLINGS:
+        return found
+    return F.broadcast(spelled.sparkSession.createDataFrame(rows, found.schema))
 
 
 def canonical_names(countries: DataFrame, country_col: str = "Country",
@@ -106,29 +121,31 @@ def clean_records(records: DataFrame, countries: DataFrame, *, keys: Sequence[st
     payload = [record_id, *text_cols, *figures]
     current = latest_per_key(valid, keys, order, record_id, payload)
     return finish_current(current, countries, figures=figures, int_figures=int_figures,
-                          zero_invalid=zero_invalid), quarantine
+                          zero_invalid=zero_invalid, spelled=records), quarantine
 
 
 def finish_current(current: DataFrame, countries: DataFrame, *, figures: Sequence[str],
                    int_figures: Sequence[str], zero_invalid: Sequence[str],
-                   issues_in: str | None = None) -> DataFrame:
-    """Value checks and name matching on winner rows (one row per key)."""
+                   spelled: DataFrame | None = None) -> DataFrame:
+    """Value checks and name matching, row by row.
+
+    ``spelled`` is a table with all spellings of ``Country`` that occur, if one is cheaper to read than ``current``.
+    """
     regions, names = canonical_names(countries)
     cleaned, issue_exprs = value_checks(figures, int_figures, zero_invalid)
     region_key = F.lower(trim_space(F.col("Region")))
     region_canon = literal_map(regions)[region_key]
-    with_key = current.withColumn("_ckey", _nfc_fold_udf(F.col("Country")))
-    country_canon = literal_map(names)[F.col("_ckey")]
+    known = matched_names(current if spelled is None else spelled, "Country", names)
+    with_country = current.join(known.withColumnRenamed("canonical", "_canonical"), "Country", "left")
+    country_canon = F.col("_canonical")
     issues = issue_exprs + [
         F.when(region_canon.isNull(), F.lit("unknown_region")),
         F.when(country_canon.isNull(), F.lit("unknown_country")),
     ]
     issue_arr = F.array_sort(F.array_distinct(F.filter(F.array(*issues), lambda x: x.isNotNull())))
-    if issues_in is not None:
-        issue_arr = F.array_sort(F.array_distinct(F.concat(F.col(issues_in), issue_arr)))
-    others = [c for c in current.columns if c not in set(figures) | {"Region", "Country", "_ckey"}]
-    return with_key.select(
-        *[F.col(c) for c in others if c != issues_in],
+    others = [c for c in current.columns if c not in {*figures, "Region", "Country"}]
+    return with_country.select(
+        *others,
         country_canon.alias("Country"),
         region_canon.alias("Region"),
         F.coalesce(region_canon, trim_space(F.col("Region"))).alias("Region_level"),

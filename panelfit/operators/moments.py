@@ -368,7 +368,11 @@ def _pair_counts(k: int, ranges: np.ndarray, bins: int):
     def bin_of(v: np.ndarray, lo: float, hi: float) -> np.ndarray:
         if hi == lo:
             return np.zeros(len(v), dtype=np.int64)
-        return np.minimum(np.floor((v - lo) / ((hi - lo) / bins)).astype(np.int64), bins - 1)
+        width = (hi - lo) / bins
+        place = np.floor((v - lo) / width)
+        # The division can round a value that lies on an edge into the bin beside it.
+        place += (v >= lo + (place + 1) * width).astype(float) - (v < lo + place * width)
+        return np.clip(place, 0, bins - 1).astype(np.int64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         acc = np.zeros((len(iu), bins * bins), dtype=np.int64)

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelfit.session import checkpoint_root
+
 
 def _local_numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seen = 0
@@ -34,7 +36,9 @@ def global_row_number(df: DataFrame, order_col: str, name: str = "i",
                .sortWithinPartitions(F.col(order_col).asc())
                .withColumn("_pid", F.spark_partition_id()))
     schema = T.StructType(ordered.schema.fields + [T.StructField("_local", T.LongType())])
-    numbered = ordered.mapInArrow(_local_numbers, schema).persist()
+    # Stored, since a task that ran again could deal equal rows in another order.
+    checkpoint_root(spark)
+    numbered = ordered.mapInArrow(_local_numbers, schema).checkpoint()
     counts = sorted((r["_pid"], r["c"]) for r in numbered.groupBy("_pid").agg(F.max("_local").alias("c")).collect())
     offsets, acc = [], 0
     for pid, c in counts:

@@ -1,161 +1,69 @@
-"""An upsert table of latest records per key, stored as per-batch deltas (merge on read).
+"""Latest records per key, kept as one folder for each batch of received records.
 
-Applying a batch writes only that batch's summary per key: the winning raw
-record (largest ordering struct) and the set of record ids it carried.  The
-table as of batch m is the fold of the summaries of batches 1..m: the larger
-winner and the union of ids per key.  That fold is commutative and idempotent,
-so a batch applied twice changes nothing, batches may be applied in any
-grouping, and a stopped job restarts from the last committed batch.  A batch's
-cost grows with the batch, not with the table; reading folds the deltas with
-one partial aggregate per key.
-
-Each write is a load: a new folder ``<root>/delta/load=<number>-<token>`` with a
-partition per batch, which counts as committed once Spark's ``_SUCCESS`` marker
-is in it.  A batch may gain records in any later load.  ``compact`` folds the
-committed loads into ``<root>/base/upto=<number>-<token>`` and lists the loads
-that this base covers, so that reads stay bounded as loads accumulate.
+A batch's folder ``<root>/batch=<id>`` holds one row for each of its keys: the winning record, which has the
+largest ordering fields, and the ids of all its records. Writing a batch again replaces its folder. The table is
+the fold of all folders by one aggregate: the larger winner and the union of ids. So the order of batches doesn't
+matter, and a batch that is written twice changes nothing.
 """
 
 from __future__ import annotations
 
-import uuid
-from typing import Iterable, Sequence
+from dataclasses import dataclass
+from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelfit.sources.files import exists, list_names
-
-SUCCESS = "_SUCCESS"
-FILES_PER_BATCH = 4
-
-
-def summarize(records: DataFrame, keys: Sequence[str], order: Sequence[str], record_id: str,
-              payload: Sequence[str], extra_keys: Sequence[str] = ()) -> DataFrame:
-    """Per key: the winning record as a struct ``w`` and the distinct record ids ``ids``."""
-    fields = [*order, *[c for c in payload if c not in order]]
-    return records.groupBy(*extra_keys, *keys).agg(
-        F.max(F.struct(*[F.col(c) for c in fields])).alias("w"),
-        F.array_sort(F.collect_set(record_id)).alias("ids"))
-
+from panelfit.sources.files import exists
 
-def fold_summaries(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Fold per-batch summaries into one row per key (larger winner, union of ids)."""
-    return summaries.groupBy(*keys).agg(
-        F.max("w").alias("w"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("ids")))).alias("ids"))
 
+@dataclass(frozen=True)
+class LatestRecords:
+    """Which columns name a key, put its records in order, identify a record, and are kept with it."""
 
-class UpsertTable:
-    """Per-batch summaries by key, kept as loads below a root folder."""
+    keys: Sequence[str]
+    order: Sequence[str]
+    record_id: str
+    payload: Sequence[str]
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], order: Sequence[str],
-                 record_id: str, payload: Sequence[str], period: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.keys = list(keys)
-        self.order = list(order)
-        self.record_id = record_id
-        self.payload = list(payload)
-        self.period = period
+    @property
+    def fields(self) -> list[str]:
+        return [*self.order, *[c for c in self.payload if c not in self.order]]
 
-    def _finished(self, kind: str, prefix: str) -> dict[int, str]:
-        """Number and folder name of each committed write."""
-        out = {}
-        for name in sorted(list_names(self.spark, f"{self.root}/{kind}")):
-            if name.startswith(prefix) and exists(self.spark, f"{self.root}/{kind}/{name}/{SUCCESS}"):
-                out[int(name[len(prefix):].split("-")[0])] = name
-        return out
+    def summary(self, records: DataFrame, *also: str) -> DataFrame:
+        """Per key, and per value of ``also``: the winning record ``w`` and the distinct record ids ``ids``."""
+        return records.groupBy(*also, *self.keys).agg(F.max(F.struct(*self.fields)).alias("w"),
+                                                      F.array_sort(F.collect_set(self.record_id)).alias("ids"))
 
-    def loads(self) -> dict[int, str]:
-        return self._finished("delta", "load=")
+    def write_batch(self, records: DataFrame, root: str, batch: int) -> None:
+        """Write one batch whole, in place of what an interrupted run may have left of it."""
+        self.summary(records).write.mode("overwrite").parquet(f"{root}/batch={batch}")
 
-    def _write(self, number: int, tagged: DataFrame) -> None:
-        name = f"load={number}-{uuid.uuid4().hex[:8]}"
-        bad = tagged.where(F.col(self.period).isNull()).select(
-            self.record_id, *[k for k in self.keys if k != self.period]).dropDuplicates([self.record_id])
-        bad.write.parquet(f"{self.root}/quarantine/{name}")
-        good = tagged.where(F.col(self.period).isNotNull())
-        deltas = summarize(good, self.keys, self.order, self.record_id, self.payload, extra_keys=["batch"])
-        # Few files per batch: its rows meet in as many tasks as there are salts.
-        salted = deltas.repartition("batch", F.pmod(F.xxhash64(*self.keys), F.lit(FILES_PER_BATCH)))
-        salted.write.partitionBy("batch").parquet(f"{self.root}/delta/{name}")
+    def write_batches(self, records: DataFrame, root: str, batch: Column) -> list[int]:
+        """Write the batches that have gained records since they were last written; returns their ids.
 
-    def apply(self, batch_id: int, records: DataFrame) -> bool:
-        """Upsert one numbered batch of raw records; returns False when it was already committed."""
-        if batch_id in self.loads():
-            return False
-        self._write(batch_id, records.withColumn("batch", F.lit(batch_id)))
-        return True
-
-    def apply_batches(self, records: DataFrame, batch: Column) -> list[int]:
-        """Upsert many batches at once: each row belongs to the batch ``batch`` gives it.
-
-        Records that the table already holds are left out; a batch that was applied
-        before takes in those that have arrived since.  Returns the batches written.
+        ``batch`` gives each record's batch; ``records`` must hold all records of a batch that gained any.
         """
-        tagged = records.withColumn("batch", batch.cast("int")).where(F.col("batch").isNotNull())
-        done = self.loads()
-        if done:
-            known = self.state().select(F.explode("ids").alias(self.record_id))
-            known = known.unionByName(self.quarantine().select(self.record_id))
-            tagged = tagged.join(known, self.record_id, "left_anti")
-        ids = sorted(r["batch"] for r in tagged.select("batch").distinct().collect())
-        if ids:
-            self._write(max(done, default=0) + 1, tagged)
-        return ids
-
-    def _deltas(self, loads: Iterable[str]) -> DataFrame:
-        paths = [f"{self.root}/delta/{name}" for name in loads]
-        return self.spark.read.option("basePath", f"{self.root}/delta").parquet(*paths).drop("load")
-
-    def _base(self, as_of: int | None) -> tuple[str | None, set[int]]:
-        """The newest base without batches past ``as_of``, and the loads it covers."""
-        for _, name in sorted(self._finished("base", "upto=").items(), reverse=True):
-            covered = self.spark.read.parquet(f"{self.root}/covered/{name}").collect()
-            if as_of is None or all(r["last_batch"] <= as_of for r in covered):
-                return name, {r["load"] for r in covered}
-        return None, set()
-
-    def state(self, as_of: int | None = None) -> DataFrame:
-        """Per-key summaries folded over committed batches up to ``as_of`` (all when None).
-
-        The newest compacted base not past ``as_of`` stands for the loads it
-        covers; every other load is folded onto it, whatever its number.
-        """
-        base, covered = self._base(as_of)
-        later = [name for number, name in self.loads().items() if number not in covered]
-        parts = [self.spark.read.parquet(f"{self.root}/base/{base}")] if base else []
-        if later:
-            deltas = self._deltas(later)
-            parts.append((deltas if as_of is None else deltas.where(F.col("batch") <= as_of)).drop("batch"))
-        if not parts:
-            raise ValueError("no batch has been applied yet")
-        if base and not later:
-            return parts[0]
-        return fold_summaries(parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1]), self.keys)
-
-    def compact(self) -> int | None:
-        """Write the fold of all committed loads as a base, so reads fold only later ones.
-
-        Returns the newest batch it holds, or None when every load is covered already.
-        """
-        loads = self.loads()
-        if not loads or set(loads) == self._base(None)[1]:
-            return None
-        number = max(self._finished("base", "upto="), default=0) + 1
-        name = f"upto={number}-{uuid.uuid4().hex[:8]}"
-        last = self._deltas(loads.values()).agg(F.max("batch")).first()[0] or 0
-        self.spark.createDataFrame([(n, last) for n in loads], "load int, last_batch int").coalesce(1).write.parquet(
-            f"{self.root}/covered/{name}")
-        self.state().write.parquet(f"{self.root}/base/{name}")
-        return last
-
-    def current(self, as_of: int | None = None) -> DataFrame:
-        """Winner rows (raw values) with ``n_records``."""
-        fields = [*self.order, *[c for c in self.payload if c not in self.order]]
-        return self.state(as_of).select(*self.keys, *[F.col(f"w.{c}").alias(c) for c in fields],
-                                        F.size("ids").cast("int").alias("n_records"))
-
-    def quarantine(self) -> DataFrame:
-        paths = [f"{self.root}/quarantine/{name}" for name in self.loads().values()]
-        return self.spark.read.parquet(*paths).dropDuplicates([self.record_id])
+        spark = records.sparkSession
+        tagged = records.withColumn("batch", batch.cast("int")).where("batch is not null")
+        counts = tagged.groupBy("batch").agg(F.count_distinct(self.record_id)).collect()
+        held = {}
+        if exists(spark, root):
+            held = dict(tuple(r) for r in spark.read.parquet(root).groupBy("batch").agg(F.sum(F.size("ids"))).collect())
+        grown = sorted(b for b, n in counts if held.get(b, 0) < n)
+        if grown:
+            # A few files for each batch, however many tasks there are.
+            (self.summary(tagged.where(F.col("batch").isin(grown)), "batch").repartition("batch", F.pmod(F.xxhash64(*self.keys), F.lit(4)))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(root))
+        return grown
+
+    def current(self, spark: SparkSession, root: str) -> DataFrame:
+        """The winning record of each key without null parts, as received, with ``n_records``."""
+        every = F.size(F.array_distinct(F.flatten(F.collect_list("ids"))))
+        folded = spark.read.parquet(root).dropna(subset=list(self.keys)).groupBy(*self.keys).agg(F.max("w").alias("w"), every.alias("n_records"))
+        return folded.select(*self.keys, *[F.col(f"w.{c}").alias(c) for c in self.fields], "n_records")
+
+    def unplaced(self, spark: SparkSession, root: str) -> DataFrame:
+        """The ids of records whose key has a null part, with the parts."""
+        missing = " or ".join(f"{k} is null" for k in self.keys)
+        return spark.read.parquet(root).where(missing).select(F.explode("ids").alias(self.record_id), *self.keys).distinct()

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -259,28 +262,37 @@ def target_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return equal_width_histogram(panel(spark, data_dir).current, P.TARGET)
 
 
-def target_kde(spark: SparkSession, data_dir: str, points: int = 200) -> DataFrame:
-    """Gaussian kernel density of the target on an even grid, with Scott's bandwidth.
+def gaussian_density(values: DataFrame, col: str, points: int = 200) -> DataFrame:
+    """``point, x, density``: kernel density of a column on an even grid from its minimum to its maximum.
 
-    Each task sums kernel values of its rows at every grid point and the
-    partial sums are added by point, so no row is compared with another.
+    The bandwidth is Scott's. Equal values are counted first; each task then adds up the kernels of its distinct
+    values at all grid points. Without a finite value there are no rows, and without any spread the density is null.
     """
-    cur = panel(spark, data_dir).current
-    y = finite(F.col(P.TARGET))
-    v = cur.select(y.alias("v")).where(F.col("v").isNotNull())
-    st = v.agg(F.count("v").alias("n"), F.stddev_samp("v").alias("s"), F.min("v").alias("lo"),
-               F.max("v").alias("hi")).first()
-    n, s, lo, hi = int(st["n"]), float(st["s"]), float(st["lo"]), float(st["hi"])
-    b = s * n ** (-0.2)
-    step = (hi - lo) / (points - 1) if points > 1 else 0.0
-    grid = [lo + i * step for i in range(points)]
-    grid[-1] = hi
-    # Kernel values are summed per grid point with one array aggregate per task.
-    gx = F.array(*[F.lit(g) for g in grid])
-    dens = v.select(F.transform(gx, lambda g: F.exp(-F.pow((g - F.col("v")) / F.lit(b), 2) / 2)).alias("k"))
-    sums = dens.select(F.posexplode("k").alias("point", "kv")).groupBy("point").agg(F.sum("kv").alias("sk"))
-    norm = 1.0 / (n * b * math.sqrt(2 * math.pi))
-    grid_df = frame(spark, [(i, g) for i, g in enumerate(grid)], "point int, x double")
-    return grid_df.join(sums, "point", "left").select(
-        "point", "x", (F.coalesce(F.col("sk"), F.lit(0.0)) * F.lit(norm)).alias("density"))
-
+    spark, schema = values.sparkSession, "point int, x double, density double"
+    v = values.select(finite(F.col(col)).alias("v")).where("v is not null")
+    n, s, lo, hi = v.agg(F.count("v"), F.stddev_samp("v"), F.min("v"), F.max("v")).first()
+    if not n:
+        return frame(spark, [], schema)
+    grid = np.linspace(lo, hi, points)
+    if not s:
+        return frame(spark, [(i, float(x), None) for i, x in enumerate(grid)], schema)
+    width = s * n ** -0.2
+
+    def kernels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(points)
+        for batch in batches:
+            value, count = (c.to_numpy() for c in batch.columns)
+            for at in range(0, len(value), 1000):
+                total += count[at : at + 1000] @ np.exp(-(((grid - value[at : at + 1000, None]) / width) ** 2) / 2)
+        yield pa.record_batch([pa.array(np.arange(points, dtype=np.int32)), pa.array(total)], ["point", "_sum"])
+
+    sums = (v.groupBy("v").agg(F.count(F.lit(1)).alias("_n")).mapInArrow(kernels, "point int, _sum double")
+            .groupBy("point").agg(F.sum("_sum").alias("_sum")))
+    places = frame(spark, [(i, float(x)) for i, x in enumerate(grid)], "point int, x double")
+    return sums.join(F.broadcast(places), "point").select(
+        "point", "x", (F.col("_sum") / F.lit(n * width * math.sqrt(2 * math.pi))).alias("density"))
+
+
+def target_kde(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaussian kernel density of the target over the current panel."""
+    return gaussian_density(panel(spark, data_dir).current, P.TARGET)

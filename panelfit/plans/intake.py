@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelfit import presets as P
 from panelfit.functions.text import trim_space
@@ -11,8 +12,9 @@ from panelfit.operators.clean import literal_map, canonical_names
 from panelfit.operators.features import guarded_log, guarded_sqrt, one_hot_levels
 from panelfit.operators.splits import is_test as split_is_test
 from panelfit.operators.splits import key_hash
-from panelfit.plans.panel import panel
+from panelfit.plans.panel import panel, received_by
 from panelfit.session import new_shared_dir
+from panelfit.sources.tables import read_csv
 
 
 def clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +27,13 @@ def clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{write_current_panel(spark, data_dir)}/current")
 
 
+def read_panel_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A panel kept as CSV files with raw headers: one row for each area and year, as the files have them."""
+    kinds = ["area_id long", "Year int", "Area string", "Country string", "Region string",
+             *(f"{c} {'int' if c in P.INT_FIGURES else 'double'}" for c in P.FIGURES)]
+    return read_csv(spark, path, StructType.fromDDL(", ".join(kinds)))
+
+
 def write_current_panel(spark: SparkSession, data_dir: str, path: str | None = None) -> str:
     """Write the current panel and its quarantine below ``path`` (default: a new shared folder)."""
     path, p = path or new_shared_dir(spark, "panel"), panel(spark, data_dir)
@@ -33,6 +42,14 @@ def write_current_panel(spark: SparkSession, data_dir: str, path: str | None = N
     return path
 
 
+def panel_as_of(spark: SparkSession, data_dir: str, month: str = "2010-12") -> DataFrame:
+    """The current panel as it stood at the end of a calendar month of arrival, written yyyy-mm, in UTC.
+
+    Only records that had arrived by then take part, so records that came later never change the result.
+    """
+    return received_by(panel(spark, data_dir), month).clean_table()
+
+
 def country_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per country and year, as written to its table: summed population, and means weighted by population.
 

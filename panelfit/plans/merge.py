@@ -2,55 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelfit import presets as P
+from panelfit.functions.columns import utc_date
 from panelfit.operators.clean import finish_current
-from panelfit.operators.upsert import UpsertTable
+from panelfit.operators.upsert import LatestRecords
 from panelfit.plans.panel import CURRENT_COLUMNS
 from panelfit.session import new_shared_dir
 from panelfit.sources.tables import read_table
 
-PAYLOAD = ["record_id", "Area", "Country", "Region", *P.FIGURES]
-ORDER = ["received_at", "record_id"]
+#: How received records become current ones.
+PANEL = LatestRecords(P.KEY, ("received_at", "record_id"), "record_id", ("record_id", "Area", "Country", "Region", *P.FIGURES))
 
 
-def panel_table(spark: SparkSession, root: str) -> UpsertTable:
-    """The upsert table of current panel records kept below ``root``."""
-    return UpsertTable(spark, root, P.KEY, ORDER, "record_id", PAYLOAD, "Year")
-
-
-def current_from_table(table: UpsertTable, countries: DataFrame) -> DataFrame:
-    """The table's winners cleaned exactly as the batch clean-up does."""
-    raw = table.current()
-    cleaned = finish_current(raw, countries, figures=P.FIGURES, int_figures=P.INT_FIGURES,
+def current_from_batches(spark: SparkSession, root: str, countries: DataFrame) -> DataFrame:
+    """The current panel over all batches below ``root``, cleaned exactly as the batch clean-up does."""
+    cleaned = finish_current(PANEL.current(spark, root), countries, figures=P.FIGURES, int_figures=P.INT_FIGURES,
                              zero_invalid=P.ZERO_INVALID)
     return cleaned.select(*CURRENT_COLUMNS)
 
 
-def month_id(ts: Column) -> Column:
-    """Batch id of a record: its calendar month of arrival as yyyymm."""
-    return (F.year(ts) * 100 + F.month(ts)).cast("int")
-
-
-def apply_monthly(spark: SparkSession, records: DataFrame, table: UpsertTable) -> list[int]:
-    """Apply one batch per calendar month of arrival; records already in the table are skipped.
-
-    All pending months are written by one job. A month may gain records in later
-    runs; the table as of month m is the fold of months up to m.
-    """
-    return table.apply_batches(records, month_id(F.col("received_at")))
+def apply_monthly(records: DataFrame, root: str) -> list[int]:
+    """Write one batch for each calendar month of arrival, in UTC, that has gained records; returns them as yyyymm."""
+    day = utc_date(F.col("received_at"))
+    return PANEL.write_batches(records, root, F.year(day) * 100 + F.month(day))
 
 
 def merge_panel_updates(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Upsert each month's received records into the current panel table, then return the table.
 
-    Running again takes in what has arrived since; records applied twice change
-    nothing.
+    Running again with the same ``root`` writes only the months in which records have arrived since.
     """
-    root = root or new_shared_dir(spark, "panel_table")
-    records = read_table(spark, data_dir, "area_years")
-    table = panel_table(spark, root)
-    apply_monthly(spark, records, table)
-    return current_from_table(table, read_table(spark, data_dir, "countries"))
+    root = root or f"{new_shared_dir(spark, 'panel_table')}/months"
+    apply_monthly(read_table(spark, data_dir, "area_years"), root)
+    return current_from_batches(spark, root, read_table(spark, data_dir, "countries"))

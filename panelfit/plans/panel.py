@@ -1,6 +1,6 @@
 """The current panel of a data folder and the three trained tier models.
 
-:class:`Panel` reads the received records, resolves them into one current row
+:class:`Panel` resolves received records into one current row
 per (area_id, Year), attaches the hash splits and persists the result, since
 nearly every job starts from it.  ``trained`` fits the three disclosure tiers:
 one exact-quantile job for the coarse edges, one moments aggregate for all
@@ -12,8 +12,8 @@ clean-up and the fits once.
 from __future__ import annotations
 
 import math
-import os
 from dataclasses import dataclass
+from datetime import datetime, timezone
 from functools import cached_property
 from typing import Mapping, Sequence
 
@@ -28,6 +28,7 @@ from panelfit.operators.moments import Moments, block_moments
 from panelfit.operators.ols import OLSFit, fit_ols
 from panelfit.operators.quantiles import exact_quantiles, to_long
 from panelfit.operators.splits import fold_of, is_test, key_hash
+from panelfit.sources.files import stamp
 from panelfit.sources.tables import read_table
 
 DECILES = [i / P.N_BANDS for i in range(1, P.N_BANDS)]
@@ -150,20 +151,11 @@ def score_metrics(rows: DataFrame, models: Mapping[str, tuple[TierSpec, object,
 
 
 class Panel:
-    """Current panel rows of one data folder, with splits, and its trained tiers."""
+    """Current panel rows of some received records, with splits, and the tiers trained on them."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = spark
-        self.data_dir = data_dir
-
-    # ---- inputs ------------------------------------------------------------
-    @cached_property
-    def records(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "area_years")
-
-    @cached_property
-    def countries(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "countries")
+    def __init__(self, records: DataFrame, countries: DataFrame):
+        self.records = records
+        self.countries = countries
 
     @cached_property
     def _cleaned(self) -> tuple[DataFrame, DataFrame]:
@@ -179,6 +171,11 @@ class Panel:
         current = current.persist(StorageLevel.MEMORY_AND_DISK)
         return current, quarantine
 
+    def release(self) -> None:
+        """Free the memory that the current rows take; they are computed again when asked for."""
+        if "_cleaned" in self.__dict__:
+            self.current.unpersist()
+
     @property
     def current(self) -> DataFrame:
         """Current rows with internal columns h, is_test, fold and Region_level."""
@@ -239,26 +236,24 @@ class Panel:
         return fit_specs(self.train, {name: (spec, edges)}, self.means)[name][1]
 
 
-_PANELS: dict[tuple, Panel] = {}
+def received_by(p: Panel, month: str) -> Panel:
+    """The panel over those records only that had arrived by the end of a month (yyyy-mm, UTC)."""
+    year, number = map(int, month.split("-"))
+    end = datetime(year + number // 12, number % 12 + 1, 1, tzinfo=timezone.utc)
+    return Panel(p.records.where(F.col("received_at") < F.timestamp_seconds(F.lit(int(end.timestamp())))), p.countries)
 
 
-def _stamp(data_dir: str) -> tuple:
-    out = []
-    for name in ("area_years", "countries"):
-        path = os.path.join(data_dir, f"{name}.parquet")
-        try:
-            st = os.stat(path)
-            out.append((st.st_mtime_ns, st.st_size))
-        except OSError:
-            out.append(None)
-    return tuple(out)
+_PANELS: dict[tuple[str, str], tuple[tuple[str, ...], Panel]] = {}
 
 
 def panel(spark: SparkSession, data_dir: str) -> Panel:
-    """The shared :class:`Panel` of a folder for this session."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), _stamp(data_dir))
-    p = _PANELS.get(key)
-    if p is None:
-        p = Panel(spark, data_dir)
-        _PANELS[key] = p
-    return p
+    """The shared :class:`Panel` of a folder for this session, made anew when a file of its tables has changed."""
+    folder = data_dir.rstrip("/")
+    stamps = tuple(stamp(spark, f"{folder}/{name}.parquet") for name in ("area_years", "countries"))
+    key = (spark.sparkContext.applicationId, folder)
+    known = _PANELS.get(key)
+    if known is None or known[0] != stamps:
+        if known is not None:
+            known[1].release()
+        _PANELS[key] = known = stamps, Panel(read_table(spark, folder, "area_years"), read_table(spark, folder, "countries"))
+    return known[1]

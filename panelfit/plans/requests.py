@@ -18,9 +18,10 @@ from panelfit.functions import distributions as dist
 from panelfit.functions.columns import stage
 from panelfit.functions.text import answer_valid, means_yes, strict_number, trim_space
 from panelfit.operators.clean import literal_map, canonical_names
-from panelfit.plans.panel import TrainedTier, panel
+from panelfit.plans.models import Models
+from panelfit.plans.panel import panel
 from panelfit.plans.profile import column_ranges
-from panelfit.plans.tiers import band_medians
+from panelfit.plans.tiers import band_median_map, trained_models
 from panelfit.session import new_shared_dir
 from panelfit.sources.tables import read_table
 
@@ -106,17 +107,6 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return v.select(*VALID_COLUMNS)
 
 
-def band_median_map(spark: SparkSession, data_dir: str) -> dict[str, dict[int, float]]:
-    """Training median of every non-empty band, learned once per panel (ten bands of three columns)."""
-    cache = panel(spark, data_dir).__dict__.setdefault("_learned", {})
-    if "band_medians" not in cache:
-        out: dict[str, dict[int, float]] = {c: {} for c in P.BAND_COLUMNS}
-        for r in band_medians(spark, data_dir).collect():
-            out[r["column_name"]][int(r["band"])] = float(r["median"])
-        cache["band_medians"] = out
-    return cache["band_medians"]
-
-
 def _median_lookup(meds: Mapping[int, float], band: Column) -> Column:
     expr = None
     for b, v in sorted(meds.items()):
@@ -161,84 +151,81 @@ def fill_and_clamp(spark: SparkSession, data_dir: str) -> DataFrame:
         "request_id", "d.column_name", "d.value", "d.filled", "d.clamped")
 
 
-def score_frame(trained: Mapping[str, TrainedTier], valid_rows: DataFrame,
-                medians: Mapping[str, Mapping[int, float]]) -> tuple[DataFrame, DataFrame]:
-    """(scored, rejected) for validated requests, with the trained tiers as literals."""
-    empty = []
-    decoded = {}
+def score_frame(models: Models, valid_rows: DataFrame) -> DataFrame:
+    """``OUTCOMES`` for validated requests, one row each; a request passes through its own tier only."""
+    tiers, empty, decoded = models.tiers, [], {}
     for c in P.BAND_COLUMNS:
-        val = _median_lookup(medians[c], F.col(f"{c}_band") - 1)
+        val = _median_lookup(models.medians[c], F.col(f"{c}_band") - 1)
         decoded[c] = val
-        empty.append(F.when((F.col("tier") == "coarse") & F.col(f"{c}_band").isNotNull() & val.isNull(),
-                            F.lit(f"empty_band:{c}")))
+        empty.append(F.when((F.col("tier") == "coarse") & F.col(f"{c}_band").isNotNull() & val.isNull(), F.lit(f"empty_band:{c}")))
     reasons = F.array_sort(F.concat(F.col("reasons"), F.filter(F.array(*empty), lambda x: x.isNotNull())))
-    checked = stage(stage(valid_rows).withColumn("reasons", reasons).withColumn("valid", F.size("reasons") == 0)
-                    .select("*", *[decoded[c].alias(f"_dec_{c}") for c in P.BAND_COLUMNS]))
-    # Stage the design columns of every tier first, so that the prediction and
-    # leverage expressions read plain columns instead of repeating the transforms.
-    staged = checked.where("valid")
+    staged = stage(stage(valid_rows).withColumn("reasons", reasons).withColumn("valid", F.size("reasons") == 0)
+                   .select("*", *[decoded[c].alias(f"_dec_{c}") for c in P.BAND_COLUMNS]))
+    # Stage the design columns first, so that the prediction and leverage
+    # expressions read plain columns instead of repeating the transforms.
     design_cols: dict[str, dict[str, Column]] = {}
-    for name in ("minimal", "coarse", "full"):
-        t = trained[name]
+    own = {name: F.col("valid") & (F.col("tier") == name) for name in tiers}
+    for name, t in tiers.items():
         cols = {c: F.col(c) for c in (*P.REQUEST_NUMBERS, "Region")}
-        if name == "coarse":
+        if t.spec.banded:
             cols.update({c: F.col(f"_dec_{c}") for c in P.BAND_COLUMNS})
         design = t.design(cols)
-        staged = staged.select("*", *[e.alias(f"_{name}_{i}") for i, e in enumerate(design.values())])
+        staged = staged.select("*", *[F.when(own[name], e).alias(f"_{name}_{i}") for i, e in enumerate(design.values())])
         design_cols[name] = {f: F.col(f"_{name}_{i}") for i, f in enumerate(design)}
     staged = stage(staged)
-    parts = []
-    for name in ("minimal", "coarse", "full"):
-        t = trained[name]
-        q = dist.t_ppf(0.975, t.fit.df_resid)
-        d = design_cols[name]
-        parts += [t.fit.predict_expr(d).alias(f"_{name}_est"), t.fit.leverage_expr(d).alias(f"_{name}_h")]
-    staged = stage(staged.select("request_id", "tier", *parts))
-    est, half, rmse = None, None, None
-    for name in ("minimal", "coarse", "full"):
-        t = trained[name]
-        q = dist.t_ppf(0.975, t.fit.df_resid)
-        hw = F.lit(q) * F.sqrt(F.lit(t.fit.s2) * (F.lit(1.0) + F.col(f"_{name}_h")))
-        is_t = F.col("tier") == name
-        e = F.col(f"_{name}_est")
-        est = F.when(is_t, e) if est is None else est.when(is_t, e)
-        half = F.when(is_t, hw) if half is None else half.when(is_t, hw)
-        rmse = F.when(is_t, F.lit(t.test_rmse)) if rmse is None else rmse.when(is_t, F.lit(t.test_rmse))
-    scored = staged.select("request_id", "tier", est.alias("estimate"), half.alias("half_width"),
-                           rmse.alias("tier_rmse"))
-    rejected = checked.where(~F.col("valid")).select("request_id", "tier", "reasons")
-    return scored, rejected
-
-
-def score_request_tables(spark: SparkSession, data_dir: str, requests: DataFrame | None = None):
-    p = panel(spark, data_dir)
-    regions, _ = canonical_names(p.countries)
-    req = requests if requests is not None else read_table(spark, data_dir, "score_requests")
-    return score_frame(p.trained, validated(req, regions), band_median_map(spark, data_dir))
+    parts = [F.when(own[name], e).alias(f"_{name}_{part}") for name, t in tiers.items() for part, e in (
+        ("est", t.fit.predict_expr(design_cols[name])), ("h", t.fit.leverage_expr(design_cols[name])))]
+    staged = stage(staged.select("request_id", "tier", "reasons", "valid", *parts))
+    half, rmse = F.lit(None).cast("double"), F.lit(None).cast("double")
+    for name, t in tiers.items():
+        if t.fit.df_resid > 0:
+            width = F.lit(dist.t_ppf(0.975, t.fit.df_resid)) * F.sqrt(F.lit(t.fit.s2) * (F.lit(1.0) + F.col(f"_{name}_h")))
+            half = F.when(own[name], width).otherwise(half)
+        if t.n_test:
+            rmse = F.when(own[name], F.lit(t.test_rmse)).otherwise(rmse)
+    return staged.select("request_id", "tier", F.coalesce(*[F.col(f"_{name}_est") for name in tiers]).alias("estimate"),
+                         half.alias("half_width"), rmse.alias("tier_rmse"), "reasons",
+                         F.when(F.col("valid"), "scored").otherwise("rejected").alias("outcome"))
 
 
-def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate, 95% prediction half-width and tier test error for each valid request, as written to the score table."""
-    return spark.read.parquet(f"{write_scored_requests(spark, data_dir)}/scored")
+OUTCOMES = ("request_id long, tier string, estimate double, half_width double, tier_rmse double, reasons array<string>, outcome string")
 
 
-def rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests that cannot be scored, with every reason."""
-    _, rejected = score_request_tables(spark, data_dir)
-    return rejected
+def write_outcomes(models: Models, requests: DataFrame, path: str, mode: str = "error") -> None:
+    """Check and score requests in one pass; scored and rejected ones go to partitions of the table at ``path``."""
+    score_frame(models, validated(requests, models.regions)).write.mode(mode).partitionBy("outcome").parquet(path)
+
 
+def scored_in(spark: SparkSession, path: str) -> DataFrame:
+    """The scored requests of a table of outcomes."""
+    return (spark.read.schema(OUTCOMES).parquet(path).where("outcome = 'scored'")
+            .select("request_id", "tier", "estimate", "half_width", "tier_rmse"))
 
-def write_scored_requests(spark: SparkSession, data_dir: str, path: str | None = None) -> str:
-    """Write the scored and the rejected requests below ``path`` (default: a new shared folder)."""
+
+def rejected_in(spark: SparkSession, path: str) -> DataFrame:
+    """The rejected requests of a table of outcomes, with every reason."""
+    return spark.read.schema(OUTCOMES).parquet(path).where("outcome = 'rejected'").select("request_id", "tier", "reasons")
+
+
+def write_scored_requests(spark: SparkSession, data_dir: str, path: str | None = None, models: Models | None = None) -> str:
+    """Write the outcome of every request at ``path`` (default: a new shared folder).
+
+    Without ``models``, such as ``load_models`` gives, those trained on the folder's panel are used.
+    """
     path = path or new_shared_dir(spark, "scores")
-    scored, rejected = score_request_tables(spark, data_dir)
-    scored.write.parquet(f"{path}/scored")
-    rejected.write.parquet(f"{path}/rejected")
+    write_outcomes(models or trained_models(spark, data_dir), read_table(spark, data_dir, "score_requests"), path)
     return path
 
 
+def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate, 95% prediction half-width and tier test error for each valid request, as written to the score table."""
+    return scored_in(spark, write_scored_requests(spark, data_dir))
 
 
+def rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests that cannot be scored, with every reason, as written to the score table."""
+    return rejected_in(spark, write_scored_requests(spark, data_dir))
+
 
 # ---- Expected results as DuckDB SQL, used by the tests ----
 ROUTE_TIER_SQL = """

@@ -6,11 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelfit import presets as P
+from panelfit.functions.columns import utc_date
 from panelfit.functions.distributions import t_ppf
+from panelfit.operators.clean import canonical_names
 from panelfit.operators.features import band_number, finite
 from panelfit.operators.quantiles import approx_quantiles, exact_quantiles, to_long
 from panelfit.plans.common import frame
 from panelfit.plans.intake import CURRENT_PANEL_CTE as _CUR
+from panelfit.plans.models import Models, save_models
 from panelfit.plans.panel import DECILES, panel
 from panelfit.session import new_shared_dir
 
@@ -80,9 +83,19 @@ def model_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     }
 
 
+def trained_models(spark: SparkSession, data_dir: str) -> Models:
+    """The tiers trained on a folder's panel with all that scoring needs."""
+    p = panel(spark, data_dir)
+    return Models(p.trained, band_median_map(spark, data_dir), canonical_names(p.countries)[0])
+
+
 def write_model_tables(spark: SparkSession, data_dir: str, path: str | None = None) -> str:
-    """Write the model tables below ``path`` (default: a new folder under the checkpoint root)."""
+    """Write the model tables below ``path`` (default: a new folder under the checkpoint root).
+
+    ``states`` is the one that ``load_models`` reads; the others are for people.
+    """
     path = path or new_shared_dir(spark, "models")
+    save_models(spark, trained_models(spark, data_dir), f"{path}/states")
     for name, df in model_tables(spark, data_dir).items():
         df.write.parquet(f"{path}/{name}")
     return path
@@ -176,6 +189,17 @@ def band_medians(spark: SparkSession, data_dir: str) -> DataFrame:
         "column_name", "band", "n_rows", F.col("quantile").alias("median"))
 
 
+def band_median_map(spark: SparkSession, data_dir: str) -> dict[str, dict[int, float]]:
+    """Training median of every non-empty band, learned once per panel (ten bands of three columns)."""
+    cache = panel(spark, data_dir).__dict__.setdefault("_learned", {})
+    if "band_medians" not in cache:
+        out: dict[str, dict[int, float]] = {c: {} for c in P.BAND_COLUMNS}
+        for r in band_medians(spark, data_dir).collect():
+            out[r["column_name"]][int(r["band"])] = float(r["median"])
+        cache["band_medians"] = out
+    return cache["band_medians"]
+
+
 def _format_edge(x: float, decimals: int) -> str:
     return f"{x:,.{decimals}f}"
 
@@ -276,7 +300,7 @@ def benchmark_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tier_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test error of each tier by the month in which a row's current record arrived."""
-    parts = [_tier_rows(spark, data_dir, name, [F.trunc("received_at", "month").alias("month")]).where("is_test")
+    parts = [_tier_rows(spark, data_dir, name, [F.trunc(utc_date(F.col("received_at")), "month").alias("month")]).where("is_test")
              .select(F.lit(name).alias("tier"), "month", (F.col("actual") - F.col("predicted")).alias("e")) for name in TIER_ORDER]
     return parts[0].unionByName(parts[1]).unionByName(parts[2]).groupBy("tier", "month").agg(
         F.count("e").alias("n_test"), F.sqrt(F.avg(F.col("e") * F.col("e"))).alias("rmse"), F.avg("e").alias("mean_error"))

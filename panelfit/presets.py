@@ -28,7 +28,6 @@ NUMERIC_COLUMNS = ("Year",) + FIGURES
 REGIONS = ("Africa", "Asia", "Central America and Caribbean", "European Union", "Middle East",
            "North America", "Oceania", "Rest of Europe", "South America")
 BASELINE_REGION = "Africa"
-REGION_DUMMIES = tuple(f"Region_{r}" for r in REGIONS if r != BASELINE_REGION)
 
 BAND_COLUMNS = ("Adult_mortality", "Under_five_deaths", "Incidents_HIV")
 N_BANDS = 10
@@ -181,7 +180,6 @@ TIER_INPUTS = {
     "full": ("Year", "Schooling", "Economy_status_Developing", "Population_mln", "Adult_mortality",
              "Under_five_deaths", "Infant_deaths", "Incidents_HIV", "Alcohol_consumption", "BMI"),
 }
-TIER_BANDS = {"minimal": (), "coarse": BAND_COLUMNS, "full": ()}
 # Request inputs that are logged (must be above 0) or rooted (at least 0).
 REQUEST_POSITIVE = ("GDP_per_capita", "Population_mln", "Infant_deaths")
 REQUEST_NONNEGATIVE = ("Adult_mortality",)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -28,17 +31,41 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
-    fs, p = _fs_path(spark, path)
-    fs.create(p, True).close()
+def stamp(spark: SparkSession, path: str) -> str:
+    """A short text that changes when any file at or below ``path`` is added, removed or written anew."""
+    def listing(folder: str) -> str:
+        fs, p = _fs_path(spark, folder)
+        found = fs.listStatus(p)
+        # One call for all files of a folder; reading a file changes its access time only.
+        text = re.sub(r"access_time=\d+", "", spark.sparkContext._jvm.scala.runtime.ScalaRunTime.stringOf(found))
+        if "isDirectory=true" in text:
+            text += "".join(listing(s.getPath().toString()) for s in found if s.isDirectory() and s.getPath().toString() != folder)
+        return text
+
+    return hashlib.sha256(listing(path).encode()).hexdigest() if exists(spark, path) else ""
 
 
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this library created earlier in the same run."""
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """All files at or below a path, but for those that Spark would skip."""
     fs, p = _fs_path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
+    found, listed = [], fs.listFiles(p, True)
+    while listed.hasNext():
+        file = listed.next().getPath()
+        if not file.getName().startswith(("_", ".")):
+            found.append(file.toString())
+    return sorted(found)
+
+
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a text file in UTF-8, compressed or not; None if it is empty."""
+    jvm, (fs, p) = spark.sparkContext._jvm, _fs_path(spark, path)
+    opened = fs.open(p)
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark.sparkContext._jsc.hadoopConfiguration()).getCodec(p)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(codec.createInputStream(opened) if codec else opened, "UTF-8"))
+    try:
+        return reader.readLine()
+    finally:
+        reader.close()
 
 
 def table_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:

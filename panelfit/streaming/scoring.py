@@ -1,39 +1,53 @@
-"""Streaming scoring of requests with models trained once before the stream starts.
+"""Streaming scoring of requests with models that are trained once and kept beside the stream.
 
-The trained coefficients, band medians and leverage terms enter the plan as
-literals, so micro-batches never retrain.  Repeated request ids are dropped by
-the stream's own deduplication state (kept for every id, since no request may
-be dropped for arriving late), and each micro-batch writes its scores and its
-rejections to folders named by batch id, which a replay overwrites.
+The first start trains the tiers and stores them below the stream's root; every later start loads them, so one
+output never mixes two models. Coefficients, band medians and leverage terms enter the plan as literals. Repeated
+request ids are dropped by the stream's own deduplication state, kept for every id, since no request may be dropped
+for arriving late; it lives in RocksDB, so it may outgrow an executor's memory. Each micro-batch writes its scored
+and rejected requests to a folder named by its id, which a replay overwrites.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelfit.operators.clean import canonical_names
-from panelfit.plans.panel import panel
-from panelfit.plans.requests import band_median_map, score_frame, validated
+from panelfit.plans.models import models_kept_in
+from panelfit.plans.requests import rejected_in, scored_in, write_outcomes
+from panelfit.plans.tiers import trained_models
 from panelfit.session import new_shared_dir
 from panelfit.sources.files import table_stream
 
+STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def start_scoring(spark: SparkSession, data_dir: str, requests_stream: DataFrame, root: str,
                   available_now: bool = True):
-    p = panel(spark, data_dir)
-    models = p.trained  # trained once, before the stream starts; batches reuse them
-    regions, _ = canonical_names(p.countries)
-    medians = band_median_map(spark, data_dir)
+    """Start the scoring stream that writes below ``root``; returns the StreamingQuery."""
+    models = models_kept_in(spark, f"{root}/models", lambda: trained_models(spark, data_dir))
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
-        scored, rejected = score_frame(models, validated(batch, regions), medians)
-        scored.write.mode("overwrite").parquet(f"{root}/scored/batch={batch_id:012d}")
-        rejected.write.mode("overwrite").parquet(f"{root}/rejected/batch={batch_id:012d}")
+        write_outcomes(models, batch, f"{root}/outcomes/batch={batch_id:012d}", "overwrite")
 
     deduped = requests_stream.dropDuplicates(["request_id"])
     writer = deduped.writeStream.foreachBatch(score_batch).option("checkpointLocation", f"{root}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    before = spark.conf.get(STORE)
+    spark.conf.set(STORE, ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(STORE, before)
+
+
+def scored_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every request that the stream has scored so far."""
+    return scored_in(spark, f"{root}/outcomes")
+
+
+def rejected_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every request that the stream has rejected so far, with its reasons."""
+    return rejected_in(spark, f"{root}/outcomes")
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -41,4 +55,4 @@ def stream_score_requests(spark: SparkSession, data_dir: str, root: str | None =
     root = root or new_shared_dir(spark, "scoring_stream")
     q = start_scoring(spark, data_dir, table_stream(spark, data_dir, "score_requests"), root)
     q.awaitTermination()
-    return spark.read.parquet(f"{root}/scored").drop("batch")
+    return scored_rows(spark, root)

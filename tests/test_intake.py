@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from panelfit.operators.upsert import UpsertTable
+from panelfit.operators.upsert import LatestRecords
 from panelfit.plans.requests import validated
 from panelfit.plans.uploads import parse_panel_uploads
 from panelfit.sources.uploads import header_names
@@ -38,15 +38,15 @@ def test_header_names(uploads):
 
 
 def test_parse_rows_and_quarantine(uploads):
-    rows, quarantine = parse_panel_uploads(uploads)
-    got = {r["line_no"]: r for r in rows.collect()}
+    lines = parse_panel_uploads(uploads).collect()
+    got = {r["line_no"]: r for r in lines if r["reason"] is None}
     assert sorted(got) == [1, 2, 5]
     assert got[1]["Country"] == 'Nix, "Old" Land'
     assert got[1]["Year"] == 2001 and got[1]["Thinness_ten_nineteen_years"] is None
     assert got[2]["Life_expectancy"] is None
     assert got[5]["Thinness_ten_nineteen_years"] == 10.0
     assert got[5]["Polio"] is None
-    q = {r["line_no"]: r["reason"] for r in quarantine.collect()}
+    q = {r["line_no"]: r["reason"] for r in lines if r["reason"]}
     assert q == {3: "bad_number:Life_expectancy", 4: "field_count"}
 
 
@@ -54,8 +54,8 @@ def test_header_collision_fails(spark):
     body = "Year,Life expectancy,Life_expectancy\n2001,1,2"
     df = spark.createDataFrame([(1, "x", "o", dt.datetime(2020, 1, 1), body)],
                                "upload_id long, file_name string, uploader string, uploaded_at timestamp, body string")
-    with pytest.raises(ValueError):
-        parse_panel_uploads(df)
+    with pytest.raises(Exception, match="header names are equal after clean-up in upload 1"):
+        parse_panel_uploads(df).collect()
 
 
 REQ_SCHEMA = ("request_id long, received_at timestamp, channel string, consent string, share_ranges string, "
@@ -95,7 +95,7 @@ def _records(spark, rows):
     return spark.createDataFrame(rows, "record_id long, area_id long, Year int, v double, received_at timestamp")
 
 
-def test_upsert_is_idempotent_and_grouping_free(spark, tmp_path):
+def test_batches_in_any_order_and_number_give_one_table(spark, tmp_path):
     t = dt.datetime
     rows = [(1, 10, 2000, 1.0, t(2001, 1, 5)), (1, 10, 2000, 1.0, t(2001, 1, 5)),
             (2, 10, 2000, 2.0, t(2001, 3, 1)), (3, 10, 2000, 3.0, t(2001, 3, 1)),
@@ -103,39 +103,19 @@ def test_upsert_is_idempotent_and_grouping_free(spark, tmp_path):
             (6, 11, 2000, 6.0, t(2000, 12, 31))]
     recs = _records(spark, rows)
     month = (F.year("received_at") * 100 + F.month("received_at")).cast("int")
-    a = UpsertTable(spark, str(tmp_path / "a"), ["area_id", "Year"], ["received_at", "record_id"], "record_id",
-                    ["record_id", "v"], "Year")
-    a.apply_batches(recs, month)
-    assert a.apply_batches(recs, month) == []
-    b = UpsertTable(spark, str(tmp_path / "b"), ["area_id", "Year"], ["received_at", "record_id"], "record_id",
-                    ["record_id", "v"], "Year")
-    for i, m in enumerate([200012, 200101, 200102, 200103], start=1):
-        b.apply(m, recs.where(month == m))
-        b.apply(m, recs.where(month == m))
-    ra = {(r["area_id"], r["Year"]): (r["record_id"], r["n_records"]) for r in a.current().collect()}
-    rb = {(r["area_id"], r["Year"]): (r["record_id"], r["n_records"]) for r in b.current().collect()}
-    assert ra == rb == {(10, 2000): (3, 3), (11, 2000): (4, 2)}
-    early = {(r["area_id"], r["Year"]): r["record_id"] for r in a.current(as_of=200101).collect()}
-    assert early == {(10, 2000): 1, (11, 2000): 6}
-    assert [r["record_id"] for r in a.quarantine().collect()] == [5]
-
-
-def test_upsert_compaction_keeps_the_table(spark, tmp_path):
-    t = dt.datetime
-    rows = [(1, 10, 2000, 1.0, t(2001, 1, 5)), (2, 10, 2000, 2.0, t(2001, 3, 1)),
-            (4, 11, 2000, 4.0, t(2001, 2, 1)), (7, 12, 2001, 7.0, t(2001, 4, 1)),
-            (8, 10, 2000, 8.0, t(2000, 12, 1))]
-    recs = _records(spark, rows)
-    month = (F.year("received_at") * 100 + F.month("received_at")).cast("int")
-    table = UpsertTable(spark, str(tmp_path / "c"), ["area_id", "Year"], ["received_at", "record_id"], "record_id",
-                        ["record_id", "v"], "Year")
-    table.apply_batches(recs.where(month <= 200102), month)
-    before = {(r["area_id"], r["Year"]): (r["record_id"], r["n_records"]) for r in table.current().collect()}
-    assert table.compact() == 200102
-    after = {(r["area_id"], r["Year"]): (r["record_id"], r["n_records"]) for r in table.current().collect()}
-    assert before == after
-    table.apply_batches(recs, month)
-    final = {(r["area_id"], r["Year"]): (r["record_id"], r["n_records"]) for r in table.current().collect()}
-    assert final == {(10, 2000): (2, 3), (11, 2000): (4, 1), (12, 2001): (7, 1)}
-    early = {(r["area_id"], r["Year"]): r["record_id"] for r in table.current(as_of=200101).collect()}
-    assert early == {(10, 2000): 1}
+    latest = LatestRecords(("area_id", "Year"), ("received_at", "record_id"), "record_id", ("record_id", "v"))
+
+    def table(root):
+        return {(r["area_id"], r["Year"]): (r["record_id"], r["v"], r["n_records"]) for r in latest.current(spark, root).collect()}
+
+    a, b = str(tmp_path / "a"), str(tmp_path / "b")
+    early = recs.where("received_at < '2001-02-15' and record_id <> 4")
+    assert latest.write_batches(early, a, month) == [200012, 200101, 200102]
+    assert table(a) == {(10, 2000): (1, 1.0, 1), (11, 2000): (6, 6.0, 1)}
+    # February gained a record and March is new; the others aren't written again.
+    assert latest.write_batches(recs, a, month) == [200102, 200103] and latest.write_batches(recs, a, month) == []
+    for i, m in enumerate([200103, 200012, 200101, 200102, 200012]):
+        latest.write_batch(recs.where(month == m), b, i)
+        latest.write_batch(recs.where(month == m), b, i)
+    assert table(a) == table(b) == {(10, 2000): (3, 3.0, 3), (11, 2000): (4, 4.0, 2)}
+    assert [tuple(r) for r in latest.unplaced(spark, a).collect()] == [(5, 11, None)]

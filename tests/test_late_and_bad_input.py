@@ -5,42 +5,28 @@ import tempfile
 from pyspark.sql import functions as F
 
 from panelfit.functions.text import strict_number
-from panelfit.operators.upsert import UpsertTable
 from panelfit.plans.intake import clean_panel
-from panelfit.plans.merge import apply_monthly, current_from_table, panel_table
+from panelfit.plans.merge import apply_monthly, current_from_batches
 from panelfit.sources.tables import read_table
 from panelfit.sources.uploads import parse_uploads
 
 
 def test_a_month_applied_in_two_parts_equals_the_batch_job(spark, sf0001):
     records = read_table(spark, sf0001, "area_years")
-    table = panel_table(spark, tempfile.mkdtemp(prefix="months-", dir="/tmp") + "/table")
-    part = F.pmod(F.xxhash64("record_id"), F.lit(2)) == 0
-    apply_monthly(spark, records.where(part), table)
-    table.compact()
-    apply_monthly(spark, records, table)
-    assert apply_monthly(spark, records, table) == []
-    got, want = current_from_table(table, read_table(spark, sf0001, "countries")), clean_panel(spark, sf0001)
+    root = tempfile.mkdtemp(prefix="months-", dir="/tmp") + "/months"
+    apply_monthly(records.where(F.pmod(F.xxhash64("record_id"), F.lit(2)) == 0), root)
+    assert apply_monthly(records, root) and apply_monthly(records, root) == []
+    got, want = current_from_batches(spark, root, read_table(spark, sf0001, "countries")), clean_panel(spark, sf0001)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_an_earlier_batch_after_compaction_is_read(spark):
-    table = UpsertTable(spark, tempfile.mkdtemp(prefix="upsert-", dir="/tmp") + "/t", ["k", "p"], ["at"], "id", ["id", "v"], "p")
-    rows = lambda *r: spark.createDataFrame(list(r), "k int, p int, at int, id int, v int")
-    assert table.apply(5, rows((1, 1, 1, 1, 10), (2, 1, 1, 2, 20)))
-    table.compact()
-    assert table.apply(3, rows((1, 1, 2, 3, 11), (3, 1, 1, 4, 30))) and not table.apply(3, rows((9, 9, 9, 9, 9)))
-    assert {(r.k, r.v, r.n_records) for r in table.current().collect()} == {(1, 11, 2), (2, 20, 1), (3, 30, 1)}
-    assert {(r.k, r.v) for r in table.current(as_of=3).collect()} == {(1, 11), (3, 30)}
-
-
 def test_bad_numbers_and_blank_lines_in_uploads(spark):
     # A made-up file with an oversized year, a fractional year, an oversized figure and blank lines.
     body = "Area,Year,BMI\n\na,2003,1.5\n\nb,99999999999,1\nc,2003.7,1\nd,2004,1e400\ne,2005,\n"
     uploads = spark.createDataFrame([(1, body)], "upload_id long, body string")
-    rows, bad = parse_uploads(uploads, ["Year", "BMI"], ["Area"], ["Year"])
-    assert sorted((r.line_no, r.Area, r.Year, r.BMI) for r in rows.collect()) == [(1, "a", 2003, 1.5), (5, "e", 2005, None)]
-    assert sorted((r.line_no, r.reason) for r in bad.collect()) == [(2, "bad_number:Year"), (3, "bad_number:Year"), (4, "bad_number:BMI")]
+    lines = parse_uploads(uploads, ["Year", "BMI"], ["Area"], ["Year"]).collect()
+    assert sorted((r.line_no, r.Area, r.Year, r.BMI) for r in lines if r.reason is None) == [(1, "a", 2003, 1.5), (5, "e", 2005, None)]
+    assert sorted((r.line_no, r.reason) for r in lines if r.reason) == [(2, "bad_number:Year"), (3, "bad_number:Year"), (4, "bad_number:BMI")]
 
 
 def test_numbers_beyond_a_double_are_no_numbers(spark):

@@ -81,5 +81,5 @@ def test_jobs_leave_their_tables(spark, sf0001):
     assert spark.read.parquet(f"{panel}/current").count() == intake.holdout_split(spark, sf0001).count()
     assert spark.read.parquet(f"{panel}/quarantine").columns == ["record_id", "area_id", "reason"]
     scores = requests.write_scored_requests(spark, sf0001)
-    n = sum(spark.read.parquet(f"{scores}/{side}").count() for side in ("scored", "rejected"))
+    n = requests.scored_in(spark, scores).count() + requests.rejected_in(spark, scores).count()
     assert n == requests.validate_requests(spark, sf0001).count()

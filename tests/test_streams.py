@@ -6,13 +6,13 @@ import tempfile
 from pyspark.sql import functions as F
 
 from panelfit.plans.intake import clean_panel
-from panelfit.plans.merge import current_from_table, panel_table
-from panelfit.plans.requests import score_requests
+from panelfit.plans.merge import current_from_batches
+from panelfit.plans.requests import rejected_requests, score_requests
 from panelfit.plans.uploads import ingest_panel_uploads
 from panelfit.sources.tables import read_table
 from panelfit.streaming.ingest import landed_rows, start_ingest
 from panelfit.streaming.merge import start_merge
-from panelfit.streaming.scoring import start_scoring
+from panelfit.streaming.scoring import rejected_rows, scored_rows, start_scoring
 
 
 def _split_files(spark, df, n, folder):
@@ -56,22 +56,27 @@ def test_merge_stream_with_restart(spark, sf0001):
     os.makedirs(src)
     for i in (0, 1):
         os.rename(f"{staged}/part{i}", f"{src}/part{i}")
-    start_merge(spark, _stream(spark, src, records.schema), root, compact_every=2).awaitTermination()
+    start_merge(spark, _stream(spark, src, records.schema), root).awaitTermination()
     for i in (2, 3):
         os.rename(f"{staged}/part{i}", f"{src}/part{i}")
-    start_merge(spark, _stream(spark, src, records.schema), root, compact_every=2).awaitTermination()
-    got = current_from_table(panel_table(spark, f"{root}/table"), read_table(spark, sf0001, "countries"))
+    start_merge(spark, _stream(spark, src, records.schema), root).awaitTermination()
+    got = current_from_batches(spark, f"{root}/table", read_table(spark, sf0001, "countries"))
     assert _same(got, clean_panel(spark, sf0001))
 
 
-def test_scoring_stream_drops_repeats_across_batches(spark, sf0001):
+def test_scoring_stream_keeps_its_model_across_a_restart(spark, sf0001):
     requests = read_table(spark, sf0001, "score_requests")
     base = tempfile.mkdtemp(prefix="score-", dir="/tmp")
-    src = _split_files(spark, requests.unionByName(requests.limit(20)), 3, f"{base}/src")
-    root = f"{base}/out"
-    q = start_scoring(spark, sf0001, _stream(spark, src, requests.schema), root)
-    q.awaitTermination()
-    got = spark.read.parquet(f"{root}/scored").drop("batch")
+    staged = _split_files(spark, requests.unionByName(requests.limit(20)), 3, f"{base}/staged")
+    src, root = f"{base}/src", f"{base}/out"
+    os.makedirs(src)
+    os.rename(f"{staged}/part0", f"{src}/part0")
+    start_scoring(spark, sf0001, _stream(spark, src, requests.schema), root).awaitTermination()
+    for i in (1, 2):
+        os.rename(f"{staged}/part{i}", f"{src}/part{i}")
+    # No panel to train on is left, so the restart can only score with the stored models.
+    start_scoring(spark, f"{base}/nothing", _stream(spark, src, requests.schema), root).awaitTermination()
+    got = scored_rows(spark, root)
     assert got.count() == got.select("request_id").distinct().count()
     assert _same(got, score_requests(spark, sf0001))
-    assert os.path.isdir(f"{root}/rejected")
+    assert _same(rejected_rows(spark, root), rejected_requests(spark, sf0001))
