@@ -103,13 +103,13 @@ def values_at(ranked: DataFrame, keys: Sequence[str], value_col: str, ranks: dic
     return {(*[r[k] for k in keys], r["_rank"]): r[value_col] for r in found}
 
 
-def _between(n: int, q: float) -> tuple[int, int, float]:
+def between(n: int, q: float) -> tuple[int, int, float]:
     """The two ranks around probability ``q`` of n values, and the second one's weight."""
     low = int(math.floor((n - 1) * q))
     return low, min(low + 1, n - 1), (n - 1) * q - low
 
 
-def _weigh(low: float, high: float, part: float) -> float:
+def weigh(low: float, high: float, part: float) -> float:
     """The point between two values; exactly the value where both are equal, so that bands treat ties alike."""
     return float(low + part * (high - low))
 
@@ -123,12 +123,12 @@ def exact_quantiles(long: DataFrame, keys: Sequence[str], value_col: str, probs:
     keys = list(keys)
     counts = long.groupBy(*keys, value_col).agg(F.count(F.lit(1)).alias("_cnt"))
     ranked, sizes = rank_counts(counts, keys, [value_col], n_partitions)
-    found = values_at(ranked, keys, value_col, {key: {r for q in probs for r in _between(n, q)[:2]} for key, n in sizes.items()})
+    found = values_at(ranked, keys, value_col, {key: {r for q in probs for r in between(n, q)[:2]} for key, n in sizes.items()})
     rows = []
     for key, n in sizes.items():
         for i, q in enumerate(probs, start=1):
-            low, high, part = _between(n, q)
-            rows.append((*key, i, _weigh(found[(*key, low)], found[(*key, high)], part)))
+            low, high, part = between(n, q)
+            rows.append((*key, i, weigh(found[(*key, low)], found[(*key, high)], part)))
     fields = {f.name: f for f in long.schema.fields}
     return long.sparkSession.createDataFrame(rows, T.StructType(
         [*[fields[k] for k in keys], T.StructField("i", T.IntegerType()), T.StructField("quantile", T.DoubleType())]))
@@ -144,7 +144,7 @@ def quantiles_without_groups(long: DataFrame, group_col: str, probs: Sequence[fl
     counts = long.groupBy(name_col, value_col, group_col).agg(F.count(F.lit(1)).alias("_cnt"))
     overall, sizes = rank_counts(counts, [name_col], [value_col, group_col])
     own, own_sizes = rank_counts(overall.withColumnRenamed("_start", "_overall").drop("_end"), [name_col, group_col], [value_col])
-    wanted = {key: [_between(sizes[key[:1]] - n, q) for q in probs] if sizes[key[:1]] > n else [] for key, n in own_sizes.items()}
+    wanted = {key: [between(sizes[key[:1]] - n, q) for q in probs] if sizes[key[:1]] > n else [] for key, n in own_sizes.items()}
     places = [(*key, r) for key, around in wanted.items() for r in sorted({r for pair in around for r in pair[:2]})]
     fields = {f.name: f for f in long.schema.fields}
     table = long.sparkSession.createDataFrame(places, T.StructType([fields[name_col], fields[group_col], T.StructField("_rank", T.LongType())]))
@@ -160,7 +160,7 @@ def quantiles_without_groups(long: DataFrame, group_col: str, probs: Sequence[fl
     def value(key: tuple, rank: int) -> float:
         return found[(key[0], moved.get((*key, rank), rank))]
 
-    return {key: [_weigh(value(key, low), value(key, high), part) for low, high, part in around] for key, around in wanted.items()}
+    return {key: [weigh(value(key, low), value(key, high), part) for low, high, part in around] for key, around in wanted.items()}
 
 
 def approx_quantiles(long: DataFrame, keys: Sequence[str], value_col: str, probs: Sequence[float],

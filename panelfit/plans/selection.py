@@ -309,15 +309,13 @@ def logo_designs(rows: DataFrame, group_col: str, spec: TierSpec, designs: Mappi
                 g = from_vector(v, names, sh)
                 rest = total.remove(g)
                 for dname, feats in design_items:
-                    try:
-                        sse = fit_ols(rest, list(feats), target, condition=False).heldout_sse(g)
-                    except (ValueError, np.linalg.LinAlgError):
-                        sse = float("nan")
+                    # Without other rows there is no model and no error.
+                    sse = fit_ols(rest, list(feats), target, condition=False).heldout_sse(g) if rest.n > 0 else None
                     out["design"].append(dname)
                     out[group_col].append(key)
                     out["n_rows"].append(int(g.n))
                     out["sse"].append(sse)
-            yield pd.DataFrame(out)
+            yield pd.DataFrame(out).astype({"sse": float})
 
     schema = T.StructType([T.StructField("design", T.StringType()), T.StructField(group_col, key_type),
                            T.StructField("n_rows", T.LongType()), T.StructField("sse", T.DoubleType())])

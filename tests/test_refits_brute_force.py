@@ -56,3 +56,22 @@ def test_full_tier_record_is_a_row_of_all_records(spark, sf0001):
     every = {r["tier"]: r for r in validation.evaluate_tiers(spark, sf0001).collect()}
     assert tuple(every["full"])[1:] == pytest.approx(tuple(validation.evaluate_full_tier(spark, sf0001).first()))
     assert [every[t]["n_features"] for t in P.TIERS] == [13, 15, 16]
+
+
+def test_new_areas_relearn_edges_without_their_rows(spark, sf0001, frame):
+    got = spark.read.parquet(validation.write_area_errors(spark, sf0001)).toPandas().set_index(["tier", "area_id"])
+    rows = coarse_rows(frame)
+    assert set(got.loc["coarse"].index) == set(rows["area_id"])
+    for area in sorted(set(rows["area_id"]))[::9]:
+        own = rows["area_id"] == area
+        e = refit(rows[~own], rows[own], P.COARSE)
+        r = got.loc[("coarse", area)]
+        assert r["n_rows"] == len(e) and r["sse"] == pytest.approx(e @ e, rel=1e-6) and r["rmse"] == pytest.approx(np.sqrt(np.mean(e**2)), rel=1e-6)
+    alone = validation.logo_cv_areas(spark, sf0001).toPandas().set_index("area_id")["sse"]
+    assert got.loc["full"]["sse"].sort_index().values == pytest.approx(alone.sort_index().values)
+    summary = {r["tier"]: r for r in validation.evaluate_new_areas(spark, sf0001).collect()}
+    for name in P.TIERS:
+        own = got.loc[name]
+        assert (summary[name]["n_areas"], summary[name]["areas_under_1"]) == (len(own), (own["rmse"] < 1).sum())
+        want = own["rmse"].mean(), own["rmse"].median(), np.sqrt(own["sse"].sum() / own["n_rows"].sum())
+        assert tuple(summary[name][c] for c in ("mean_rmse", "median_rmse", "pooled_rmse")) == pytest.approx(want)
