@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,15 @@ _D = (7.784695709041462e-03, 3.224671290700398e-01, 2.445134137142996e+00,
 _P_LOW = 0.02425
 
 
+def texts_where(conditions: Mapping[str, Column]) -> Column:
+    """The texts whose conditions hold, sorted, as an array. Texts hold no commas.
+
+    Filtering or sorting an array by a lambda would keep the whole projection from being compiled.
+    """
+    joined = F.concat_ws(",", *[F.when(condition, F.lit(text)) for text, condition in sorted(conditions.items())])
+    return F.when(joined == "", F.array().cast("array<string>")).otherwise(F.split(joined, ","))
+
+
 def utc_date(c: Column) -> Column:
     """The calendar date of a moment in UTC, whatever the session's time zone."""
     day, micros = F.lit(86_400_000_000), F.unix_micros(c)

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelfit.functions.columns import texts_where
 from panelfit.functions.text import trim_space
 
 
@@ -28,24 +29,26 @@ def nfc_fold(text: str | None) -> str | None:
     return unicodedata.normalize("NFC", text.strip()).lower()
 
 
-#: Spellings of names that are sent to every task; more are joined by a shuffle.
-BROADCAST_SPELLINGS = 50_000
+#: Spellings of names that the driver matches and sends to every task; more are matched in tasks and joined by a shuffle.
+FEW_SPELLINGS = 50_000
 
 
 def matched_names(spelled: DataFrame, column: str, names: dict[str, str]) -> DataFrame:
     """``column, canonical`` for the distinct spellings in a column that stand for one of ``names``.
 
-    ``names`` maps matching keys to canonical spellings. Few spellings come back marked for broadcasting.
+    ``names`` maps matching keys to canonical spellings. A few spellings come back marked for broadcasting.
     """
+    distinct = spelled.select(column).where(F.col(column).isNotNull()).distinct()
+    few = [r[0] for r in distinct.limit(FEW_SPELLINGS + 1).collect()]
+    if len(few) <= FEW_SPELLINGS:
+        known = [(text, names[nfc_fold(text)]) for text in few if nfc_fold(text) in names]
+        return F.broadcast(spelled.sparkSession.createDataFrame(known, f"`{column}` string, canonical string"))
+
     @F.pandas_udf(T.StringType())
     def canonical(s: pd.Series) -> pd.Series:
         return s.map(lambda text: names.get(nfc_fold(text)))
 
-    found = spelled.select(column).distinct().select(column, canonical(column).alias("canonical")).where("canonical is not null")
-    rows = found.limit(BROADCAST_SPELLINGS + 1).collect()
-    if len(rows) > BROADCAST_SPELLINGS:
-        return found
-    return F.broadcast(spelled.sparkSession.createDataFrame(rows, found.schema))
+    return distinct.select(column, canonical(column).alias("canonical")).where("canonical is not null")
 
 
 def canonical_names(countries: DataFrame, country_col: str = "Country",
@@ -78,13 +81,13 @@ def latest_per_key(records: DataFrame, keys: Sequence[str], order: Sequence[str]
 
 
 def value_checks(figures: Sequence[str], int_figures: Sequence[str],
-                 zero_invalid: Sequence[str]) -> tuple[dict[str, Column], list[Column]]:
-    """Cleaned figure expressions and the issue expressions they raise.
+                 zero_invalid: Sequence[str]) -> tuple[dict[str, Column], dict[str, Column]]:
+    """Cleaned figure expressions, and the issues they raise with their conditions.
 
     NaN becomes null silently; a negative or infinite value, or zero where a
     log will be taken, becomes null and raises ``bad_value:<column>``.
     """
-    cleaned, issues = {}, []
+    cleaned, issues = {}, {}
     for c in figures:
         raw = F.col(c)
         d = raw.cast("double")
@@ -97,7 +100,7 @@ def value_checks(figures: Sequence[str], int_figures: Sequence[str],
             cleaned[c] = F.when(~bad, raw.cast("int"))
         else:
             cleaned[c] = F.when(~bad & ~nan, d)
-        issues.append(F.when(bad, F.lit(f"bad_value:{c}")))
+        issues[f"bad_value:{c}"] = bad
     return cleaned, issues
 
 
@@ -132,17 +135,13 @@ def finish_current(current: DataFrame, countries: DataFrame, *, figures: Sequenc
     ``spelled`` is a table with all spellings of ``Country`` that occur, if one is cheaper to read than ``current``.
     """
     regions, names = canonical_names(countries)
-    cleaned, issue_exprs = value_checks(figures, int_figures, zero_invalid)
+    cleaned, issues = value_checks(figures, int_figures, zero_invalid)
     region_key = F.lower(trim_space(F.col("Region")))
     region_canon = literal_map(regions)[region_key]
     known = matched_names(current if spelled is None else spelled, "Country", names)
     with_country = current.join(known.withColumnRenamed("canonical", "_canonical"), "Country", "left")
     country_canon = F.col("_canonical")
-    issues = issue_exprs + [
-        F.when(region_canon.isNull(), F.lit("unknown_region")),
-        F.when(country_canon.isNull(), F.lit("unknown_country")),
-    ]
-    issue_arr = F.array_sort(F.array_distinct(F.filter(F.array(*issues), lambda x: x.isNotNull())))
+    issues |= {"unknown_region": region_canon.isNull(), "unknown_country": country_canon.isNull()}
     others = [c for c in current.columns if c not in {*figures, "Region", "Country"}]
     return with_country.select(
         *others,
@@ -150,5 +149,5 @@ def finish_current(current: DataFrame, countries: DataFrame, *, figures: Sequenc
         region_canon.alias("Region"),
         F.coalesce(region_canon, trim_space(F.col("Region"))).alias("Region_level"),
         *[cleaned[c].alias(c) for c in figures],
-        issue_arr.alias("issues"),
+        texts_where(issues).alias("issues"),
     )

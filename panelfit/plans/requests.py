@@ -1,21 +1,25 @@
 """Scoring requests: routing by consent, validation, band decoding, defaults and scores.
 
-Every step is a projection over the request rows with the trained models'
-coefficients, band medians and panel ranges as literals, so scoring a request
-table needs no join and no shuffle beyond dropping repeated requests.
+Checks, routing and band decoding are one projection over the request rows, with
+band medians and panel ranges as literals; each request's design row then meets
+the coefficients of its own tier. So scoring a request table needs no join and no
+shuffle beyond dropping repeated requests.
 """
 
 from __future__ import annotations
 
 
+from collections.abc import Iterator
 from typing import Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelfit import presets as P
 from panelfit.functions import distributions as dist
-from panelfit.functions.columns import stage
+from panelfit.functions.columns import stage, texts_where
 from panelfit.functions.text import answer_valid, means_yes, strict_number, trim_space
 from panelfit.operators.clean import literal_map, canonical_names
 from panelfit.plans.models import Models
@@ -66,17 +70,13 @@ def validated(requests: DataFrame, regions: Mapping[str, str]) -> DataFrame:
         *[strict_number(F.col(c)).alias(f"_n_{c}") for c in P.REQUEST_NUMBERS],
         *[trim_space(F.col(f"{c}_band")).alias(f"_b_{c}") for c in P.BAND_COLUMNS])
     t = F.col("tier")
-    reasons = [
-        F.when(~F.col("_consent_ok"), F.lit("bad_consent")),
-        F.when(~F.col("_share_ok"), F.lit("bad_share_ranges")),
-        F.when(F.col("Region").isNull(), F.lit("bad_region")),
-    ]
+    reasons = {"bad_consent": ~F.col("_consent_ok"), "bad_share_ranges": ~F.col("_share_ok"), "bad_region": F.col("Region").isNull()}
     out = {"request_id": F.col("request_id"), "tier": t, "Region": F.col("Region")}
     for c in P.REQUEST_NUMBERS:
         asked = _asked(t, c)
         v = F.col(f"_n_{c}")
         out[c] = F.when(asked, v)
-        reasons.append(F.when(asked & v.isNull(), F.lit(f"bad_number:{c}")))
+        reasons[f"bad_number:{c}"] = asked & v.isNull()
         bad = None
         if c in P.REQUEST_POSITIVE:
             bad = v <= 0
@@ -85,7 +85,7 @@ def validated(requests: DataFrame, regions: Mapping[str, str]) -> DataFrame:
         elif c in P.REQUEST_FLAGS:
             bad = ~v.isin(0.0, 1.0)
         if bad is not None:
-            reasons.append(F.when(asked & v.isNotNull() & bad, F.lit(f"out_of_domain:{c}")))
+            reasons[f"out_of_domain:{c}"] = asked & v.isNotNull() & bad
     for c in P.BAND_COLUMNS:
         col = f"{c}_band"
         asked = t == "coarse"
@@ -93,9 +93,8 @@ def validated(requests: DataFrame, regions: Mapping[str, str]) -> DataFrame:
         n = F.when(txt.rlike(BAND_PATTERN), txt.cast("int"))
         ok = F.coalesce(n.between(1, P.N_BANDS), F.lit(False))
         out[col] = F.when(asked & ok, n)
-        reasons.append(F.when(asked & ~ok, F.lit(f"bad_band:{col}")))
-    arr = F.array_sort(F.filter(F.array(*reasons), lambda x: x.isNotNull()))
-    staged = parsed.select(*[v.alias(k) for k, v in out.items()], arr.alias("reasons"))
+        reasons[f"bad_band:{col}"] = asked & ~ok
+    staged = parsed.select(*[v.alias(k) for k, v in out.items()], texts_where(reasons).alias("reasons"))
     return staged.withColumn("valid", F.size("reasons") == 0).select(*VALID_COLUMNS)
 
 
@@ -151,41 +150,50 @@ def fill_and_clamp(spark: SparkSession, data_dir: str) -> DataFrame:
         "request_id", "d.column_name", "d.value", "d.filled", "d.clamped")
 
 
+def _scorer(models: Models):
+    """Task function: estimate, half-width and test error of each request from the design row of its own tier.
+
+    Every row is summed on its own, so its result doesn't depend on the rows that come with it.
+    """
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tiers = np.array(batch["tier"].to_pylist(), object)
+            estimate, half, rmse = (np.full(len(batch), np.nan) for _ in range(3))
+            valid = batch["_x"].is_valid().to_numpy(zero_copy_only=False)
+            for name, t in models.tiers.items():
+                own = np.flatnonzero(valid & (tiers == name))
+                x = batch["_x"].take(pa.array(own)).flatten().to_numpy().reshape(len(own), len(t.fit.coef))
+                estimate[own] = t.fit.const + (x * t.fit.coef).sum(1)
+                away = x - t.fit.mean_x
+                leverage = 1 / t.fit.n + sum(((away * row).sum(1) ** 2 for row in t.fit.lev_rows), np.zeros(len(own)))
+                if t.fit.df_resid > 0:
+                    half[own] = dist.t_ppf(0.975, t.fit.df_resid) * np.sqrt(t.fit.s2 * (1 + leverage))
+                if t.n_test:
+                    rmse[own] = t.test_rmse
+            numbers = [pa.array(v, from_pandas=True) for v in (estimate, half, rmse)]
+            outcome = pa.array(np.where(valid, "scored", "rejected").tolist(), pa.string())
+            yield pa.record_batch([batch["request_id"], batch["tier"], *numbers, batch["reasons"], outcome],
+                                  ["request_id", "tier", "estimate", "half_width", "tier_rmse", "reasons", "outcome"])
+
+    return score
+
+
 def score_frame(models: Models, valid_rows: DataFrame) -> DataFrame:
     """``OUTCOMES`` for validated requests, one row each; a request passes through its own tier only."""
-    tiers, empty, decoded = models.tiers, [], {}
+    empty, decoded = {}, []
     for c in P.BAND_COLUMNS:
-        val = _median_lookup(models.medians[c], F.col(f"{c}_band") - 1)
-        decoded[c] = val
-        empty.append(F.when((F.col("tier") == "coarse") & F.col(f"{c}_band").isNotNull() & val.isNull(), F.lit(f"empty_band:{c}")))
-    reasons = F.array_sort(F.concat(F.col("reasons"), F.filter(F.array(*empty), lambda x: x.isNotNull())))
-    staged = stage(stage(valid_rows).withColumn("reasons", reasons).withColumn("valid", F.size("reasons") == 0)
-                   .select("*", *[decoded[c].alias(f"_dec_{c}") for c in P.BAND_COLUMNS]))
-    # Stage the design columns first, so that the prediction and leverage
-    # expressions read plain columns instead of repeating the transforms.
-    design_cols: dict[str, dict[str, Column]] = {}
-    own = {name: F.col("valid") & (F.col("tier") == name) for name in tiers}
-    for name, t in tiers.items():
+        value = _median_lookup(models.medians[c], F.col(f"{c}_band") - 1)
+        decoded.append(value.alias(f"_dec_{c}"))
+        empty[f"empty_band:{c}"] = (F.col("tier") == "coarse") & F.col(f"{c}_band").isNotNull() & value.isNull()
+    staged = stage(valid_rows.select("*", *decoded, F.sort_array(F.concat("reasons", texts_where(empty))).alias("_reasons")))
+    row = F.lit(None).cast("array<double>")
+    for name, t in models.tiers.items():
         cols = {c: F.col(c) for c in (*P.REQUEST_NUMBERS, "Region")}
         if t.spec.banded:
             cols.update({c: F.col(f"_dec_{c}") for c in P.BAND_COLUMNS})
-        design = t.design(cols)
-        staged = staged.select("*", *[F.when(own[name], e).alias(f"_{name}_{i}") for i, e in enumerate(design.values())])
-        design_cols[name] = {f: F.col(f"_{name}_{i}") for i, f in enumerate(design)}
-    staged = stage(staged)
-    parts = [F.when(own[name], e).alias(f"_{name}_{part}") for name, t in tiers.items() for part, e in (
-        ("est", t.fit.predict_expr(design_cols[name])), ("h", t.fit.leverage_expr(design_cols[name])))]
-    staged = stage(staged.select("request_id", "tier", "reasons", "valid", *parts))
-    half, rmse = F.lit(None).cast("double"), F.lit(None).cast("double")
-    for name, t in tiers.items():
-        if t.fit.df_resid > 0:
-            width = F.lit(dist.t_ppf(0.975, t.fit.df_resid)) * F.sqrt(F.lit(t.fit.s2) * (F.lit(1.0) + F.col(f"_{name}_h")))
-            half = F.when(own[name], width).otherwise(half)
-        if t.n_test:
-            rmse = F.when(own[name], F.lit(t.test_rmse)).otherwise(rmse)
-    return staged.select("request_id", "tier", F.coalesce(*[F.col(f"_{name}_est") for name in tiers]).alias("estimate"),
-                         half.alias("half_width"), rmse.alias("tier_rmse"), "reasons",
-                         F.when(F.col("valid"), "scored").otherwise("rejected").alias("outcome"))
+        row = F.when(F.col("tier") == name, F.array(*[x.cast("double") for x in t.design(cols).values()])).otherwise(row)
+    return (staged.select("request_id", "tier", F.col("_reasons").alias("reasons"), F.when(F.size("_reasons") == 0, row).alias("_x"))
+            .mapInArrow(_scorer(models), OUTCOMES))
 
 
 OUTCOMES = ("request_id long, tier string, estimate double, half_width double, tier_rmse double, reasons array<string>, outcome string")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,9 +97,13 @@ def write_model_tables(spark: SparkSession, data_dir: str, path: str | None = No
     ``states`` is the one that ``load_models`` reads; the others are for people.
     """
     path = path or new_shared_dir(spark, "models")
-    save_models(spark, trained_models(spark, data_dir), f"{path}/states")
-    for name, df in model_tables(spark, data_dir).items():
-        df.write.parquet(f"{path}/{name}")
+    models, tables = trained_models(spark, data_dir), model_tables(spark, data_dir)
+    # Small tables: starting a job takes longer than writing one.
+    with ThreadPoolExecutor(len(tables) + 1) as several:
+        writes = [several.submit(save_models, spark, models, f"{path}/states")]
+        writes += [several.submit(df.coalesce(1).write.parquet, f"{path}/{name}") for name, df in tables.items()]
+        for write in writes:
+            write.result()
     return path
 
 
@@ -179,25 +185,30 @@ def assign_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return _banded_long(p.current, p.coarse_edges).select("area_id", "Year", "column_name", "value", "band")
 
 
+def _band_median_rows(spark: SparkSession, data_dir: str) -> list[tuple]:
+    """Column, band, row count and median, learned once per panel: ten bands of three columns."""
+    p = panel(spark, data_dir)
+    cache = p.__dict__.setdefault("_learned", {})
+    if "band_medians" not in cache:
+        long = _banded_long(_coarse_training_rows(spark, data_dir), p.coarse_edges)
+        med = exact_quantiles(long, ["column_name", "band"], "value", [0.5])
+        counts = long.groupBy("column_name", "band").agg(F.count(F.lit(1)).alias("n_rows"))
+        found = counts.join(F.broadcast(med), ["column_name", "band"]).select("column_name", "band", "n_rows", "quantile")
+        cache["band_medians"] = [tuple(r) for r in found.collect()]
+    return cache["band_medians"]
+
+
 def band_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count and exact median of each non-empty band over the coarse training rows."""
-    p = panel(spark, data_dir)
-    long = _banded_long(_coarse_training_rows(spark, data_dir), p.coarse_edges)
-    med = exact_quantiles(long, ["column_name", "band"], "value", [0.5])
-    counts = long.groupBy("column_name", "band").agg(F.count(F.lit(1)).alias("n_rows"))
-    return counts.join(med, ["column_name", "band"]).select(
-        "column_name", "band", "n_rows", F.col("quantile").alias("median"))
+    return frame(spark, _band_median_rows(spark, data_dir), "column_name string, band int, n_rows bigint, median double")
 
 
 def band_median_map(spark: SparkSession, data_dir: str) -> dict[str, dict[int, float]]:
-    """Training median of every non-empty band, learned once per panel (ten bands of three columns)."""
-    cache = panel(spark, data_dir).__dict__.setdefault("_learned", {})
-    if "band_medians" not in cache:
-        out: dict[str, dict[int, float]] = {c: {} for c in P.BAND_COLUMNS}
-        for r in band_medians(spark, data_dir).collect():
-            out[r["column_name"]][int(r["band"])] = float(r["median"])
-        cache["band_medians"] = out
-    return cache["band_medians"]
+    """Training median of every non-empty band, by column and band."""
+    out: dict[str, dict[int, float]] = {c: {} for c in P.BAND_COLUMNS}
+    for column, band, _, median in _band_median_rows(spark, data_dir):
+        out[column][band] = median
+    return out
 
 
 def _format_edge(x: float, decimals: int) -> str:

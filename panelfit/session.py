@@ -18,6 +18,8 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "panel
             .config("spark.sql.adaptive.skewJoin.enabled", "true")
             .config("spark.sql.session.timeZone", "UTC")
             .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+            # Current rows are found by an aggregate with many keys in each task.
+            .config("spark.sql.objectHashAggregate.sortBased.fallbackThreshold", "50000")
             .config("spark.ui.enabled", "false")
             .config("spark.driver.memory", "8g")
             .getOrCreate())
