@@ -25,8 +25,8 @@ SCALE = 256
 POSITIVES, NEGATIVES = 5, 10
 #: A negative's score lies between these hundredths of its positive's.
 LOW, HIGH = 30, 90
-#: Dimensions read at a time, anchors that a task holds, and tasks over which the rows are dealt for them.
-STEP, SLICE, PARTS = 16, 8192, 16
+#: Dimensions read at a time, anchors that a task holds, and for these the least number of tasks and the most rows in each, about.
+STEP, SLICE, PARTS, PART_ROWS = 16, 8192, 16, 4_000_000
 ANY = 2**62
 
 
@@ -115,10 +115,9 @@ def _scan(size: int, largest: int, most: int, same_label: bool):
     return scan
 
 
-def _best_in_windows(anchors: DataFrame, rows: DataFrame, size: int, largest: int, most: int, same_label: bool) -> DataFrame:
+def _best_in_windows(anchors: DataFrame, rows: DataFrame, parts: int, size: int, largest: int, most: int, same_label: bool) -> DataFrame:
     """``_anchor, _window, rank, _near, _score`` for anchors with lists of windows, ``_lows`` and ``_highs``."""
     slices = max(1, -(-anchors.count() // SLICE))
-    parts = max(PARTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) // slices)
     part = F.pmod(F.xxhash64("_id"), F.lit(parts))
     every_part = F.transform(F.sequence(F.lit(0), F.lit(parts - 1)), lambda p: F.pmod(F.xxhash64("_id"), F.lit(slices)) * parts + p)
     every_slice = F.transform(F.sequence(F.lit(0), F.lit(slices - 1)), lambda s: s * parts + part)
@@ -146,19 +145,19 @@ def mine_negatives(vectors: DataFrame, is_anchor: str, positives: int = POSITIVE
     rows = (vectors.where(F.col(id_column).isNotNull() & F.col(label_column).isNotNull() & sound)
             .select(F.col(id_column).cast("long").alias("_id"), F.col(label_column).cast("string").alias("_label"),
                     F.transform(values, lambda x: F.floor(x * SCALE)).alias("_vector"), F.coalesce(F.expr(is_anchor), F.lit(False)).alias("_asks")))
-    size, largest = rows.agg(F.max(F.size("_vector")), F.max(F.array_max(F.transform("_vector", F.abs)))).first()
-    size, largest = size or 1, largest or 0
+    count, size, largest = rows.agg(F.count(F.lit(1)), F.max(F.size("_vector")), F.max(F.array_max(F.transform("_vector", F.abs)))).first()
+    common = max(PARTS, -(-count // PART_ROWS)), size or 1, largest or 0
     anchors = durable(rows.where("_asks").drop("_asks").distinct())
     rows = rows.drop("_asks")
     anywhere = anchors.withColumns({"_lows": F.array(F.lit(-ANY)), "_highs": F.array(F.lit(ANY))})
-    near = durable(_best_in_windows(anywhere, rows, size, largest, positives, True)
+    near = durable(_best_in_windows(anywhere, rows, *common, positives, True)
                    .select("_anchor", F.col("_near").alias("_positive"), F.col("_score").alias("_reach")).where("_reach >= 0"))
     # At most ``positives`` windows for each anchor, in the order of their numbers.
     windows = (near.groupBy(F.col("_anchor").alias("_id")).agg(F.array_sort(F.collect_list(F.struct("_positive", "_reach"))).alias("_windows"))
                .withColumns({"_lows": F.expr(f"transform(_windows, w -> ({low} * w._reach + 99) div 100)"),
                              "_highs": F.expr(f"transform(_windows, w -> {high} * w._reach div 100)")}))
     asked = durable(anchors.join(windows, "_id"))
-    found = _best_in_windows(asked.drop("_windows"), rows, size, largest, negatives, False)
+    found = _best_in_windows(asked.drop("_windows"), rows, *common, negatives, False)
     named = asked.select(F.col("_id").alias("_anchor"), F.posexplode("_windows").alias("_window", "_w")).distinct()
     return found.join(named, ["_anchor", "_window"]).select(
         F.col("_anchor").alias("anchor_id"), F.col("_w._positive").alias("positive_id"), "rank", F.col("_near").alias("negative_id"),
