@@ -4,6 +4,9 @@ All ways to cut a word into pieces form a lattice. A forward Viterbi pass gives
 word's start to each place. A backward A* search from its end uses these scores as an exact forecast, so it
 finds complete segmentations best first and does no more work than the number wanted needs. Pieces never
 span a blank that follows a character, so a text's best segmentations combine those of its words.
+
+A piece's score is the logarithm of its share in the texts: the model's own encoding of all texts is counted
+first. A segmentation's score is thus its log-likelihood if pieces follow each other independently.
 """
 
 from __future__ import annotations
@@ -11,11 +14,13 @@ from __future__ import annotations
 import functools
 import heapq
 import itertools
+import math
 import os
 import re
 from array import array
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,17 +28,43 @@ from pyspark.sql import functions as F
 from panelfit.llm.common import documents
 
 BLANK = "▁"
-#: Segmentations wanted for each text, and words that a task remembers.
+#: Segmentations wanted for each text; words that a task remembers, and the longest word among them.
 BEST = 3
-REMEMBERED = 500_000
+REMEMBERED, LONGEST = 500_000, 50
+#: Scores are whole multiples of this, so that their sums are exact and equal ways tie.
+STEP = 2.0**-20
 INFINITE = float("inf")
 NOTHING = ({}, None, 0.0)
 
 
+def piece_counts(docs: DataFrame, model_path: str, text_column: str = "text") -> np.ndarray:
+    """How often each piece occurs in the model's own encoding of all texts; one number for each id of the vocabulary."""
+    import sentencepiece
+
+    size = sentencepiece.SentencePieceProcessor(model_file=model_path).get_piece_size()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, counts = sentencepiece.SentencePieceProcessor(model_file=model_path), np.zeros(size, np.int64)
+        for batch in batches:
+            for text in batch.column(0):
+                counts += np.bincount(np.array(model.encode(text.as_py()), np.int64), minlength=size)
+        used = np.flatnonzero(counts)
+        yield pa.record_batch([pa.array(used), pa.array(counts[used])], ["piece", "n"])
+
+    found = docs.select(F.col(text_column).alias("_text")).where("_text <> ''").mapInArrow(count, "piece long, n long").groupBy("piece").agg(F.sum("n").alias("n"))
+    counts = np.zeros(size, np.int64)
+    for piece, n in found.collect():
+        counts[piece] = n
+    return counts
+
+
 class PieceLattice:
-    """Segments words and texts. A character that is no piece itself always becomes its UTF-8 byte pieces."""
+    """Segments words and texts. A character that is no piece itself always becomes its UTF-8 byte pieces.
+
+    ``counts`` holds the occurrences of each id. Half an occurrence is added to each, so that unseen pieces have a score too.
+    """
 
-    def __init__(self, model_path: str, best: int = BEST) -> None:
+    def __init__(self, model_path: str, counts: np.ndarray, best: int = BEST) -> None:
         import sentencepiece
 
         model = sentencepiece.SentencePieceProcessor(model_file=model_path)
@@ -42,7 +73,10 @@ class PieceLattice:
         self.bytes = {int(model.id_to_piece(i)[3:-1], 16): i for i in ids if model.is_byte(i)}
         self.text = {i: model.id_to_piece(i).replace(BLANK, " ").encode() for i in ids if not model.is_control(i) and not model.is_unknown(i)}
         self.text |= {i: bytes([b]) for b, i in self.bytes.items()}
-        self.pieces = {model.id_to_piece(i): (i, model.get_score(i)) for i in self.text if not model.is_byte(i)}
+        total = sum(int(counts[i]) + 0.5 for i in self.text)
+        self.scores = {i: round(math.log((counts[i] + 0.5) / total) / STEP) * STEP for i in self.text}
+        self.pieces = {model.id_to_piece(i): (i, self.scores[i]) for i in self.text if not model.is_byte(i)}
+        self.widest = max(map(len, self.pieces))
         #: By character: what may follow, and the id and score if a piece ends there.
         self.tree: dict = {}
         for piece, (number, score) in sorted(self.pieces.items()):
@@ -54,10 +88,13 @@ class PieceLattice:
         marks = set("\n.,;:!?()[]\"'*&%$#|-") - {b for piece in self.pieces for a, b in zip(piece, piece[1:]) if a.isalnum() or a == "_"}
         marks = "".join(map(re.escape, sorted(marks)))
         self.words = re.compile(rf"{BLANK}*\w++(?=[{BLANK}{marks}]|\Z)|{BLANK}+[^{BLANK}\n]*|\n|[^{BLANK}\n]+")
-        #: A character outside the vocabulary costs more than any ordinary piece.
-        self.unknown = min((s for _, s in self.pieces.values() if s > -1e8), default=0.0) - 10
         self.known: dict[str, tuple[float, float, bytes]] = {}
 
+    def spelled(self, letter: str) -> tuple[tuple[int, ...], float]:
+        """The byte pieces of a character outside the vocabulary, and their score."""
+        ids = tuple(self.bytes[b] for b in letter.encode())
+        return ids, sum(map(self.scores.__getitem__, ids))
+
     def _viterbi(self, word: str) -> tuple[float, float, bytes]:
         """Score of the best segmentation, what the second best scores less, and the best one's ids."""
         size, tree = len(word), self.tree
@@ -68,8 +105,8 @@ class PieceLattice:
             best, next_best, end = first[start], second[start], start + 1
             level, piece, score = tree.get(letter, NOTHING)
             if piece is None:
-                first[end], second[end] = best + self.unknown, next_best + self.unknown
-                back[end] = (start, tuple(self.bytes[b] for b in letter.encode()))
+                ids, score = self.spelled(letter)
+                first[end], second[end], back[end] = best + score, next_best + score, (start, ids)
                 continue
             while True:
                 if piece is not None:
@@ -99,10 +136,10 @@ class PieceLattice:
             if start:
                 forward[start] = max([forward[s] + score for s, _, score in into[start]])
             if word[start] not in self.pieces:
-                into[start + 1].append((start, tuple(self.bytes[b] for b in word[start].encode()), self.unknown))
+                into[start + 1].append((start, *self.spelled(word[start])))
                 continue
             level = self.tree
-            for end, letter in enumerate(word[start:], start + 1):
+            for end, letter in enumerate(word[start : start + self.widest], start + 1):
                 if letter not in level:
                     break
                 level, piece, score = level[letter]
@@ -110,10 +147,11 @@ class PieceLattice:
                     into[end].append((start, piece, score))
         forward[size] = max([forward[s] + score for s, _, score in into[size]])
 
-        # Cost, order of arrival, place, score behind the place, and the pieces behind it as a chain.
-        heap, found, arrived = [(-forward[size], 0, size, 0.0, None)], [], 0
+        # Cost, place, order of arrival, score behind the place, and the pieces behind it as a chain. Of equal costs the
+        # place nearest to the word's start goes first, or a long word with many equal ways would be searched in its whole breadth.
+        heap, found, arrived = [(-forward[size], size, 0, 0.0, None)], [], 0
         while heap and len(found) < self.best:
-            cost, _, place, behind, chain = heapq.heappop(heap)
+            cost, place, _, behind, chain = heapq.heappop(heap)
             if not place:
                 ids = array("i")
                 while chain:
@@ -123,7 +161,7 @@ class PieceLattice:
                 continue
             for start, piece, score in into[place]:
                 arrived += 1
-                heapq.heappush(heap, (-(forward[start] + score + behind), arrived, start, score + behind, (piece, chain)))
+                heapq.heappush(heap, (-(forward[start] + score + behind), start, arrived, score + behind, (piece, chain)))
         return found
 
     def encode(self, text: str) -> list[tuple[float, bytes]]:
@@ -131,9 +169,10 @@ class PieceLattice:
         known, names = self.known, self.words.findall(self.normalise(text))
         if len(known) > REMEMBERED:
             known.clear()
+        long = {}
         for word in set(names).difference(known):
-            known[word] = self._viterbi(word)
-        words = [known[name] for name in names]
+            (known if len(word) <= LONGEST else long)[word] = self._viterbi(word)
+        words = [known.get(name) or long[name] for name in names]
         ids, top = [w[2] for w in words], sum([w[0] for w in words])
         out = [(top, b"".join(ids))]
         # Only the words whose second way costs least can differ from their best way in the text's best ones.
@@ -155,21 +194,23 @@ class PieceLattice:
 
 
 @functools.lru_cache(maxsize=1)
-def lattice_of(model_path: str, best: int) -> PieceLattice:
+def lattice_of(model_path: str, counts: bytes, best: int) -> PieceLattice:
     """One lattice for all tasks of a worker process, so that later tasks know the words of earlier ones."""
-    return PieceLattice(model_path, best)
+    return PieceLattice(model_path, np.frombuffer(counts, np.int64), best)
 
 
-def segment_texts(docs: DataFrame, model_path: str, best: int = BEST, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def segment_texts(docs: DataFrame, model_path: str, counts: np.ndarray, best: int = BEST, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``id, rank, score, ids, restored``: up to ``best`` segmentations of each text, best first.
 
-    ``score`` sums the model's piece scores; ``ids`` are little-endian 32-bit integers; ``restored`` tells whether
+    ``counts`` are those of ``piece_counts``; ``score`` sums the logarithms of the pieces' shares; ``ids`` are little-endian 32-bit integers; ``restored`` tells whether
     decoding the best one gives the normalised text back. Null and empty texts have one segmentation without pieces. Repeated
     rows stay repeated; other columns are ignored.
     """
 
+    counted = np.ascontiguousarray(counts, np.int64).tobytes()
+
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = lattice_of(model_path, best)
+        lattice = lattice_of(model_path, counted, best)
         names = ["_id", "rank", "score", "ids", "restored"]
         for batch in batches:
             for part in range(0, len(batch), 200):
@@ -189,5 +230,6 @@ def segment_texts(docs: DataFrame, model_path: str, best: int = BEST, id_column:
 def segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best segmentations of every document, their ids given by number and CRC-32."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return segment_texts(documents(spark, data_dir), model).select(
+    docs = documents(spark, data_dir)
+    return segment_texts(docs, model, piece_counts(docs, model)).select(
         "doc_id", "rank", "score", (F.octet_length("ids") / 4).cast("long").alias("n_pieces"), F.crc32("ids").alias("ids_crc32"), "restored")
