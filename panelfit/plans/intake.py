@@ -8,8 +8,9 @@ from pyspark.sql.types import StructType
 
 from panelfit import presets as P
 from panelfit.functions.text import trim_space
-from panelfit.operators.clean import literal_map, canonical_names
+from panelfit.operators.clean import canonical_names, literal_map, value_checks
 from panelfit.operators.features import guarded_log, guarded_sqrt, one_hot_levels
+from panelfit.operators.revisions import figure_changes
 from panelfit.operators.splits import is_test as split_is_test
 from panelfit.operators.splits import key_hash
 from panelfit.plans.panel import panel, received_by
@@ -50,6 +51,15 @@ def panel_as_of(spark: SparkSession, data_dir: str, month: str = "2010-12") -> D
     return received_by(panel(spark, data_dir), month).clean_table()
 
 
+def panel_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel's change log: every figure that a later record revised, with its value before and after.
+
+    A key's first record with its changes applied in order has the figures of the current panel.
+    """
+    figures, _ = value_checks(P.FIGURES, P.INT_FIGURES, P.ZERO_INVALID)
+    return figure_changes(panel(spark, data_dir).records.where("Year is not null"), P.KEY, "received_at", "record_id", figures)
+
+
 def country_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per country and year, as written to its table: summed population, and means weighted by population.
 
@@ -168,14 +178,10 @@ def one_hot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Region dummies in long form; levels are sorted, the first is the baseline."""
     cur = panel(spark, data_dir).current
     levels = one_hot_levels(cur, "Region_level")
-    dummies = [F.struct(F.lit(f"Region_{lv}").alias("dummy"),
-                        F.when(F.col("Region_level") == lv, 1.0).otherwise(0.0).alias("value"))
-               for lv in levels[1:]]
-    if not dummies:
-        return cur.select("area_id", "Year", F.lit(None).cast("string").alias("dummy"),
-                          F.lit(None).cast("double").alias("value")).limit(0)
-    return cur.select("area_id", "Year", F.explode(F.array(*dummies)).alias("d")).select(
-        "area_id", "Year", "d.dummy", "d.value")
+    # One literal, however many levels were stored.
+    each = cur.select("area_id", "Year", "Region_level", F.explode(F.lit(levels[1:]).cast("array<string>")).alias("_level"))
+    return each.select("area_id", "Year", F.concat(F.lit("Region_"), "_level").alias("dummy"),
+                       F.when(F.col("Region_level") == F.col("_level"), 1.0).otherwise(0.0).alias("value"))
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -312,3 +318,13 @@ SELECT area_id, Year, 'Region_' || lv AS dummy, CASE WHEN Region_level = lv THEN
 FROM cur, nb"""
 
 PREVIEW_ROWS_SQL = CLEAN_PANEL_SQL + "\nORDER BY area_id, Year LIMIT 5"
+
+_CHANGED_SQL = " UNION ALL ".join(
+    f"SELECT area_id, Year, record_id, old.record_id AS old_record_id, received_at, '{c}' AS column_name, "
+    f"CAST(old.{c} AS DOUBLE) AS old_value, CAST({c} AS DOUBLE) AS new_value FROM revised WHERE old.{c} IS DISTINCT FROM {c}" for c in P.FIGURES)
+
+PANEL_CHANGES_SQL = f"""WITH kept AS (SELECT DISTINCT w.area_id, w.Year, w.record_id, w.received_at, {', '.join(f for f, _ in _FIG_SQL)}
+  FROM area_years w WHERE w.Year IS NOT NULL),
+revised AS (SELECT * FROM (SELECT *, lag(kept) OVER (PARTITION BY area_id, Year ORDER BY received_at, record_id) AS old FROM kept)
+  WHERE old IS NOT NULL)
+{_CHANGED_SQL}"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 
 from collections.abc import Iterator
-from typing import Mapping
+from typing import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 
 from panelfit import presets as P
 from panelfit.functions import distributions as dist
-from panelfit.functions.columns import stage, texts_where
+from panelfit.functions.columns import stage, texts_where, utc_date
 from panelfit.functions.text import answer_valid, means_yes, strict_number, trim_space
 from panelfit.operators.clean import literal_map, canonical_names
+from panelfit.operators.distances import distribution_distances
+from panelfit.operators.quantiles import to_long
 from panelfit.plans.models import Models
 from panelfit.plans.panel import panel
 from panelfit.plans.profile import column_ranges
@@ -58,12 +60,12 @@ def _asked(tier: Column, column: str) -> Column:
     return tier.isin(*tiers)
 
 
-def validated(requests: DataFrame, regions: Mapping[str, str]) -> DataFrame:
-    """Parsed, canonical inputs of each request with its tier, validity and sorted reasons."""
+def validated(requests: DataFrame, regions: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
+    """Parsed, canonical inputs of each request with its tier, validity and sorted reasons, and the columns to ``keep``."""
     req = distinct_requests(requests)
     # Parse once into plain columns; the checks below read those columns.
     parsed = req.select(
-        "request_id", route(F.col("consent"), F.col("share_ranges")).alias("tier"),
+        "request_id", *keep, route(F.col("consent"), F.col("share_ranges")).alias("tier"),
         answer_valid(F.col("consent")).alias("_consent_ok"),
         answer_valid(F.col("share_ranges")).alias("_share_ok"),
         literal_map(regions)[F.lower(trim_space(F.col("Region")))].alias("Region"),
@@ -94,8 +96,8 @@ def validated(requests: DataFrame, regions: Mapping[str, str]) -> DataFrame:
         ok = F.coalesce(n.between(1, P.N_BANDS), F.lit(False))
         out[col] = F.when(asked & ok, n)
         reasons[f"bad_band:{col}"] = asked & ~ok
-    staged = parsed.select(*[v.alias(k) for k, v in out.items()], texts_where(reasons).alias("reasons"))
-    return staged.withColumn("valid", F.size("reasons") == 0).select(*VALID_COLUMNS)
+    staged = parsed.select(*keep, *[v.alias(k) for k, v in out.items()], texts_where(reasons).alias("reasons"))
+    return staged.withColumn("valid", F.size("reasons") == 0).select(*VALID_COLUMNS, *keep)
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,6 +108,15 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return v.select(*VALID_COLUMNS)
 
 
+def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the figures of each month's valid requests lie from those of the panel, by month of arrival in UTC."""
+    p = panel(spark, data_dir)
+    figures = [c for c in P.REQUEST_NUMBERS if c not in ("Year", *P.REQUEST_FLAGS)]
+    valid = validated(read_table(spark, data_dir, "score_requests"), canonical_names(p.countries)[0], ["received_at"]).where("valid")
+    asked = to_long(valid.withColumn("month", F.trunc(utc_date(F.col("received_at")), "month")), figures, ["month"])
+    return distribution_distances(asked, to_long(p.current, figures), "month").withColumnRenamed("n", "n_requests")
+
+
 def _median_lookup(meds: Mapping[int, float], band: Column) -> Column:
     expr = None
     for b, v in sorted(meds.items()):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,14 +10,15 @@ from pyspark.sql import functions as F
 
 from panelfit import presets as P
 from panelfit.functions.columns import utc_date
-from panelfit.functions.distributions import t_ppf
+from panelfit.functions.distributions import t_ppf, t_sf_two_sided
 from panelfit.operators.clean import canonical_names
+from panelfit.operators.clustered import clustered_covariances
 from panelfit.operators.features import band_number, finite
 from panelfit.operators.quantiles import approx_quantiles, exact_quantiles, to_long
 from panelfit.plans.common import frame
 from panelfit.plans.intake import CURRENT_PANEL_CTE as _CUR
 from panelfit.plans.models import Models, save_models
-from panelfit.plans.panel import DECILES, panel
+from panelfit.plans.panel import DECILES, TrainedTier, panel
 from panelfit.session import new_shared_dir
 
 TIER_ORDER = ("minimal", "coarse", "full")
@@ -64,6 +66,22 @@ def train_tier_models(spark: SparkSession, data_dir: str) -> DataFrame:
                               "p_value double, n_train bigint, n_test bigint, test_rmse double")
 
 
+def clustered_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tier's coefficients with errors that allow for dependence among the training rows of a country."""
+    p = panel(spark, data_dir)
+    models = {name: (t.fit, t.design(), F.when(t.complete(), finite(F.col(P.TARGET)))) for name, t in p.trained.items()}
+    covariances = clustered_covariances(p.train, P.GROUP, models)
+    rows = []
+    for name in TIER_ORDER:
+        groups, covariance = covariances[name]
+        for r in p.trained[name].fit.coefficient_table():
+            error = None if covariance is None else max(float(covariance[r["position"], r["position"]]), 0.0) ** 0.5
+            chance = float(t_sf_two_sided(r["coefficient"] / error, groups - 1)) if error else None
+            rows.append((name, r["term"], r["coefficient"], r["std_error"], error, chance, groups))
+    return frame(spark, rows, "tier string, term string, coefficient double, std_error double, clustered_error double, "
+                              "p_value double, n_groups bigint")
+
+
 def model_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The trained state as tables: model terms with covariance rows, edges, band medians, row counts."""
     trained = panel(spark, data_dir).trained
@@ -317,18 +335,26 @@ def tier_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("e").alias("n_test"), F.sqrt(F.avg(F.col("e") * F.col("e"))).alias("rmse"), F.avg("e").alias("mean_error"))
 
 
-def estimate_missing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates for rows without a life expectancy, by the first of full, coarse and minimal whose inputs a row has."""
-    p = panel(spark, data_dir)
+def best_estimate(trained: Mapping[str, TrainedTier]) -> Column:
+    """``tier, estimate, half_width`` of the first of full, coarse and minimal whose inputs a row has; null if it has none's.
+
+    ``half_width`` is half the 95% prediction interval of a new observation.
+    """
     options = []
     for name in ("full", "coarse", "minimal"):
-        t = p.trained[name]
+        t = trained[name]
         design = t.design()
         half = F.lit(t_ppf(0.975, t.fit.df_resid)) * F.sqrt(F.lit(t.fit.s2) * (1 + t.fit.leverage_expr(design)))
         options.append(F.when(t.inputs_complete(), F.struct(F.lit(name).alias("tier"), t.fit.predict_expr(design).alias("estimate"),
                                                             half.alias("half_width"))))
+    return F.coalesce(*options)
+
+
+def estimate_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimates for rows without a life expectancy, each by the most accurate tier whose inputs the row has."""
+    p = panel(spark, data_dir)
     rows = p.current.where(finite(F.col(P.TARGET)).isNull())
-    return rows.select("area_id", "Year", F.coalesce(*options).alias("e")).select("area_id", "Year", "e.*")
+    return rows.select("area_id", "Year", best_estimate(p.trained).alias("e")).select("area_id", "Year", "e.*")
 
 
 # ---- Expected results as DuckDB SQL, used by the tests ----

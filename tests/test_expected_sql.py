@@ -22,6 +22,7 @@ CASES = [
     ("quantile_edges", tiers.quantile_edges, tiers.QUANTILE_EDGES_SQL),
     ("assign_bands", tiers.assign_bands, tiers.ASSIGN_BANDS_SQL),
     ("band_medians", tiers.band_medians, tiers.BAND_MEDIANS_SQL),
+    ("panel_changes", intake.panel_changes, intake.PANEL_CHANGES_SQL),
     ("null_counts", intake.null_counts, intake.NULL_COUNTS_SQL),
     ("one_hot_regions", intake.one_hot_regions, intake.ONE_HOT_REGIONS_SQL),
     ("preview_rows", intake.preview_rows, intake.PREVIEW_ROWS_SQL),
