@@ -18,7 +18,8 @@ import math
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,17 +38,36 @@ INFINITE = float("inf")
 NOTHING = ({}, None, 0.0)
 
 
+def word_pattern(pieces: Collection[str]) -> re.Pattern[str]:
+    """Cuts a normalised text where no piece can lie across: before blanks, line breaks, and marks that never follow a letter in a piece."""
+    marks = set("\n.,;:!?()[]\"'*&%$#|-") - {b for piece in pieces for a, b in zip(piece, piece[1:]) if a.isalnum() or a == "_"}
+    marks = "".join(map(re.escape, sorted(marks)))
+    return re.compile(rf"{BLANK}*\w++(?=[{BLANK}{marks}]|\Z)|{BLANK}+[^{BLANK}\n]*|\n|[^{BLANK}\n]+")
+
+
 def piece_counts(docs: DataFrame, model_path: str, text_column: str = "text") -> np.ndarray:
-    """How often each piece occurs in the model's own encoding of all texts; one number for each id of the vocabulary."""
+    """How often each piece occurs in the model's own encoding of all texts; one number for each id of the vocabulary.
+
+    Each task encodes the distinct words of a batch once. A line break in front of a word keeps the model from adding a blank.
+    """
     import sentencepiece
 
     size = sentencepiece.SentencePieceProcessor(model_file=model_path).get_piece_size()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, counts = sentencepiece.SentencePieceProcessor(model_file=model_path), np.zeros(size, np.int64)
+        words = word_pattern([model.id_to_piece(i) for i in range(size) if not model.is_byte(i)])
+        before = np.bincount(model.encode("\n"), minlength=size)
         for batch in batches:
-            for text in batch.column(0):
-                counts += np.bincount(np.array(model.encode(text.as_py()), np.int64), minlength=size)
+            seen = Counter()
+            for text in batch.column(0).to_pylist():
+                seen.update(words.findall(model.normalize(text)))
+            names = iter(seen.items())
+            while some := list(itertools.islice(names, 50_000)):
+                pieces, times = model.encode(["\n" + name for name, _ in some]), np.array([n for _, n in some])
+                ids = np.fromiter(itertools.chain.from_iterable(pieces), np.int64)
+                found = np.bincount(ids, np.repeat(times, list(map(len, pieces))), size)
+                counts += found.astype(np.int64) - before * times.sum()
         used = np.flatnonzero(counts)
         yield pa.record_batch([pa.array(used), pa.array(counts[used])], ["piece", "n"])
 
@@ -84,10 +104,7 @@ class PieceLattice:
             for letter in piece[:-1]:
                 level = level.setdefault(letter, ({}, None, 0.0))[0]
             level[piece[-1]] = (level.get(piece[-1], ({},))[0], number, score)
-        #: A text is cut where no piece can lie across: before blanks, line breaks, and marks that never follow a letter in a piece.
-        marks = set("\n.,;:!?()[]\"'*&%$#|-") - {b for piece in self.pieces for a, b in zip(piece, piece[1:]) if a.isalnum() or a == "_"}
-        marks = "".join(map(re.escape, sorted(marks)))
-        self.words = re.compile(rf"{BLANK}*\w++(?=[{BLANK}{marks}]|\Z)|{BLANK}+[^{BLANK}\n]*|\n|[^{BLANK}\n]+")
+        self.words = word_pattern(self.pieces)
         self.known: dict[str, tuple[float, float, bytes]] = {}
 
     def spelled(self, letter: str) -> tuple[tuple[int, ...], float]:
@@ -172,7 +189,7 @@ class PieceLattice:
         long = {}
         for word in set(names).difference(known):
             (known if len(word) <= LONGEST else long)[word] = self._viterbi(word)
-        words = [known.get(name) or long[name] for name in names]
+        words = [known[name] for name in names] if not long else [known.get(name) or long[name] for name in names]
         ids, top = [w[2] for w in words], sum([w[0] for w in words])
         out = [(top, b"".join(ids))]
         # Only the words whose second way costs least can differ from their best way in the text's best ones.
