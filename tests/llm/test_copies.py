@@ -92,6 +92,15 @@ def test_near_copies_match_comparison_of_all_pairs(spark):
     assert found == {i: (len(s), c) for i, (s, c) in enumerate(zip(sets, components(sets)))}
 
 
+def test_long_words_of_two_letters_stay_apart(spark):
+    # Made up for the test: each letter's place follows from the binary digits of its number (the Thue-Morse sequence).
+    texts = ["".join(pair[n.bit_count() % 2] for n in range(size)) for size in (1024, 4096, 32768) for pair in ("ab", "ba")]
+    texts += [" ".join(["one two three four", *texts[:2], "one two three four"])] + [t.upper() for t in texts]
+    sets = word_sets(texts)
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in find_near_copies(table(spark, texts)).collect()}
+    assert found == {i: (len(s), c) for i, (s, c) in enumerate(zip(sets, components(sets)))}
+
+
 def test_a_block_is_linked_like_all_pairs():
     texts = some_texts()
     hashed = list(shingle_sets(pa.array(texts)))
