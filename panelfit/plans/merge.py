@@ -20,7 +20,7 @@ PANEL = LatestRecords(P.KEY, ("received_at", "record_id"), "record_id", ("record
 def current_from_batches(spark: SparkSession, root: str, countries: DataFrame) -> DataFrame:
     """The current panel over all batches below ``root``, cleaned exactly as the batch clean-up does."""
     cleaned = finish_current(PANEL.current(spark, root), countries, figures=P.FIGURES, int_figures=P.INT_FIGURES,
-                             zero_invalid=P.ZERO_INVALID)
+                             zero_invalid=P.ZERO_INVALID, spelled=spark.read.parquet(root).select("w.Country"))
     return cleaned.select(*CURRENT_COLUMNS)
 
 

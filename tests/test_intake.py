@@ -5,7 +5,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from panelfit.operators import clean
+from panelfit.operators.clean import matched_names
 from panelfit.operators.upsert import LatestRecords
+from panelfit.plans import merge
 from panelfit.plans.requests import validated
 from panelfit.plans.uploads import parse_panel_uploads
 from panelfit.sources.uploads import header_names
@@ -119,3 +122,15 @@ def test_batches_in_any_order_and_number_give_one_table(spark, tmp_path):
         latest.write_batch(recs.where(month == m), b, i)
     assert table(a) == table(b) == {(10, 2000): (3, 3.0, 3), (11, 2000): (4, 4.0, 2)}
     assert [tuple(r) for r in latest.unplaced(spark, a).collect()] == [(5, 11, None)]
+
+
+def test_spellings_of_the_merged_panel_need_no_fold(spark, sf0001, monkeypatch):
+    seen = []
+
+    def spellings(spelled, *others):
+        seen.append(spelled._jdf.queryExecution().optimizedPlan().toString())
+        return matched_names(spelled, *others)
+
+    monkeypatch.setattr(clean, "matched_names", spellings)
+    merge.merge_panel_updates(spark, sf0001)
+    assert len(seen) == 1 and "Aggregate" not in seen[0]
