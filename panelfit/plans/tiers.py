@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -143,30 +144,29 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return frame(spark, rows, "tier string, n bigint, rmse double, mae double, r2 double")
 
 
-def predict_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each tier's prediction for every current row whose inputs it can use (one scan)."""
+def _by_tier(spark: SparkSession, data_dir: str, columns: Callable[[TrainedTier], list[Column]]) -> DataFrame:
+    """Columns of each tier for every current row whose inputs the tier can use.
+
+    Each tier has its own small projection: one over all tiers would be too large to compile.
+    """
     p = panel(spark, data_dir)
-    trained = p.trained
-    preds = [F.when(trained[k].inputs_complete(),
-                    F.struct(F.lit(k).alias("tier"), trained[k].predict_expr().alias("predicted")))
-             for k in TIER_ORDER]
-    return (p.current.select("area_id", "Year", F.explode(F.filter(F.array(*preds), lambda x: x.isNotNull())).alias("r"))
-            .select("area_id", "Year", "r.tier", "r.predicted"))
+    return reduce(DataFrame.unionByName, [
+        p.current.where(p.trained[k].inputs_complete()).select("area_id", "Year", F.lit(k).alias("tier"), *columns(p.trained[k]))
+        for k in TIER_ORDER])
+
+
+def predict_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tier's prediction for every current row whose inputs it can use."""
+    return _by_tier(spark, data_dir, lambda t: [t.predict_expr().alias("predicted")])
 
 
 def tier_design(spark: SparkSession, data_dir: str) -> DataFrame:
     """Design values each tier's model sees, in long form, for every row the tier can use."""
-    p = panel(spark, data_dir)
-    trained = p.trained
-    items = []
-    for k in TIER_ORDER:
-        t = trained[k]
-        ok = t.inputs_complete()
-        for pos, (name, expr) in enumerate(t.design().items(), start=1):
-            items.append(F.when(ok, F.struct(F.lit(k).alias("tier"), F.lit(pos).alias("position"),
-                                             F.lit(name).alias("feature"), expr.cast("double").alias("value"))))
-    return (p.current.select("area_id", "Year", F.explode(F.filter(F.array(*items), lambda x: x.isNotNull())).alias("r"))
-            .select("area_id", "Year", "r.tier", "r.position", "r.feature", "r.value"))
+    def values(t: TrainedTier) -> list[Column]:
+        return [F.inline(F.array(*[F.struct(F.lit(position).alias("position"), F.lit(name).alias("feature"), x.cast("double").alias("value"))
+                                   for position, (name, x) in enumerate(t.design().items(), start=1)]))]
+
+    return _by_tier(spark, data_dir, values)
 
 
 def _coarse_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 
 from panelfit import presets as P
 from panelfit.functions import distributions as dist
-from panelfit.plans import requests
+from panelfit.plans import requests, tiers
 from panelfit.plans.panel import panel
 
 
@@ -62,3 +62,9 @@ def test_fill_and_clamp_stays_in_range(spark, sf0001):
         if r["filled"] and not r["clamped"]:
             assert r["value"] == pytest.approx(ranges[r["column_name"]]["median"])
     assert {r["column_name"] for r in rows} <= set(P.REQUEST_NUMBERS)
+
+
+def test_tier_rows_are_made_by_compiled_expressions(spark, sf0001):
+    for job in (tiers.predict_rows, tiers.tier_design):
+        # An array filtered by a lambda keeps the whole projection from being compiled.
+        assert "lambda" not in job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
