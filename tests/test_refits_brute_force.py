@@ -4,7 +4,10 @@ import numpy as np
 import pytest
 
 from panelfit import presets as P
+from panelfit.operators.features import Feature, TierSpec
+from panelfit.operators.moments import partial_vector
 from panelfit.operators.quantiles import quantiles_without_groups
+from panelfit.operators.refits import heldout_errors
 from panelfit.plans import validation
 from tests.test_models_brute_force import coarse_rows, complete, frame
 
@@ -75,3 +78,18 @@ def test_new_areas_relearn_edges_without_their_rows(spark, sf0001, frame):
         assert (summary[name]["n_areas"], summary[name]["areas_under_1"]) == (len(own), (own["rmse"] < 1).sum())
         want = own["rmse"].mean(), own["rmse"].median(), np.sqrt(own["sse"].sum() / own["n_rows"].sum())
         assert tuple(summary[name][c] for c in ("mean_rmse", "median_rmse", "pooled_rmse")) == pytest.approx(want)
+
+
+def test_many_groups_are_refitted_at_once_as_one_by_one():
+    chance, spec = np.random.default_rng(5), TierSpec("t", "y", (Feature("a", "raw", "a"), Feature("b", "raw", "b")))
+    group = np.repeat(np.arange(40), 3)
+    x = np.column_stack([chance.normal(5, 2, 120), group == 7, chance.normal(70, 3, 120)])  # without group 7, b is always 0
+    centre = np.array([5.0, 0.0, 70.0])
+    own = np.array([partial_vector(x[group == g] - centre) for g in range(40)])
+    found = heldout_errors(own.sum(0) - own, own, spec, centre)
+    for g in range(40):
+        rest, held = x[group != g], x[group == g]
+        beta = np.linalg.pinv(np.column_stack([np.ones(len(rest)), rest[:, :2]])) @ rest[:, 2]
+        e = held[:, 2] - np.column_stack([np.ones(3), held[:, :2]]) @ beta
+        assert found[g] == pytest.approx(e @ e, rel=1e-8)
+    assert np.isnan(heldout_errors(own[:1] * 0, own[:1], spec, centre)).all()
