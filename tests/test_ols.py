@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from panelfit.functions import distributions as dist
 from panelfit.operators.features import Feature, TierSpec
-from panelfit.operators.moments import grouped_moments, from_vector, moments
+from panelfit.operators.moments import block_moments, from_vector, grouped_moments, moments
 from panelfit.operators.ols import fit_ols, vif_from_moments
 from panelfit.plans.validation import leave_one_group_out, summarize_logo
 
@@ -147,3 +147,21 @@ def test_colocated_group_moments_equal_partial_sums(spark):
     assert a.keys() == b.keys()
     for g in a:
         assert b[g] == pytest.approx(a[g], rel=1e-9)
+
+
+def test_designs_with_a_common_column_have_their_own_rows_and_shifts(spark):
+    rows = spark.createDataFrame([(1.0, 2.0, True), (4.0, None, True), (5.0, 6.0, None), (7.0, 9.0, False)], "a double, b double, ok boolean")
+    a, b = F.col("a"), F.col("b")
+    plans = []
+
+    class Watched:
+        """The rows, noting how many columns are asked of them."""
+
+        def select(self, *columns):
+            plans.append(len(columns))
+            return rows.select(*columns)
+
+    found = block_moments(Watched(), {"both": ({"a": a, "b": b}, None), "one": ({"a": a}, F.col("ok"))}, {"both": {"a": 3.0}, "one": {"a": 1.0}})
+    assert plans == [3]  # a once, b and the condition
+    assert (found["both"].n, list(found["both"].mean)) == (3, pytest.approx([13 / 3, 17 / 3]))
+    assert (found["one"].n, found["one"].mean[0], found["one"].S[0, 0]) == (2, pytest.approx(2.5), pytest.approx(4.5))
