@@ -7,7 +7,7 @@ from panelfit import presets as P
 from panelfit.operators.features import Feature, TierSpec
 from panelfit.operators.moments import partial_vector
 from panelfit.operators.quantiles import quantiles_without_groups
-from panelfit.operators.refits import heldout_errors
+from panelfit.operators.refits import BandedSums, heldout_errors
 from panelfit.plans import validation
 from tests.test_models_brute_force import coarse_rows, complete, frame
 
@@ -93,3 +93,18 @@ def test_many_groups_are_refitted_at_once_as_one_by_one():
         e = held[:, 2] - np.column_stack([np.ones(3), held[:, :2]]) @ beta
         assert found[g] == pytest.approx(e @ e, rel=1e-8)
     assert np.isnan(heldout_errors(own[:1] * 0, own[:1], spec, centre)).all()
+
+
+def test_sums_under_many_sets_of_edges_need_one_pass_over_the_rows():
+    chance = np.random.default_rng(8)
+    rows, centre, banded = chance.normal(size=(900, 5)), np.array([0.1, 4.5, 0.2, 4.5, 0.0]), [1, 3]
+    figures = np.round(chance.exponential(size=(900, 2)), 1)  # many figures equal an edge
+    cuts = [[np.quantile(np.delete(column, slice(g * 30, g * 40)), np.arange(1, 10) / 10) for column in figures.T] for g in range(1, 20)]
+    sums = BandedSums(banded, cuts, centre)
+    for part in np.array_split(np.arange(900), 3):
+        sums.add(rows[part] - centre, figures[part])
+    for own, found in zip(cuts, sums.under_each(), strict=True):
+        x = rows - centre
+        for place, edges, column in zip(banded, own, figures.T):
+            x[:, place] = np.searchsorted(edges, column) - centre[place]
+        assert found == pytest.approx(partial_vector(x), rel=1e-9, abs=1e-7)
