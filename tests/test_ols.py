@@ -165,3 +165,30 @@ def test_designs_with_a_common_column_have_their_own_rows_and_shifts(spark):
     assert plans == [3]  # a once, b and the condition
     assert (found["both"].n, list(found["both"].mean)) == (3, pytest.approx([13 / 3, 17 / 3]))
     assert (found["one"].n, found["one"].mean[0], found["one"].S[0, 0]) == (2, pytest.approx(2.5), pytest.approx(4.5))
+
+
+def test_training_asks_for_plain_figures_only_and_leaves_out_incomplete_rows(spark):
+    from panelfit.plans.panel import fit_specs
+    nan, inf = float("nan"), float("inf")
+    values = [1.0, 2.0, 2.5, 4.0, 0.0, -1.0, nan, inf, None, 9.0, 3.0, 7.5]
+    table = [(v, "abc"[i % 3] if i != 3 else None, float(i * i % 7)) for i, v in enumerate(values)] + [(5.0, "a", None), (5.0, "b", nan)]
+    rows = spark.createDataFrame(table, "v double, g string, y double")
+    kinds = {"raw": None, "log": None, "sqrt": None, "band": None, "dummy": "b"}
+    specs = {kind: (TierSpec(kind, "y", (Feature("x", kind, "g" if kind == "dummy" else "v", level),)), {"v": [1.0, 2.5, 5.0]})
+             for kind, level in kinds.items()}
+    asked = []
+
+    class Watched:
+        """The rows, noting how many columns are asked of them."""
+
+        def select(self, *columns):
+            asked.append(len(columns))
+            return rows.select(*columns)
+
+    found = fit_specs(Watched(), specs, {"v": 3.0, "y": 2.0})
+    assert asked == [3]  # each of v, g and y once, whatever the designs make of them
+    for kind, (spec, edges) in specs.items():
+        m = found[kind][1]
+        want = np.array([tuple(r) for r in rows.where(spec.complete()).select(spec.design(edges)["x"], "y").collect()], float)
+        assert (m.n, list(m.mean)) == (len(want), pytest.approx(list(want.mean(0))))
+        assert m.S == pytest.approx(np.cov(want.T, bias=True) * len(want))
